@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from monthwise.functions.numeric import as_column, is_finite
 
 
-def last_finite(value: str, order: Sequence[str]) -> Column:
-    """A struct of the ``order`` columns and the value, from the last row whose value is finite.
+def finite_reading(value: str, order: Sequence[str]) -> Column:
+    """A struct of the ``order`` columns and the value, null unless the value is finite.
 
-    The largest value wins among rows that tie on ``order``, so repeats and row order change nothing.
+    Its maximum is the last finite reading. The largest value wins among rows that tie on ``order``, so
+    repeats and row order change nothing.
     """
-    return F.max(F.when(is_finite(value), F.struct(*order, value)))
+    return F.when(is_finite(value), F.struct(*order, value))
 
 
 def is_constant(value: Column | str) -> Column:

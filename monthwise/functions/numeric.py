@@ -29,9 +29,14 @@ def denoised(value: Column | str) -> Column:
     return F.when(F.abs(value) < NOISE_FLOOR, 0.0).otherwise(as_column(value))
 
 
+def formatted(value: Column | str, pattern: str) -> Column:
+    """The value as text by a ``printf`` pattern. Null stays null instead of becoming the word."""
+    return F.when(F.isnotnull(value), F.format_string(pattern, value))
+
+
 def significant(value: Column | str, digits: int) -> Column:
     """The value to so many significant digits, which hides differences in the order of summation."""
-    return F.format_string(f"%.{digits - 1}e", value).try_cast("double")
+    return formatted(value, f"%.{digits - 1}e").cast("double")
 
 
 def percent_change(value: Column | str, base: Column | str) -> Column:

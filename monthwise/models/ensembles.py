@@ -27,22 +27,22 @@ from monthwise.models.solvers.trees import (
     joined,
     tree_values,
 )
-from monthwise.models.validation import Folds, fold_errors
+from monthwise.models.validation import Folds, tune
+from monthwise.operators.skew import spread
 from monthwise.operators.splits import train_rows
-from monthwise.session import task_count
 
 SEED = 42
 ENSEMBLE_SCHEMA = (
     "struct<base: double, scale: double, depth: array<int>, value: array<double>, feature: array<int>, "
     "threshold: array<double>, jump: array<int>>"
 )
-SETTING_SCHEMA = "n_trees int, max_depth int, min_split int, min_leaf int"
+FOREST_SCHEMA = f"n_trees int, max_depth int, min_split int, min_leaf int, forest {ENSEMBLE_SCHEMA}"
 # Of forests that validate equally well, the one that is smallest in this order is taken.
 SETTING_PRECEDENCE = ("max_depth", "min_leaf", "min_split", "n_trees")
 FOREST_FOLDS = Folds(5, expanding=True)
 BOOSTED_TREES, BOOSTED_DEPTH, LEARNING_RATE = 100, 3, 0.1
 # How many cells (sampled rows times features) are grown together; about what a processor's cache holds.
-BATCH_CELLS = 120_000
+BATCH_CELLS = 160_000
 
 
 class ForestSetting(NamedTuple):
@@ -67,45 +67,46 @@ DEFAULT_FOREST = ForestSetting(n_trees=50, max_depth=10, min_leaf=4)
 DEFAULT_GRID = ForestGrid()
 
 
-def fit_forest(
-    examples: DataFrame, keys: Sequence[str], setting: ForestSetting | None = DEFAULT_FOREST
-) -> DataFrame:
-    """One row per key with its ``forest`` and setting. With None, the examples' own setting columns apply."""
-    if setting is not None:
-        examples = examples.withColumns({name: F.lit(value) for name, value in setting._asdict().items()})
+def fit_forest(examples: DataFrame, keys: Sequence[str], setting: ForestSetting = DEFAULT_FOREST) -> DataFrame:
+    """One row per key with its ``forest`` and the setting that it was grown with."""
 
     def fit(group: Group) -> Iterator[Record]:
-        chosen = ForestSetting(*map(group.setting, ForestSetting._fields))
-        yield chosen._asdict() | {"forest": grow_forest(group.x, group.y, chosen)}
+        yield setting._asdict() | {"forest": grow_forest(group.x, group.y, setting)}
 
-    schema = f"{SETTING_SCHEMA}, forest {ENSEMBLE_SCHEMA}"
-    return per_group(train_rows(examples), keys, fit, schema, ForestSetting._fields)
+    return per_group(train_rows(examples), keys, fit, FOREST_SCHEMA)
 
 
-def forest_errors(
-    examples: DataFrame, keys: Sequence[str], grid: ForestGrid = DEFAULT_GRID, folds: Folds = FOREST_FOLDS
+def tune_forest(
+    examples: DataFrame,
+    keys: Sequence[str],
+    choices: ForestGrid = DEFAULT_GRID,
+    folds: Folds = FOREST_FOLDS,
+    refit: bool = True,
 ) -> DataFrame:
-    """The held-out error of every setting in the grid, per key and fold.
+    """Score every setting in the grid and, with ``refit``, grow each key's best ``forest``.
 
     Only the largest, unlimited forest of each leaf size is grown. Its first trees are the smaller forests,
     and cutting them back gives the other depths and split sizes, so 3 fits stand for the default 108.
     """
 
-    def predictions(group: Group, fitted: np.ndarray, held: np.ndarray) -> Iterator[tuple[Record, np.ndarray]]:
-        for min_leaf in grid.min_leaf:
-            largest = ForestSetting(max(grid.n_trees), min_leaf=min_leaf)
-            forest = grow_forest(group.x[fitted], group.y[fitted], largest)
-            sums_by_shape = {}
-            for limits in map(Limits._make, product(grid.max_depth, grid.min_split, [min_leaf])):
-                trees = cut_back(forest, limits)
-                shape = (trees["jump"] > 0).tobytes()
-                if shape not in sums_by_shape:
-                    sums_by_shape[shape] = tree_values(trees, group.x[held]).cumsum(axis=0)
-                for n_trees in grid.n_trees:
-                    predicted = forest["base"] + sums_by_shape[shape][n_trees - 1] / n_trees
-                    yield {"n_trees": n_trees} | limits._asdict(), predicted
+    def grid(group: Group, fitted: np.ndarray, held: np.ndarray) -> Iterator[tuple[Record, np.ndarray]]:
+        x, y, largest = group.x[fitted], group.y[fitted], max(choices.n_trees)
+        forests = {leaf: grow_forest(x, y, ForestSetting(largest, min_leaf=leaf)) for leaf in choices.min_leaf}
+        running_sums = {}
+        for max_depth, min_leaf, min_split in product(choices.max_depth, choices.min_leaf, choices.min_split):
+            limits = Limits(max_depth, min_split, min_leaf)
+            trees = cut_back(forests[min_leaf], limits)
+            shape = min_leaf, (trees["jump"] > 0).tobytes()
+            if shape not in running_sums:
+                running_sums[shape] = tree_values(trees, group.x[held]).cumsum(axis=0)
+            for n_trees in choices.n_trees:
+                predicted = trees["base"] + running_sums[shape][n_trees - 1] / n_trees
+                yield {"n_trees": n_trees} | limits._asdict(), predicted
+
+    def grow_best(group: Group, best: Record) -> Record:
+        return {"forest": grow_forest(group.x, group.y, ForestSetting(**best))}
 
-    return fold_errors(examples, keys, folds, predictions, SETTING_SCHEMA, slow=True)
+    return tune(examples, keys, folds, grid, grow_best if refit else None, FOREST_SCHEMA, slow=True)
 
 
 def predict_ensembles(
@@ -127,13 +128,15 @@ def predict_ensembles(
         predictions = [ensemble_prediction(_unpacked(model[column][0]), x) for column in outputs]
         return pa.table([*rows.select(kept.names).columns, *predictions], schema=arrow_schema)
 
-    n_tasks = task_count(examples.sparkSession)
-    trees = models.select(*keys, *outputs).repartition(n_tasks, *keys).groupBy(*keys)
-    return examples.repartition(n_tasks, *keys).groupBy(*keys).cogroup(trees).applyInArrow(predict, schema)
+    trees = spread(models.select(*keys, *outputs), keys).groupBy(*keys)
+    return spread(examples, keys).groupBy(*keys).cogroup(trees).applyInArrow(predict, schema)
 
 
 def grow_forest(x: np.ndarray, y: np.ndarray, setting: ForestSetting) -> Record:
-    """Average trees grown on bootstrap samples. A smaller forest is the start of a larger one."""
+    """Average trees grown on bootstrap samples; without any feature, predict the mean.
+
+    A smaller forest is the start of a larger one.
+    """
     n_trees, *limits = setting
     row_draws, feature_draws = np.random.default_rng(SEED).spawn(2)
     copies = row_draws.multinomial(len(y), np.full(len(y), 1 / len(y)), size=n_trees)
@@ -144,7 +147,7 @@ def grow_forest(x: np.ndarray, y: np.ndarray, setting: ForestSetting) -> Record:
     n_batches = min(n_trees, 1 + np.count_nonzero(copies) * x.shape[1] // BATCH_CELLS)
     batches = np.array_split(np.arange(n_trees), n_batches)
     trees = joined([grower.grow(targets[batch], copies[batch], preference[batch]) for batch in batches])
-    return trees | {"base": base, "scale": 1 / n_trees}
+    return trees | {"base": base, "scale": 1 / n_trees if x.size else 0.0}
 
 
 def grow_boosted(x: np.ndarray, y: np.ndarray, subsets: np.ndarray) -> tuple[Record, np.ndarray]:

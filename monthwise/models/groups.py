@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from monthwise.session import task_count
+from monthwise.operators.skew import spread
 
 # Slow steps get several tasks per core, so that a task with many long histories doesn't finish alone.
 SLOW_TASKS_PER_CORE = 4
@@ -61,6 +61,5 @@ def per_group(
         key = {name: group.setting(name) for name in keys}
         return pa.Table.from_pylist([key | record for record in step(group)], arrow_schema)
 
-    n_tasks = task_count(examples.sparkSession, SLOW_TASKS_PER_CORE if slow else 1)
     needed = examples.select(*keys, *order, "label", "features", *columns)
-    return needed.repartition(n_tasks, *keys).groupBy(*keys).applyInArrow(run, result)
+    return spread(needed, keys, SLOW_TASKS_PER_CORE if slow else 1).groupBy(*keys).applyInArrow(run, result)

@@ -15,7 +15,7 @@ from monthwise.functions.numeric import dot
 from monthwise.models.groups import Group, Record, per_group
 from monthwise.models.solvers.least_squares import largest_useful_alpha, lasso, lasso_path, ordinary, ridge
 from monthwise.models.solvers.support_vector import support_vector
-from monthwise.models.validation import Folds, fold_errors, rank_settings, with_best_setting
+from monthwise.models.validation import Folds, tune
 from monthwise.operators.splits import train_rows
 
 LINEAR_SCHEMA = "weights array<double>, intercept double"
@@ -36,18 +36,25 @@ def fit_least_squares(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fit_ridge(examples: DataFrame, keys: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
     """Minimise the summed squared errors plus ``penalty`` times the summed squared weights."""
-    return _fit(examples.withColumn("penalty", F.lit(float(penalty))), keys, ridge, "penalty")
+    return _fit(examples, keys, ridge, penalty)
 
 
 def fit_lasso(examples: DataFrame, keys: Sequence[str], alpha: float = LASSO_ALPHA) -> DataFrame:
     """Minimise half the mean squared error plus ``alpha`` times the summed absolute weights."""
-    return _fit(examples.withColumn("alpha", F.lit(float(alpha))), keys, lasso, "alpha")
+    return _fit(examples, keys, lasso, alpha)
 
 
-def validate_lasso(
+def fit_svr(
+    examples: DataFrame, keys: Sequence[str], cost: float = SVR_COST, epsilon: float = SVR_EPSILON
+) -> DataFrame:
+    """Linear support-vector regression. The features should be standardised."""
+    return _fit(examples, keys, _svr_or_mean, cost, epsilon)
+
+
+def tune_lasso(
     examples: DataFrame, keys: Sequence[str], folds: Folds = LASSO_FOLDS, alphas: Sequence[float] | None = None
 ) -> DataFrame:
-    """The cross-validated error of every penalty, numbered by ``step_no`` from the largest down.
+    """Score every ``alpha``, numbered by ``step_no`` from the largest down, and refit each key's best.
 
     Without ``alphas``, each key gets its own path by ``PATH_STEPS``.
     """
@@ -59,41 +66,30 @@ def validate_lasso(
         for step, (alpha, predicted) in enumerate(zip(path, predictions, strict=True), start=1):
             yield {"step_no": step, "alpha": alpha}, predicted
 
-    errors = fold_errors(examples, keys, folds, grid, "step_no int, alpha double")
-    return rank_settings(errors, keys, ["step_no", "alpha"])
+    def refit(group: Group, best: Record) -> Record:
+        return linear_record(*lasso(group.x, group.y, best["alpha"]))
 
+    return tune(examples, keys, folds, grid, refit, f"step_no int, alpha double, {LINEAR_SCHEMA}")
 
-def fit_tuned_lasso(
-    examples: DataFrame, keys: Sequence[str], folds: Folds = LASSO_FOLDS, alphas: Sequence[float] | None = None
-) -> DataFrame:
-    """The lasso with each key's best ``alpha``, refitted on all its train rows."""
-    scores = validate_lasso(examples, keys, folds, alphas)
-    return _fit(with_best_setting(examples, scores, keys), keys, lasso, "alpha")
 
-
-def fit_svr(
-    examples: DataFrame, keys: Sequence[str], cost: float = SVR_COST, epsilon: float = SVR_EPSILON
-) -> DataFrame:
-    """Linear support-vector regression. The features should be standardised."""
-    settings = {"c_value": F.lit(float(cost)), "epsilon": F.lit(float(epsilon))}
-    return _fit(examples.withColumns(settings), keys, _svr_or_mean, *settings)
-
-
-def validate_svr(examples: DataFrame, keys: Sequence[str], folds: Folds = SVR_FOLDS) -> DataFrame:
-    """The cross-validated error of every ``c_value`` and ``epsilon`` in the grid."""
+def tune_svr(examples: DataFrame, keys: Sequence[str], folds: Folds = SVR_FOLDS) -> DataFrame:
+    """Score every ``c_value`` and ``epsilon`` in the grid, and refit each key's best."""
 
     def grid(group: Group, fitted: np.ndarray, held: np.ndarray) -> Iterator[tuple[Record, np.ndarray]]:
         for cost, epsilon in product(SVR_COSTS, SVR_EPSILONS):
             weights, intercept = _svr_or_mean(group.x[fitted], group.y[fitted], cost, epsilon)
             yield {"c_value": cost, "epsilon": epsilon}, group.x[held] @ weights + intercept
 
-    errors = fold_errors(examples, keys, folds, grid, "c_value double, epsilon double", slow=True)
-    return rank_settings(errors, keys, ["c_value", "epsilon"])
+    def refit(group: Group, best: Record) -> Record:
+        return linear_record(*_svr_or_mean(group.x, group.y, best["c_value"], best["epsilon"]))
 
+    schema = f"c_value double, epsilon double, {LINEAR_SCHEMA}"
+    return tune(examples, keys, folds, grid, refit, schema, slow=True)
 
-def fit_best_svr(examples: DataFrame, keys: Sequence[str], scores: DataFrame) -> DataFrame:
-    """Refit each key's best setting from :func:`validate_svr` on all its train rows."""
-    return _fit(with_best_setting(examples, scores, keys), keys, _svr_or_mean, "c_value", "epsilon")
+
+def linear_record(weights: np.ndarray, intercept: float) -> Record:
+    """A solver's result in the shape of ``LINEAR_SCHEMA``."""
+    return {"weights": weights, "intercept": intercept}
 
 
 def linear_prediction(model: Column, features: Column | str = "features") -> Column:
@@ -117,17 +113,12 @@ def model_terms(models: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _fit(
-    examples: DataFrame, keys: Sequence[str], solve: Callable[..., tuple[np.ndarray, float]], *settings: str
+    examples: DataFrame, keys: Sequence[str], solve: Callable[..., tuple[np.ndarray, float]], *settings: float
 ) -> DataFrame:
-    """Fit each key's train rows. The ``settings`` columns go to the solver and are kept with the model."""
-
     def fit(group: Group) -> Iterator[Record]:
-        chosen = {name: group.setting(name) for name in settings}
-        weights, intercept = solve(group.x, group.y, *chosen.values())
-        yield chosen | {"weights": weights, "intercept": intercept}
+        yield linear_record(*solve(group.x, group.y, *settings))
 
-    schema = ", ".join([*(f"{name} double" for name in settings), LINEAR_SCHEMA])
-    return per_group(train_rows(examples), keys, fit, schema, settings)
+    return per_group(train_rows(examples), keys, fit, LINEAR_SCHEMA)
 
 
 def _svr_or_mean(x: np.ndarray, y: np.ndarray, cost: float, epsilon: float) -> tuple[np.ndarray, float]:

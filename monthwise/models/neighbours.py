@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.operators.long_series import LongSeries
-from monthwise.session import task_count
+from monthwise.operators.skew import spread
 from monthwise.storage.folder import materialize
 
 BUCKET_SIZE = 256
@@ -81,8 +81,7 @@ def _best_partners(members: DataFrame, bucket: Sequence[str], count: int, min_mo
     def search(table: pa.Table) -> pa.Table:
         return _search_bucket(table.sort_by("market_id").combine_chunks().to_batches()[0], count, min_months)
 
-    spread = members.repartition(task_count(members.sparkSession), *bucket)
-    pairs = spread.groupBy(*bucket).applyInArrow(search, PAIR_SCHEMA)
+    pairs = spread(members, bucket).groupBy(*bucket).applyInArrow(search, PAIR_SCHEMA)
     distinct = pairs.groupBy("market_id", "other_market_id", "n_months").agg(F.max("correlation").alias("correlation"))
     closest_first = Window.partitionBy("market_id").orderBy(F.desc("correlation"), "other_market_id")
     ranked = distinct.withColumn("peer_rank", F.row_number().over(closest_first)).where(F.col("peer_rank") <= count)

@@ -4,6 +4,7 @@ No task sees more than its own partition. The linear models are solved from sums
 number of features alone, and the boosted trees come from MLlib.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,10 +20,10 @@ from monthwise.models.groups import as_matrix
 from monthwise.models.linear import LASSO_ALPHA, LINEAR_SCHEMA, SVR_COST, SVR_EPSILON
 from monthwise.models.solvers.least_squares import lasso_from_moments
 from monthwise.operators.splits import train_rows
-from monthwise.session import task_count
 
 POOLED_SCHEMA = f"{LINEAR_SCHEMA}, n_train bigint, objective double"
 SPLIT_CANDIDATES = 64
+BOOSTING_ROWS_PER_TASK = 50_000
 MAX_PASSES = 500
 # Each pass of the support-vector fit tries the last step at these lengths and goes on from the best.
 STEP_LENGTHS = np.array([1.0, 2.0, 4.0])
@@ -89,11 +90,16 @@ def fit_pooled_svr(rows: DataFrame, cost: float = SVR_COST, epsilon: float = SVR
     raise ArithmeticError("the pooled support-vector fit did not converge")
 
 
-def fit_pooled_boosting(rows: DataFrame) -> GBTRegressionModel:
-    """Gradient-boosted trees over all rows. The rows are put in a fixed order so that reruns agree."""
-    ordered = rows.repartition(task_count(rows.sparkSession), "market_id").sortWithinPartitions(
-        "market_id", "month_start"
-    )
+def fit_pooled_boosting(rows: DataFrame) -> GBTRegressionModel | None:
+    """Gradient-boosted trees over all rows; None if there are none.
+
+    Every level of every tree is a Spark job, so partitions are sized by the rows rather than by the cores.
+    Their order is fixed so that reruns agree.
+    """
+    n_partitions = math.ceil(rows.count() / BOOSTING_ROWS_PER_TASK)
+    if n_partitions == 0:
+        return None
+    ordered = rows.repartition(n_partitions, "market_id").sortWithinPartitions("market_id", "month_start")
     learner = GBTRegressor(
         maxIter=BOOSTED_TREES,
         maxDepth=BOOSTED_DEPTH,

@@ -15,6 +15,7 @@ UNLIMITED = 0
 NODE_FIELDS = ("tree", "depth", "size", "value", "feature", "threshold", "jump")
 # Rows that differ by less than this share of their mean count as equal and aren't split further.
 PURITY = 1e-12
+WORKSPACE_BYTES = 16 << 20
 
 
 class Limits(NamedTuple):
@@ -35,8 +36,12 @@ class TreeGrower:
 
     def __init__(self, x: np.ndarray, limits: Limits):
         self.x, self.limits = x, limits
-        self.ranks = np.array([np.searchsorted(np.sort(column), column) for column in x.T], np.int32)
+        self.varying = np.flatnonzero((x != x[0]).any(axis=0))
+        self.ranks = np.array([np.sort(column).searchsorted(column) for column in x.T[self.varying]])
         self.count_bits = len(x).bit_length()
+        # Once it has seen one large block freed, the C allocator keeps memory between levels instead of
+        # asking the system for it again each time, which saves a third of the run time.
+        np.empty(WORKSPACE_BYTES, np.uint8)
 
     def grow(self, targets: np.ndarray, copies: np.ndarray, preference: np.ndarray) -> Trees:
         """Grow a tree for each row of the arguments.
@@ -46,7 +51,7 @@ class TreeGrower:
         """
         node, row = np.nonzero(copies)
         weight, target = copies[node, row], targets[node, row]
-        tree, levels = np.arange(len(copies)), []
+        tree, preference, levels = np.arange(len(copies)), preference[:, self.varying], []
         while n_nodes := len(tree):
             depth, size, total = np.full(n_nodes, len(levels)), np.bincount(node), np.bincount(node, weight)
             value = np.bincount(node, weight * target) / total
@@ -54,7 +59,7 @@ class TreeGrower:
             impurity = np.bincount(node, np.abs(residual))
             tried = self.limits.allow_split(depth, size) & (impurity > PURITY * total * np.abs(value))
             splits, feature, threshold = np.zeros(n_nodes, bool), np.zeros(n_nodes, int), np.zeros(n_nodes)
-            if self.x.size and tried.any():
+            if self.varying.size and tried.any():
                 inside = np.flatnonzero(tried[node])
                 place, share = (tried.cumsum() - 1)[node[inside]], residual[inside] / impurity[node[inside]]
                 best = self._best_splits(place, row[inside], weight[inside], share, preference[tree[tried]])
@@ -89,8 +94,9 @@ class TreeGrower:
         best = np.maximum.reduceat(best_at_cut, start)
         winners = np.flatnonzero(best_at_cut == best[owner])
         cut = winners[winners.searchsorted(start)]
-        feature = ((gain[:, cut] == best).T * preference).argmax(axis=1)
-        low, high = (self.x[row[order[feature, at]], feature] for at in (cut, cut + 1))
+        chosen = ((gain[:, cut] == best).T * preference).argmax(axis=1)
+        feature = self.varying[chosen]
+        low, high = (self.x[row[order[chosen, at]], feature] for at in (cut, cut + 1))
         middle = (low + high) / 2
         return best > 0, feature, np.where(middle < high, middle, low)
 

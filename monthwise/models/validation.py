@@ -1,21 +1,22 @@
-"""Cross-validate a grid of settings for every key."""
+"""Cross-validate a grid of settings for every key, and refit the best."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from monthwise.models.groups import Group, Record, per_group
 from monthwise.operators.splits import contiguous_fold, expanding_fold
 
+SCORE_SCHEMA = "n_held bigint, cv_mse double, is_best boolean"
+
 # Given a group and masks of its fitted and held-out rows, gives each setting with its held-out predictions.
 Grid = Callable[[Group, np.ndarray, np.ndarray], Iterable[tuple[Record, np.ndarray]]]
 
 
 class Folds(NamedTuple):
-    """A validation scheme: consecutive blocks predicted from all others or, if expanding, from earlier ones."""
+    """Consecutive blocks of train rows, each predicted from all others or, if expanding, from earlier ones."""
 
     count: int
     expanding: bool = False
@@ -26,38 +27,39 @@ class Folds(NamedTuple):
         return examples.withColumn("fold", fold).where("fold IS NOT NULL")
 
 
-def fold_errors(
-    examples: DataFrame, keys: Sequence[str], folds: Folds, grid: Grid, setting_schema: str, slow: bool = False
+def tune(
+    examples: DataFrame,
+    keys: Sequence[str],
+    folds: Folds,
+    grid: Grid,
+    refit: Callable[[Group, Record], Record] | None,
+    schema: str,
+    slow: bool = False,
 ) -> DataFrame:
-    """One row per key, setting and ``fold`` with ``n_held`` and the held-out ``mse``.
+    """One row per key and setting, with ``cv_mse``, the plain average of the folds' mean squared errors.
 
-    A key's rows are shuffled once for all folds and settings, which lets a grid share work between settings.
+    ``is_best`` marks a key's lowest, the first in the grid if several tie, and that row also holds what
+    ``refit`` makes of all train rows. ``schema`` declares the columns of both setting and model. A key's
+    rows are shuffled once for all folds, settings and the refit, and a grid can share work between settings.
     """
     n_folds, expanding = folds
 
     def validate(group: Group) -> Iterator[Record]:
+        errors = []
         for fold in range(1, n_folds + 1):
             held = group["fold"] == fold
             fitted = group["fold"] < fold if expanding else ~held
-            actual = group.y[held]
-            for setting, predicted in grid(group, fitted, held):
-                error = actual - predicted
-                yield setting | {"fold": fold, "n_held": len(error), "mse": error @ error / len(error)}
-
-    schema = f"{setting_schema}, fold int, n_held bigint, mse double"
-    return per_group(folds.assign(examples), keys, validate, schema, ["fold"], slow=slow)
-
+            settings, predictions = zip(*grid(group, fitted, held), strict=True)
+            errors.append(((predictions - group.y[held]) ** 2).mean(axis=1))
+        scores = np.mean(errors, axis=0)
+        is_best = np.arange(len(scores)) == scores.argmin()
+        for setting, score, wins in zip(settings, scores.tolist(), is_best.tolist(), strict=True):
+            model = refit(group, setting) if refit and wins else {}
+            yield setting | model | {"n_held": len(predictions[0]), "cv_mse": score, "is_best": wins}
 
-def rank_settings(errors: DataFrame, keys: Sequence[str], setting: Sequence[str]) -> DataFrame:
-    """Average fold errors into ``cv_mse``, and mark each key's lowest with ``is_best``.
-
-    Ties go to the smallest setting, comparing the ``setting`` columns in the given order.
-    """
-    scores = errors.groupBy(*keys, *setting).agg(F.max("n_held").alias("n_held"), F.avg("mse").alias("cv_mse"))
-    ranking = Window.partitionBy(*keys).orderBy("cv_mse", *setting)
-    return scores.withColumn("is_best", F.row_number().over(ranking) == 1)
+    return per_group(folds.assign(examples), keys, validate, f"{schema}, {SCORE_SCHEMA}", ["fold"], slow=slow)
 
 
-def with_best_setting(examples: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The examples of the validated keys with the columns of their best setting, ready for a refit."""
-    return examples.join(scores.where("is_best").drop("n_held", "cv_mse", "is_best"), list(keys))
+def best_models(tuned: DataFrame) -> DataFrame:
+    """Each key's winning setting and refitted model, from the result of :func:`tune`."""
+    return tuned.where("is_best").drop("n_held", "is_best")

@@ -1,8 +1,7 @@
-"""Bring several monthly series onto one calendar.
+"""Bring the series of each key, told apart by ``series_name``, onto one monthly calendar.
 
-The input has one row per key, ``series_name`` and ``month_start``, with an ``obs_value``. With
-``how='inner'`` a month stays if every series has a row for it, even one without a value; with
-``how='outer'`` it stays if any has.
+With ``how='inner'`` a month stays if every series has it, even without a value; with ``how='outer'`` it
+stays if any has.
 """
 
 from collections.abc import Sequence
@@ -11,41 +10,72 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.aggregates import finite_reading
+from monthwise.functions.dates import month_of
+from monthwise.operators.resample import Reading
+from monthwise.operators.skew import spread
+
 JoinKind = Literal["inner", "outer"]
 
 
-def align_wide(monthly: DataFrame, keys: Sequence[str], series: Sequence[str], how: JoinKind) -> DataFrame:
-    """One row per key and month, with a column for each of the named series.
+def align_wide(
+    rows: DataFrame, keys: Sequence[str], series: Sequence[str], reading: Reading, how: JoinKind
+) -> DataFrame:
+    """One row per key and ``month_start``, with a column for the last finite value of each named series.
 
-    One pivot stands in for a join per series. It shuffles by the keys alone, so the windows that build
-    features from the result need no shuffle of their own.
+    A series has the months that it has rows in. One aggregate resamples and pivots at once, in place of a
+    join per series, and repeated rows can't multiply the result as they would in a join.
     """
     _check(how)
-    name, value = F.col("series_name"), F.col("obs_value")
-    columns = [F.max(F.when(name == wanted, value)).alias(wanted) for wanted in series]
-    wide = (
-        monthly.where(name.isin(*series))
-        .repartition(*keys)
-        .groupBy(*keys, "month_start")
-        .agg(F.count("*").alias("_present"), *columns)
+    name = F.col("series_name")
+    readings = rows.where(name.isin(*series) & F.isnotnull(reading.time)).select(
+        *keys,
+        month_of(reading.time).alias("month_start"),
+        (F.array_position(F.lit(list(series)), name) - 1).alias("_series"),
+        finite_reading(reading.value, [reading.time, reading.arrival]).alias("_reading"),
     )
+    values = [
+        F.expr(f"max(_reading) FILTER (WHERE _series = {position})")[reading.value].alias(column)
+        for position, column in enumerate(series)
+    ]
+    n_present = F.expr("bit_count(bit_or(shiftleft(1L, _series)))").alias("_present")
+    wide = readings.groupBy(*keys, "month_start").agg(n_present, *values)
     if how == "inner":
+        if len(series) > 64:
+            raise ValueError("an inner alignment takes at most 64 series; use align_long for more")
         wide = wide.where(F.col("_present") == len(series))
     return wide.drop("_present")
 
 
-def align_long(monthly: DataFrame, keys: Sequence[str], how: JoinKind) -> DataFrame:
-    """One row per key, series and aligned month, for keys that each have their own set of series."""
+def align_long(monthly: DataFrame, keys: Sequence[str], how: JoinKind, value: str = "obs_value") -> DataFrame:
+    """One row per key, series and aligned ``month_start``, for keys that each have their own set of series.
+
+    A series has every month from its first row to its last. Where it has no row, its value is null.
+    """
     _check(how)
-    series = monthly.select(*keys, "series_name").distinct()
-    months = monthly.groupBy(*keys, "month_start").agg(F.count("*").alias("_present"))
+    series_keys = [*keys, "series_name"]
+    spans = monthly.groupBy(*series_keys).agg(
+        F.min("month_start").alias("_first"), F.max("month_start").alias("_last")
+    )
+    months = F.expr("sequence(_first, _last, INTERVAL 1 MONTH)")
     if how == "inner":
-        needed = series.groupBy(*keys).agg(F.count("*").alias("_present"))
-        common = months.join(needed, [*keys, "_present"], "left_semi")
-        return monthly.join(common, [*keys, "month_start"], "left_semi")
-    calendars = months.groupBy(*keys).agg(F.collect_list("month_start").alias("_calendar"))
-    grid = series.join(calendars, list(keys)).withColumn("month_start", F.explode("_calendar"))
-    return grid.drop("_calendar").join(monthly, [*keys, "series_name", "month_start"], "left")
+        common = spans.groupBy(*keys).agg(F.max("_first").alias("_first"), F.min("_last").alias("_last"))
+        calendars = common.where("_first <= _last").select(*keys, months.alias("_calendar"))
+    else:
+        covered = spans.select(*keys, F.explode(months).alias("month_start"))
+        calendars = covered.groupBy(*keys).agg(F.collect_set("month_start").alias("_calendar"))
+
+    # Readings and calendars meet in one shuffle by series, which the windows that follow can reuse.
+    wanted = spans.join(calendars, list(keys)).select(*series_keys, "_calendar", F.lit(True).alias("_wanted"))
+    known = monthly.select(*series_keys, F.array("month_start").alias("_calendar"), value)
+    return (
+        spread(wanted.unionByName(known, allowMissingColumns=True), series_keys)
+        .withColumn("month_start", F.explode("_calendar"))
+        .groupBy(*series_keys, "month_start")
+        .agg(F.max(value).alias(value), F.max("_wanted").alias("_wanted"))
+        .where("_wanted")
+        .drop("_wanted")
+    )
 
 
 def _check(how: str) -> None:

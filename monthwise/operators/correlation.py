@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.aggregates import correlation
 from monthwise.functions.dates import month_number
-from monthwise.session import task_count
+from monthwise.operators.skew import spread
 
 TILE_SIZE = 32
 
@@ -35,10 +35,9 @@ def correlate_within(
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     series = F.struct(F.col(member).alias("member"), "first_month", "values")
     tile_keys = [*group, "_row", "_column"]
-    n_tasks = task_count(packed.sparkSession)
     left = placed.select(*group, own_tile.alias("_row"), every_tile.alias("_column"), series.alias("a"))
     right = placed.select(*group, every_tile.alias("_row"), own_tile.alias("_column"), series.alias("b"))
-    pairs = left.repartition(n_tasks, *tile_keys).join(right.repartition(n_tasks, *tile_keys), tile_keys)
+    pairs = spread(left, tile_keys).join(spread(right, tile_keys), tile_keys)
 
     def from_common_start(side: str) -> Column:
         skipped = F.greatest("a.first_month", "b.first_month") - F.col(f"{side}.first_month")

@@ -6,7 +6,7 @@ Windows run inside the blocks, and what a block must know about the others (how
 last value, the last few rows) travels in a summary with one row per block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthwise.operators.clean import carried_forward, first_known
+from monthwise.operators.windows import lag_columns
 from monthwise.storage.folder import materialize
 
 
@@ -55,8 +56,8 @@ class LongSeries:
         filled = seeded.withColumn(name, F.coalesce(carried_forward(value, self._within_block), "_seed"))
         return type(self)(filled.drop("_seed"), self.keys, self.order)
 
-    def windowed(self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> DataFrame:
-        """The rows with window ``columns`` that look at most ``reach`` rows back.
+    def lagged(self, value: str, reach: int) -> DataFrame:
+        """The rows with ``lag_1`` to ``lag_<reach>``: the value so many rows back in the whole series.
 
         Each block borrows the last ``reach`` rows of the blocks before it. A block may be a single row, so
         as many blocks lend as rows are needed.
@@ -72,7 +73,7 @@ class LongSeries:
             .drop("_borrowers")
         )
         padded = self.rows.unionByName(borrowed, allowMissingColumns=True)
-        computed = padded.withColumns(dict(columns(self._within_block)))
+        computed = padded.withColumns(lag_columns(value, self._within_block, range(1, reach + 1)))
         return computed.where("_from_end IS NULL").drop("_block", "_from_end")
 
     def joined(self, per_series: DataFrame) -> DataFrame:

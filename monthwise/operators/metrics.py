@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.aggregates import mean, population_variance, sample_deviation
+from monthwise.functions.numeric import is_finite
 
 # Approximate quantiles are off by at most 1 / SKETCH_ACCURACY of the ranks.
 SKETCH_ACCURACY = 1000
@@ -55,6 +56,20 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str, approximate: bool
     )
 
 
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """One row per ``column_name`` with ``n_rows``, ``n_null`` and ``n_not_finite``, from a single pass."""
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(name)).alias("n_null"),
+            F.count_if(~is_finite(name) if kind == "double" else F.lit(False)).alias("n_not_finite"),
+        )
+        for name, kind in rows.dtypes
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def side_by_side(predictions: DataFrame, keys: Sequence[str], models: Sequence[str]) -> DataFrame:
     """One row per key with ``actual`` and a column of predictions for each ``model_name`` in ``models``.
 

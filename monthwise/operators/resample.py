@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.functions.aggregates import last_finite
+from monthwise.functions.aggregates import finite_reading
 from monthwise.functions.dates import month_number, month_of
 
 
@@ -34,7 +34,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], reading: Reading, *extras: C
     so it can be stored and reduced again together with later rows. ``extras`` are further aggregates.
     """
     order = [name for name in (reading.time, reading.arrival) if name not in keys]
-    reduced = rows.groupBy(*keys).agg(last_finite(reading.value, order).alias("_last"), *extras)
+    reduced = rows.groupBy(*keys).agg(F.max(finite_reading(reading.value, order)).alias("_last"), *extras)
     return reduced.select("*", "_last.*").drop("_last")
 
 

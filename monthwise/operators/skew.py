@@ -1,4 +1,6 @@
-"""A join that stays balanced when a few keys hold most of the rows."""
+"""Keep work balanced where Spark's own measure, the size of the input, misjudges it."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +8,16 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 10_000
 
 
+def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
+    """Partition rows by keys over all cores, for a stage whose cost lies in computing rather than in bytes.
+
+    Adaptive execution would fold such a stage into a handful of tasks. The rows of one key must be few.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_partitions, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -1,35 +1,38 @@
 """Lags, rolling statistics and recent change.
 
-Offsets count rows. On a series without calendar gaps (see :mod:`monthwise.operators.resample`) they are
-calendar months too. All columns over one timeline share a single shuffle and sort.
+Offsets count rows. On a series without calendar gaps they are calendar months too. Rolling statistics are
+arithmetic on lag columns: that runs in generated code, whereas Spark aggregates a sliding frame afresh for
+every row, and a missing value makes the statistic null without a separate count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthwise.functions.numeric import denoised, percent_change
+from monthwise.functions.numeric import NOISE_FLOOR, percent_change
 
 LAGS = (1, 3, 6, 12)
 ROLLING_SIZES = (3, 6, 12)
 CHANGE_SPAN = 30
 
 
-def rolling(value: str, timeline: WindowSpec, size: int, past_only: bool = False) -> tuple[Column, Column]:
-    """Mean and sample standard deviation of ``size`` rows; null unless all of them have a value.
+def lag_columns(value: str, timeline: WindowSpec, lags: Iterable[int], prefix: str = "lag_") -> dict[str, Column]:
+    """The value so many rows back, as columns named by the prefix and the lag, for ``withColumns``."""
+    return {f"{prefix}{lag}": F.lag(value, lag).over(timeline) for lag in lags}
 
-    The rows end with the current one or, with ``past_only``, just before it.
-    """
-    last = -1 if past_only else 0
-    frame = timeline.rowsBetween(last - size + 1, last)
-    is_full = F.count(value).over(frame) == size
-    return F.when(is_full, F.avg(value).over(frame)), F.when(is_full, F.stddev_samp(value).over(frame))
 
+def mean_and_deviation(columns: Sequence[str]) -> tuple[Column, Column]:
+    """The mean and sample standard deviation across two or more columns; null if any is null.
 
-def lagged_difference(value: str, timeline: WindowSpec) -> Column:
-    """The last change that was known before the current row."""
-    return F.lag(value, 1).over(timeline) - F.lag(value, 2).over(timeline)
+    Both work on offsets from the first column, so large levels lose no precision and equal values give
+    exactly that value and zero.
+    """
+    origin, *others = (f"`{name}`" for name in columns)
+    offsets = [f"({other} - {origin})" for other in others]
+    total, squares = " + ".join(offsets), " + ".join(f"{offset} * {offset}" for offset in offsets)
+    n = len(columns)
+    return F.expr(f"{origin} + ({total}) / {n}"), F.expr(f"sqrt(({squares} - pow({total}, 2) / {n}) / {n - 1})")
 
 
 def history_columns(lags: Sequence[int] = LAGS, sizes: Sequence[int] = ROLLING_SIZES) -> list[str]:
@@ -45,19 +48,23 @@ def with_history(
     lags: Sequence[int] = LAGS,
     sizes: Sequence[int] = ROLLING_SIZES,
 ) -> DataFrame:
-    """Add ``lag_K`` for each lag, and ``rolling_mean_W`` and ``rolling_std_W`` for each window size."""
+    """Add ``lag_K`` for each lag, and ``rolling_mean_W`` and ``rolling_std_W`` of the W rows ending here."""
     timeline = Window.partitionBy(*keys).orderBy("month_start")
-    columns = [F.lag(value, lag).over(timeline) for lag in lags]
-    columns += [statistic for size in sizes for statistic in rolling(value, timeline, size)]
-    extended = monthly.withColumns(dict(zip(history_columns(lags, sizes), columns, strict=True)))
-    return without_noise(extended, [f"rolling_std_{size}" for size in sizes])
+    past = lag_columns(value, timeline, sorted({*lags, *range(1, max(sizes, default=1))}))
+    statistics = {}
+    for size in sizes:
+        mean, deviation = mean_and_deviation([value, *past][:size])
+        statistics |= {f"rolling_mean_{size}": mean, f"rolling_std_{size}": deviation}
+    extended = monthly.withColumns(past).withColumns(statistics)
+    settled = without_noise(extended, [f"rolling_std_{size}" for size in sizes])
+    return settled.select(*monthly.columns, *history_columns(lags, sizes))
 
 
-def without_noise(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def without_noise(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn floating-point residue in the given columns into exact zeros."""
-    return rows.withColumns({name: denoised(name) for name in columns})
+    return rows.withColumns({name: F.expr(f"if(abs(`{name}`) < {NOISE_FLOOR}, 0, `{name}`)") for name in columns})
 
 
-def recent_change(latest: Column | str, base: Column | str, n_rows: Column, span: int = CHANGE_SPAN) -> Column:
+def recent_change(latest: Column, base: Column, n_rows: Column, span: int = CHANGE_SPAN) -> Column:
     """Percent change from the ``span``-th row from the end to the last; 0 without more rows than that."""
     return F.when(n_rows > span, percent_change(latest, base)).otherwise(0.0)

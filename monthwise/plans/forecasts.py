@@ -5,7 +5,8 @@ ones that a later load of the models gives.
 """
 
 from collections.abc import Callable
-from functools import partial
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from monthwise.models.linear import (
     fit_least_squares,
     fit_ridge,
     fit_svr,
-    fit_tuned_lasso,
     model_terms,
     predict_linear,
+    tune_lasso,
 )
 from monthwise.models.stacking import MEMBER_COLUMNS, fit_blends, fit_members, out_of_fold, predict_stack
+from monthwise.models.validation import best_models
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.splits import expand_folds, held_out_rows
-from monthwise.plans.panel import EQUITY, FX, MARKET, TARGETS, Target
+from monthwise.plans.panel import EQUITY, FX, MARKET, SAME_MONTH_FEATURES, TARGETS, Target
 from monthwise.plans.training_data import names_array, read_examples, store_scalers
 from monthwise.storage.exports import export_csv, with_headings
 from monthwise.storage.folder import Folder, materialize, output_folder
@@ -39,7 +41,7 @@ Trainer = Callable[[Folder, DataFrame, list[str]], DataFrame]
 
 def train_lasso(folder: Folder, examples: DataFrame, names: list[str]) -> DataFrame:
     """The :data:`Trainer` of the cross-validated lasso."""
-    models = folder.save("models", fit_tuned_lasso(examples, MARKET).select("*", names_array(names)))
+    models = save_models(folder, best_models(tune_lasso(examples, MARKET)), names)
     scored = predict_linear(examples, models, MARKET, keep=["alpha"])
     return scored.selectExpr(*FORECAST_COLUMNS, "alpha", "predicted")
 
@@ -65,6 +67,17 @@ def fx_lasso_forecast(spark: SparkSession, data_dir: str, output_dir: str | None
     return forecast(spark, data_dir, output_dir, FX, "Lasso")
 
 
+def fx_past_only_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the exchange rate lasso without any figure of the month that it predicts.
+
+    Oil in local currency over oil is that month's exchange rate, so the usual features give the answer away.
+    This job shows how much accuracy is left for a forecast made ahead of time.
+    """
+    target = replace(FX, excluded=SAME_MONTH_FEATURES)
+    examples, names = read_examples(spark, data_dir, target)
+    return publish_forecast(output_folder(spark, output_dir) / "fx_rate_past_only", "Lasso", examples, names)
+
+
 def equity_stacked_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and publish each market's stack of four models for the equity index."""
     return forecast(spark, data_dir, output_dir, EQUITY, "Stacked")
@@ -86,9 +99,7 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
     read = partial(read_examples, spark, data_dir, share=COMPARISON_TRAIN_SHARE)
     inputs = zip(TARGETS, run_together(spark, *[partial(read, target) for target in TARGETS]), strict=True)
     fits = [partial(evaluate, target, name, *examples) for target, examples in inputs for name in TRAINERS]
-    metrics, *more = run_together(spark, *fits)
-    for table in more:
-        metrics = metrics.unionByName(table)
+    metrics = reduce(DataFrame.unionByName, run_together(spark, *fits))
     columns = ["target_name", "model_name", "n_train", "n_test", "test_mean", "test_variance", "mse", "r2"]
     return folder.save("metrics", metrics.select("market_id", *columns))
 

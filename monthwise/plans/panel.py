@@ -11,9 +11,10 @@ from monthwise.functions.dates import calendar_parts
 from monthwise.functions.numeric import cyclical
 from monthwise.operators.align import JoinKind, align_wide
 from monthwise.operators.clean import fill_zero_with_flags
-from monthwise.operators.resample import INDICATOR, last_per_month
+from monthwise.operators.resample import INDICATOR
+from monthwise.operators.skew import spread
 from monthwise.operators.splits import TRAIN_SHARE, split_by_time
-from monthwise.operators.windows import lagged_difference, rolling, without_noise
+from monthwise.operators.windows import lag_columns, mean_and_deviation, without_noise
 
 MARKET = ("market_id",)
 INDICATORS = (
@@ -31,6 +32,7 @@ FEATURE_LAGS = (1, 3, 12)
 ROLLING_INDICATORS = ("equity_index", "oil", "gold")
 ROLLING_SIZE = 3
 DERIVED_FEATURES = {"real_interest": "interest_rate - inflation", "oil_local": "oil * fx_rate"}
+SAME_MONTH_FEATURES = (*INDICATORS, *DERIVED_FEATURES, *(f"{name}_naflag" for name in INDICATORS))
 
 # The columns of a training set that aren't features.
 EXAMPLE_COLUMNS = ("market_id", "month_start", "row_no", "n_train", "split", "label")
@@ -52,8 +54,7 @@ TARGETS = (EQUITY, FX)
 
 def align_indicators(observations: DataFrame, how: JoinKind) -> DataFrame:
     """One row per market and month, with each indicator's last finite value of the month or null."""
-    monthly = last_per_month(observations, [*MARKET, "series_name"], INDICATOR)
-    return align_wide(monthly, MARKET, INDICATORS, how)
+    return align_wide(observations, MARKET, INDICATORS, INDICATOR, how)
 
 
 def since_outer_start(observations: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def merge_indicators(observations: DataFrame, how: JoinKind) -> DataFrame:
     if how == "inner":
         return align_indicators(observations, how).withColumns(calendar_parts("month_start"))
     panel = align_indicators(since_outer_start(observations), how).withColumns(calendar_parts("month_start"))
-    return fill_zero_with_flags(panel, MARKET, INDICATORS)
+    return fill_zero_with_flags(spread(panel, MARKET), MARKET, INDICATORS)
 
 
 def build_features(merged: DataFrame, derived: Mapping[str, str] = DERIVED_FEATURES) -> DataFrame:
@@ -75,17 +76,21 @@ def build_features(merged: DataFrame, derived: Mapping[str, str] = DERIVED_FEATU
     Lags count a market's merged rows, so they reach further back where the merge has dropped a month.
     """
     timeline = Window.partitionBy(*MARKET).orderBy("month_start")
-    features = {}
-    features["month_sin"], features["month_cos"] = cyclical("cal_month", 12)
-    features["fx_rate_diff"] = lagged_difference("fx_rate", timeline)
-    features |= {name: F.expr(expression) for name, expression in derived.items()}
-    lags = {f"{name}_lag{lag}": F.lag(name, lag).over(timeline) for name in INDICATORS for lag in FEATURE_LAGS}
-    trends = {}
+    lags, recent, trends = {}, {}, {}
+    for name in INDICATORS:
+        lags |= lag_columns(name, timeline, FEATURE_LAGS, f"{name}_lag")
     for name in ROLLING_INDICATORS:
-        mean, deviation = rolling(name, timeline, ROLLING_SIZE, past_only=True)
+        previous = lag_columns(name, timeline, range(1, ROLLING_SIZE + 1), f"{name}_lag")
+        mean, deviation = mean_and_deviation(list(previous))
         trends |= {f"{name}_roll_mean{ROLLING_SIZE}": mean, f"{name}_roll_std{ROLLING_SIZE}": deviation}
-    complete = merged.withColumns(features | lags | trends).dropna()
-    return without_noise(complete, [*features, *trends])
+        recent |= previous
+    month_sin, month_cos = cyclical("cal_month", 12)
+    current = {"month_sin": month_sin, "month_cos": month_cos, "fx_rate_diff": F.expr("fx_rate_lag1 - fx_rate_lag2")}
+    current |= {name: F.expr(expression) for name, expression in derived.items()}
+
+    lagged = spread(merged, MARKET).withColumns(lags | recent | lag_columns("fx_rate", timeline, [2], "fx_rate_lag"))
+    features = without_noise(lagged.withColumns(current | trends), [*current, *trends])
+    return features.selectExpr(*merged.columns, *current, *lags, *trends).dropna()
 
 
 def split_features(features: DataFrame, target: Target, share: float = TRAIN_SHARE) -> DataFrame:

@@ -37,11 +37,12 @@ def boosted_trees_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     """Train one gradient-boosted model on all markets, save it, and score every market with the saved model."""
     folder = model_folder(spark, output_dir, EQUITY, "pooled_boosting")
     examples, names = read_examples(spark, data_dir, EQUITY)
-    if examples.isEmpty():
-        return examples.selectExpr(*FORECAST_COLUMNS, "label AS predicted")
-    scaled = store_scalers(folder, examples, names_array(names))
-    model_path = (folder / "model").path
-    fit_pooled_boosting(pooled_rows(scaled)).write().overwrite().save(model_path)
+    scaled = materialize(store_scalers(folder, examples, names_array(names)))
+    model = fit_pooled_boosting(pooled_rows(scaled))
+    if model is None:
+        return examples.selectExpr(*FORECAST_COLUMNS, "double(NULL) AS predicted")
+    model_path = folder.replaceable("model")
+    model.write().overwrite().save(model_path)
     scored = predict_pooled_boosting(scaled, GBTRegressionModel.load(model_path))
     return scored.selectExpr(*FORECAST_COLUMNS, "predicted")
 

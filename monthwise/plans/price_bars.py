@@ -1,6 +1,6 @@
 """Jobs on prices at full resolution, where one intraday ticker may hold a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.aggregates import mean
@@ -9,7 +9,7 @@ from monthwise.operators.long_series import LongSeries, exact_quantiles
 from monthwise.operators.metrics import describe
 from monthwise.operators.skew import salted_join
 from monthwise.operators.splits import contiguous_fold, split_name, train_size
-from monthwise.operators.windows import lagged_difference, rolling, without_noise
+from monthwise.operators.windows import mean_and_deviation, without_noise
 from monthwise.sources.catalog import join_by_code
 from monthwise.sources.prices import daily_closes, distinct_bars
 from monthwise.sources.tables import read_table
@@ -32,16 +32,13 @@ def clean_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build lags, the lagged difference and rolling statistics over every ticker's bars."""
-
-    def features(timeline: WindowSpec) -> dict[str, Column]:
-        columns = {f"lag_{lag}": F.lag("close_price", lag).over(timeline) for lag in BAR_LAGS}
-        columns["lagged_diff"] = lagged_difference("close_price", timeline)
-        columns["past_mean_3"], columns["past_std_3"] = rolling("close_price", timeline, 3, past_only=True)
-        columns["rolling_mean_12"], columns["rolling_std_12"] = rolling("close_price", timeline, 12)
-        return columns
-
-    bars = _ticker_histories(spark, data_dir).windowed(max(BAR_LAGS), features)
-    return without_noise(bars, ["past_std_3", "rolling_std_12"])
+    bars = _ticker_histories(spark, data_dir).lagged("close_price", max(BAR_LAGS))
+    closes = ["close_price", *(f"lag_{lag}" for lag in range(1, max(BAR_LAGS) + 1))]
+    figures = {"lagged_diff": F.col("lag_1") - F.col("lag_2")}
+    figures["past_mean_3"], figures["past_std_3"] = mean_and_deviation(closes[1:4])
+    figures["rolling_mean_12"], figures["rolling_std_12"] = mean_and_deviation(closes[:12])
+    settled = without_noise(bars.withColumns(figures), ["past_std_3", "rolling_std_12"])
+    return settled.select(*BAR_COLUMNS, *(closes[lag] for lag in BAR_LAGS), *figures)
 
 
 def bar_time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

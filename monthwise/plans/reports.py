@@ -5,13 +5,15 @@ per date once it is cleaned.
 """
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.aggregates import correlation
 from monthwise.functions.dates import within
-from monthwise.functions.numeric import significant
+from monthwise.functions.numeric import formatted, significant
 from monthwise.operators.metrics import describe, error_metrics, side_by_side
 from monthwise.operators.splits import split_by_time
 from monthwise.operators.windows import CHANGE_SPAN, recent_change
@@ -27,6 +29,10 @@ DEFAULT_START, DEFAULT_END = date(2012, 1, 1), date(2023, 12, 1)
 # The target and model that stand for each side of the comparison.
 HEADLINE_FILES = {"fx": ("fx_rate", "stacked"), "equity": ("equity_index", "lasso")}
 
+# How the cards show a level on each side, and a percentage.
+LEVEL_FORMATS = {"fx": "%.2f", "equity": "%,.0f"}
+PERCENT_FORMAT = "%.2f%%"
+
 # The comparison table's rows: their label, their metric and its format on each side.
 COMPARISON_ROWS = (
     ("R² Score", "r2", {"fx": "%.4f", "equity": "%.4f"}),
@@ -82,11 +88,29 @@ def report_market_analysis(
     return named.select(*FILE_KEYS, "currency_code", *figures)
 
 
+def report_headline_cards(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Format the latest figures of each market's two headline models as the report's cards show them."""
+    figures = report_market_analysis(spark, data_dir, start, end).where(_is_headline(*HEADLINE_FILES))
+
+    def level(name: str) -> Column:
+        texts = [F.when(_is_headline(side), formatted(name, pattern)) for side, pattern in LEVEL_FORMATS.items()]
+        return F.coalesce(*texts).alias(name)
+
+    return figures.select(
+        *TARGET_KEYS,
+        "currency_code",
+        *[level(name) for name in ("latest_actual", "latest_predicted", "latest_abs_error")],
+        *[formatted(name, PERCENT_FORMAT).alias(name) for name in ("change_pct", "wape_pct")],
+    )
+
+
 def report_comparative(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Show how each market's exchange rate and equity index move together, and the range of each."""
-    files = _files_between(spark, data_dir, start, end).where(_is_headline("fx") | _is_headline("equity"))
+    files = _files_between(spark, data_dir, start, end).where(_is_headline(*HEADLINE_FILES))
     actuals = [F.max(F.when(_is_headline(side), F.col("actual"))).alias(side) for side in HEADLINE_FILES]
     dates = files.groupBy("market_id", "forecast_date").agg(F.count("*").alias("n_files"), *actuals)
     return dates.groupBy("market_id").agg(
@@ -102,11 +126,10 @@ def report_comparative(
 
 def report_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format each market's headline hold-out metrics as a table, one row per metric and a column per target."""
-    files = read_forecast_files(spark, data_dir).where(_is_headline("fx") | _is_headline("equity"))
+    files = read_forecast_files(spark, data_dir).where(_is_headline(*HEADLINE_FILES))
 
     def cell(metric: str, side: str, pattern: str) -> Column:
-        text = F.when(_is_headline(side) & F.isnotnull(metric), F.format_string(pattern, metric))
-        return F.max(text).alias(f"{side}_model")
+        return F.max(F.when(_is_headline(side), formatted(metric, pattern))).alias(f"{side}_model")
 
     table = [
         F.struct(F.lit(label).alias("metric_name"), *[cell(metric, *side) for side in formats.items()])
@@ -177,9 +200,10 @@ def _files_between(spark: SparkSession, data_dir: str, start: date | None, end:
     return read_forecast_files(spark, data_dir).where(within("forecast_date", start, end))
 
 
-def _is_headline(side: str) -> Column:
-    target, model = HEADLINE_FILES[side]
-    return (F.col("target_name") == target) & (F.col("model_name") == model)
+def _is_headline(*sides: str) -> Column:
+    files = [HEADLINE_FILES[side] for side in sides]
+    matches = [(F.col("target_name") == target) & (F.col("model_name") == model) for target, model in files]
+    return reduce(or_, matches)
 
 
 def _holdout_metrics(files: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks, cleaning and derived figures for the monthly series that users supply, one series at a time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_number, month_of
@@ -113,15 +113,24 @@ def series_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the series months with several rows, which would multiply rows in a plain merge on month."""
+    """Find the series months with several rows, which would multiply rows in a plain merge on month.
+
+    Three distinct counts in one aggregate would shuffle every row four times. Dates fit in a bit mask of
+    days instead, and loads and values are counted apart and joined for the few months that repeat.
+    """
     dated = read_table(spark, data_dir, "indicator_values").where("obs_date IS NOT NULL")
     rows = dated.withColumns({"month_start": month_of("obs_date"), "obs_value": finite("obs_value")})
-    months = rows.groupBy(*MONTH_KEYS).agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("obs_date").alias("n_dates"),
+
+    def repeated_months(*figures: Column) -> DataFrame:
+        return rows.groupBy(*MONTH_KEYS).agg(F.count("*").alias("n_rows"), *figures).where("n_rows > 1")
+
+    loads = repeated_months(
+        F.expr("bigint(bit_count(bit_or(shiftleft(1L, day(obs_date))))) AS n_dates"),
         F.count_distinct("loaded_at").alias("n_loads"),
+    )
+    values = repeated_months(
         F.count_distinct("obs_value").alias("n_values"),
         F.min("obs_value").alias("min_value"),
         F.max("obs_value").alias("max_value"),
     )
-    return months.where("n_rows > 1").withColumn("is_conflict", F.col("n_values") > 1)
+    return loads.join(values.drop("n_rows"), list(MONTH_KEYS)).withColumn("is_conflict", F.col("n_values") > 1)

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column doubles the time it takes to declare a wide feature table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share their first stages, but compile more classes in between than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -25,15 +27,6 @@ def get_session(local_cores: int | None = None, settings: Mapping[str, str] | No
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_count(spark: SparkSession, per_core: int = 1) -> int:
-    """How many tasks a stage needs whose cost lies in computing rather than in the bytes it reads.
-
-    Adaptive execution sizes stages by bytes and would fold such a stage into a handful of tasks.
-    """
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, per_core * spark.sparkContext.defaultParallelism)
-
-
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few records, such as a fitted model. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -31,7 +31,7 @@ HEADINGS = {
 
 def export_csv(folder: Folder, name: str, rows: DataFrame) -> None:
     """Write rows as CSV with a header and ISO dates."""
-    rows.write.options(**CSV_OPTIONS).csv((folder / name).path, mode="overwrite")
+    rows.write.options(**CSV_OPTIONS).csv(folder.replaceable(name), mode="overwrite")
 
 
 def read_csv(folder: Folder, name: str, schema: str) -> DataFrame:
@@ -51,7 +51,7 @@ def export_comparison(folder: Folder, metrics: DataFrame, keys: Sequence[str]) -
     export_csv(folder, "model_comparison_csv", table)
     record = F.struct(*[HEADINGS[name] for name in columns])
     records = table.groupBy(*keys).agg(F.sort_array(F.collect_list(record)).alias("models"))
-    records.write.json((folder / "model_comparison_json").path, mode="overwrite", ignoreNullFields=False)
+    records.write.json(folder.replaceable("model_comparison_json"), mode="overwrite", ignoreNullFields=False)
 
 
 def export_series(folder: Folder, series: DataFrame) -> None:
@@ -68,7 +68,7 @@ def export_series(folder: Folder, series: DataFrame) -> None:
         .sortWithinPartitions("market_bucket", "market_id", "series_name", "obs_date")
         .write.partitionBy("market_bucket")
         .options(**CSV_OPTIONS)
-        .csv((folder / "series_csv").path, mode="overwrite")
+        .csv(folder.replaceable("series_csv"), mode="overwrite")
     )
     (folder / "series_csv").write_note("_layout.json", {"n_buckets": n_buckets})
 

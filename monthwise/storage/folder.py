@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 SCHEMA_NOTE = "_schema.json"
+# What a finished or broken-off write of a table or an MLlib model leaves behind.
+OUTPUT_TRACES = "{_SUCCESS,_temporary,_schema.json,part-00000*,treesMetadata,metadata}"
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,21 @@ class Folder:
         The schema is noted last, so a table that has the note is complete.
         """
         table = self / name
-        rows.write.partitionBy(*partition_by).parquet(table.path, mode="overwrite")
+        rows.write.partitionBy(*partition_by).parquet(self.replaceable(name), mode="overwrite")
         table.write_note(SCHEMA_NOTE, rows.schema.jsonValue())
         return table._read(rows.schema)
 
+    def replaceable(self, name: str) -> str:
+        """The path for an output, once it is clear that nothing but an earlier output lies there."""
+        if name in ("", ".", "..") or "/" in name:
+            raise ValueError(f"an output needs a plain name, not {name!r}")
+        target = self / name
+        file_system, path = target._locate()
+        if file_system.exists(path) and not target.names(OUTPUT_TRACES):
+            if file_system.isFile(path) or target.names():
+                raise FileExistsError(f"{target.path} isn't an earlier output and won't be replaced")
+        return target.path
+
     def load(self, name: str) -> DataFrame:
         """Read a saved table with the schema it was written with. A half-written one is refused."""
         return (self / name)._read(self.schema_of(name))

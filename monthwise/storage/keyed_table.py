@@ -48,9 +48,9 @@ class KeyedTable:
         """Start over with the given rows."""
         self._commit(rows.withColumn("_deleted", F.lit(False)), SNAPSHOT)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows with new keys and replace those with known keys."""
-        self._commit(rows.withColumn("_deleted", F.lit(False)), CHANGES)
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert rows with new keys and replace those with known keys. Returns these rows as stored."""
+        return self._commit(rows.withColumn("_deleted", F.lit(False)), CHANGES)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the new rows and the stored rows with the same keys."""
@@ -69,12 +69,13 @@ class KeyedTable:
         changed = compared.where("wanted IS DISTINCT FROM stored")
         self._commit(changed.select(*self.keys, "wanted.*", F.isnull("wanted").alias("_deleted")), CHANGES)
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         versions = self._versions()
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-        self.folder.save(f"{number:09d}-{kind}", rows.withColumn("_version", F.lit(number)))
+        stored = self.folder.save(f"{number:09d}-{kind}", rows.withColumn("_version", F.lit(number)))
         if kind == CHANGES and len(versions) >= self.compact_after:
             self.replace(self.read())
+        return stored.drop("_version", "_deleted")
 
     def _versions(self) -> list[str]:
         """The complete folders from the newest snapshot on, oldest first."""

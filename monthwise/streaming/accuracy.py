@@ -28,8 +28,8 @@ def maintain_accuracy(lines: DataFrame, folder: Folder) -> DataFrame:
     measures = KeyedTable(folder / "measures", FILE_KEYS)
 
     def apply_batch(changed: DataFrame, _: int) -> None:
-        valid_lines.upsert(changed)
-        files = valid_lines.matching(changed.select(*FILE_KEYS))
+        touched = valid_lines.upsert(changed).select(*FILE_KEYS)
+        files = valid_lines.matching(touched)
         scored_date = F.when(F.isnotnull("actual") & F.isnotnull("predicted"), F.col("forecast_date"))
         metrics = error_metrics(files, FILE_KEYS, F.max(scored_date).alias("last_date"))
         measures.upsert(without_noise(metrics.select(*FILE_KEYS, "n_scored", "last_date", *MEASURES), MEASURES))

@@ -1,7 +1,7 @@
 """Read landed files as a stream, and work it off batch by batch."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,8 @@ from monthwise.sources.tables import SCHEMAS, read_table, table_path
 from monthwise.storage.folder import Folder
 
 BACKFILL_BATCHES = 3
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -27,7 +29,7 @@ def backfill_stream(
     rows, path = read_table(folder.spark, data_dir, table), table_path(data_dir, table)
     n_files = len(rows.inputFiles())
     if n_files >= n_batches:
-        return file_stream(folder.spark, path, table, math.floor(n_files / n_batches))
+        return file_stream(folder.spark, path, table, n_files // n_batches)
     if not folder.has("landing"):
         folder.save("landing", rows.repartitionByRange(n_batches, arrival, rows.columns[0]))
     return file_stream(folder.spark, (folder / "landing").path, table)
@@ -36,16 +38,23 @@ def backfill_stream(
 def work_off(stream: DataFrame, folder: Folder, apply_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass every waiting batch, with its number, to ``apply_batch`` and return when none is left.
 
-    An aggregated stream passes the rows that changed. A batch is cached while it is applied, so that using
-    it several times reads its files and updates its state only once.
+    Of an aggregated stream, a batch holds the rows that changed. Its state lies in RocksDB, on disk rather
+    than on the executors' heaps, unless the session names another state store.
     """
-
-    def apply_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            apply_batch(batch, number)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached).trigger(availableNow=True)
-    writer.option("checkpointLocation", (folder / "checkpoint").path).start().awaitTermination()
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(availableNow=True)
+    with _default_setting(stream.sparkSession, STATE_STORE_SETTING, ROCKSDB):
+        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Fill in a setting that the session lacks for as long as it takes a starting query to copy it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -98,8 +98,9 @@ def _search_bucket(members: pa.RecordBatch, count: int, min_months: int) -> pa.T
     varies = variation > 1e-13 * shared * squares
     roles = [members[role].to_numpy(zero_copy_only=False) for role in ("seeks", "offers")]
     valid = np.outer(*roles) & (ids[:, None] != ids) & (shared >= min_months) & varies & varies.T
+    covariation = shared * (shifted @ shifted.T) - sums * sums.T
     closeness = np.full(shared.shape, -np.inf)
-    closeness[valid] = (shared * (shifted @ shifted.T) - sums * sums.T)[valid] / np.sqrt((variation * variation.T)[valid])
+    closeness[valid] = covariation[valid] / np.sqrt((variation * variation.T)[valid])
 
     shortlist = np.argsort(-closeness, axis=1, kind="stable")[:, :count]
     own, place = np.nonzero(np.take_along_axis(valid, shortlist, axis=1))

@@ -131,7 +131,7 @@ def _tube_sums(z: np.ndarray, model: np.ndarray, epsilon: float) -> np.ndarray:
 
 def _second_moments(rows: DataFrame) -> np.ndarray | None:
     sums = _sum_over_rows(rows, lambda z: z.T @ z)
-    return sums.reshape(round(len(sums) ** 0.5), -1) if len(sums) else None
+    return sums.reshape(math.isqrt(len(sums)), -1) if len(sums) else None
 
 
 def _sum_over_rows(rows: DataFrame, statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

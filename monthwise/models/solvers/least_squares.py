@@ -8,6 +8,8 @@ import numpy as np
 
 # A direction counts as dependent if it keeps less than this share of the features' spread or variance.
 DEPENDENT = 1e-11
+# A pull below this share of the strongest is floating-point residue, and following it would go in circles.
+RESIDUE = 1e-13
 
 
 def centered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +70,7 @@ def lasso_from_moments(covariance: np.ndarray, with_label: np.ndarray, alphas: n
     spread = np.sqrt(np.diag(covariance).clip(0))
     price = 1 / np.where(spread > 0, spread, 1.0)
     correlation, pull = covariance * np.outer(price, price), with_label * price
+    residue = RESIDUE * np.abs(pull).max(initial=0.0)
     signs = np.zeros(len(pull))
     path = np.zeros((len(alphas), len(pull)))
     level, n_done = np.inf, 0
@@ -81,7 +84,8 @@ def lasso_from_moments(covariance: np.ndarray, with_label: np.ndarray, alphas: n
         # An active weight is base - alpha * slope. Another feature enters when its pull reaches its price.
         free_pull = pull - base @ links
         headroom = np.maximum(price - np.sign(free_pull) * (slope @ links), 1e-15 * price)
-        events = np.where(unexplained > DEPENDENT, np.abs(free_pull) / headroom, 0.0)
+        can_enter = (unexplained > DEPENDENT) & (np.abs(free_pull) > residue)
+        events = np.where(can_enter, np.abs(free_pull) / headroom, 0.0)
         shrinking = (signs[active] * base < 0) & (signs[active] * slope < 0)
         events[active] = np.divide(base, slope, out=np.zeros(len(active)), where=shrinking)
         events = np.minimum(events, level)

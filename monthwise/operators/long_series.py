@@ -1,9 +1,9 @@
 """Ordered operations on series that are too long for one task, such as intraday prices.
 
-``Window.partitionBy(ticker)`` would hand a ticker's whole history to a single task. Here a range partition
-cuts every series into consecutive blocks of about one shuffle partition, wherever in time its rows crowd.
-Windows run inside the blocks, and what a block must know about the others (how many rows came before, the
-last value, the last few rows) travels in a summary with one row per block.
+``Window.partitionBy(ticker)`` would hand a ticker's whole history to a single task. Here a distributed sort
+cuts every series into consecutive blocks of bounded size, wherever in time its rows crowd. Windows run inside
+the blocks, and what a block must know about the others (how many rows came before, the last value, the last
+few rows) travels in a summary with one row per block.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,34 +17,40 @@ from monthwise.operators.clean import carried_forward, first_known
 from monthwise.operators.windows import lag_columns
 from monthwise.storage.folder import materialize
 
+ROWS_PER_BLOCK = 1 << 18
+
 
 @dataclass(frozen=True)
 class LongSeries:
-    """Rows that are unique in ``keys`` and ``order``, with a ``_block`` number that rises with ``order``."""
+    """Rows that are unique in ``keys`` and ``order``.
+
+    Their ``_block`` rises with ``order``, and within a block their ``_position`` rises in steps of one.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: str
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: str, n_blocks: int | None = None) -> Self:
-        """Cut rows into blocks, by default as many as Spark sees fit for their size.
+    def cut(cls, rows: DataFrame, keys: Sequence[str], order: str, block_size: int = ROWS_PER_BLOCK) -> Self:
+        """Sort rows and cut them into blocks of at most ``block_size``.
 
-        Range boundaries come from a sample, so the blocks are stored for every later pass to agree on.
+        The sort's range boundaries come from a sample, so the blocks are stored for all later passes to agree.
         """
-        ranges = [*keys, order] if n_blocks is None else [n_blocks, *keys, order]
-        blocks = rows.repartitionByRange(*ranges).withColumn("_block", F.spark_partition_id())
-        return cls(materialize(blocks), keys, order)
+        placed = rows.orderBy(*keys, order).withColumn("_position", F.monotonically_increasing_id())
+        return cls(materialize(placed.withColumn("_block", F.expr(f"_position div {block_size}"))), keys, order)
 
     def numbered(self) -> DataFrame:
         """The rows with their ``row_no`` from 1 and their series' ``n_rows``."""
         placed = self.rows.join(self._offsets(F.lit(1)), self._block_keys)
-        row_no = F.col("_before") + F.row_number().over(self._within_block)
-        return placed.withColumn("row_no", row_no).drop("_block", "_before", "_size")
+        return placed.select(*self._columns, F.expr("_before + _position - _start + 1 AS row_no"), "n_rows")
 
-    def filled(self, value: str, name: str) -> Self:
-        """The series with a column ``name`` that holds ``value``, filled forward and then backward."""
-        known_at = F.when(F.isnotnull(value), F.col(self.order))
+    def filled(self, value: str, name: str, per_series: DataFrame | None = None) -> DataFrame:
+        """The rows with a column ``name`` that holds ``value``, filled forward and then backward.
+
+        The columns of ``per_series``, a table with one row per series, come along in the same join by block.
+        """
+        known_at = F.when(F.isnotnull(value), F.col("_position"))
         ends = self.rows.groupBy(*self._block_keys).agg(
             F.min_by(value, known_at).alias("_first"), F.max_by(value, known_at).alias("_last")
         )
@@ -52,9 +58,11 @@ class LongSeries:
         inherited = F.coalesce(
             F.last("_last", ignorenulls=True).over(earlier_blocks), first_known("_first", self._across_blocks)
         )
-        seeded = self.rows.join(ends.select(*self._block_keys, inherited.alias("_seed")), self._block_keys)
-        filled = seeded.withColumn(name, F.coalesce(carried_forward(value, self._within_block), "_seed"))
-        return type(self)(filled.drop("_seed"), self.keys, self.order)
+        seeds = ends.select(*self._block_keys, inherited.alias("_seed"))
+        if per_series is not None:
+            seeds = seeds.join(per_series, list(self.keys), "left")
+        filled = F.coalesce(carried_forward(value, self._within_block), "_seed")
+        return self.rows.join(seeds, self._block_keys).withColumn(name, filled).drop("_block", "_position", "_seed")
 
     def lagged(self, value: str, reach: int) -> DataFrame:
         """The rows with ``lag_1`` to ``lag_<reach>``: the value so many rows back in the whole series.
@@ -63,28 +71,18 @@ class LongSeries:
         as many blocks lend as rows are needed.
         """
         following = F.collect_list("_block").over(self._across_blocks.rowsBetween(1, reach))
-        lenders = self._blocks().withColumn("_borrowers", following).where(F.size("_borrowers") > 0)
-        from_end = F.row_number().over(Window.partitionBy(*self._block_keys).orderBy(F.desc(self.order)))
-        borrowed = (
-            self.rows.join(lenders, self._block_keys)
-            .withColumn("_from_end", from_end)
-            .where(F.col("_from_end") <= reach)
-            .withColumn("_block", F.explode("_borrowers"))
-            .drop("_borrowers")
-        )
+        ends = self.rows.groupBy(*self._block_keys).agg(F.max("_position").alias("_end"))
+        lenders = ends.withColumn("_borrowers", following).where(F.size("_borrowers") > 0)
+        tails = self.rows.join(lenders, self._block_keys).where(F.col("_end") - F.col("_position") < reach)
+        borrowed = tails.select(*self._columns, F.explode("_borrowers").alias("_block"), F.lit(True).alias("_lent"))
         padded = self.rows.unionByName(borrowed, allowMissingColumns=True)
-        computed = padded.withColumns(lag_columns(value, self._within_block, range(1, reach + 1)))
-        return computed.where("_from_end IS NULL").drop("_block", "_from_end")
-
-    def joined(self, per_series: DataFrame) -> DataFrame:
-        """The rows with the columns of a table that has at most one row per series, joined block by block."""
-        per_block = self._blocks().join(per_series, list(self.keys), "left")
-        return self.rows.join(per_block, self._block_keys).drop("_block")
+        lags = lag_columns(value, self._within_block, range(1, reach + 1))
+        return padded.withColumns(lags).where("_lent IS NULL").select(*self._columns, *lags)
 
     def quantiles(self, weight: str, shares: Mapping[str, float]) -> DataFrame:
         """Interpolated quantiles of ``order`` per series, each row counting ``weight`` times.
 
-        Only the blocks that hold one of the wanted ranks are sorted.
+        Only the blocks that hold one of the wanted ranks are looked into.
         """
         positions = {name: share * (F.col("n_rows") - 1) for name, share in shares.items()}
 
@@ -102,15 +100,18 @@ class LongSeries:
         ranked = self.rows.join(wanted, self._block_keys).withColumn("_before", before)
         return ranked.groupBy(*self.keys).agg(*[interpolated(at).alias(name) for name, at in positions.items()])
 
-    def _blocks(self) -> DataFrame:
-        return self.rows.select(*self._block_keys).distinct()
-
     def _offsets(self, weight: Column) -> DataFrame:
-        """Per block: its ``_size``, the size of all blocks ``_before`` it, and its series' ``n_rows``."""
-        sizes = self.rows.groupBy(*self._block_keys).agg(F.sum(weight).alias("_size"))
+        """Per block: its first position, its ``_size``, that of all blocks ``_before`` it, and that of all."""
+        sizes = self.rows.groupBy(*self._block_keys).agg(
+            F.min("_position").alias("_start"), F.sum(weight).alias("_size")
+        )
         before = F.sum("_size").over(self._across_blocks) - F.col("_size")
         return sizes.withColumns({"_before": before, "n_rows": F.sum("_size").over(Window.partitionBy(*self.keys))})
 
+    @property
+    def _columns(self) -> list[str]:
+        return [name for name in self.rows.columns if name not in ("_position", "_block")]
+
     @property
     def _block_keys(self) -> list[str]:
         return [*self.keys, "_block"]
@@ -125,11 +126,11 @@ class LongSeries:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], n_blocks: int | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float], block_size: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Exact, interpolated quantiles of the non-null values of each key, named as in ``shares``.
 
     Spark's ``percentile`` gathers all of a key's values in one task's memory; this never does.
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    return LongSeries.cut(counts, keys, value, n_blocks).quantiles("_copies", shares)
+    return LongSeries.cut(counts, keys, value, block_size).quantiles("_copies", shares)

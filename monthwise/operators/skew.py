@@ -25,25 +25,29 @@ def salted_join(
     salt: Column,
     rows_per_lane: int,
     how: str = "inner",
+    sizes: DataFrame | None = None,
+    multiplies: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` (inner or left), dealing each hot key's rows out to several lanes.
 
     A key gets one lane per ``rows_per_lane`` rows, its lookup rows are copied to each lane, and the integer
     ``salt`` picks a row's lane. Only the lane counts of the ``MAX_HOT_KEYS`` largest keys are broadcast.
     Any other key holds less than that fraction of the rows and joins in one lane, so the result is exactly
-    that of the plain join. Adaptive execution can't stand in for this where the join multiplies rows,
-    because it judges skew by the size of the inputs.
+    that of the plain join.
+
+    ``sizes`` spares a pass where each key's ``count`` is known already. If the join ``multiplies`` a small
+    input into a large output, the lanes are spread over all cores whichever way Spark then joins them.
     """
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
     hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+        sizes.select(key, F.ceil(F.col("count") / rows_per_lane).alias("_lanes"))
         .where("_lanes > 1")
         .orderBy(F.desc("_lanes"), key)
         .limit(MAX_HOT_KEYS)
     )
-    lanes = F.coalesce("_lanes", F.lit(1))
+    lanes, lane_keys = F.coalesce("_lanes", F.lit(1)), [key, "_lane"]
     dealt = rows.withColumn("_salt", salt).join(hot_keys, key, "left")
     dealt = dealt.withColumn("_lane", F.pmod("_salt", lanes)).drop("_salt", "_lanes")
     copied = lookup.join(hot_keys, key, "left")
     copied = copied.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return (spread(dealt, lane_keys) if multiplies else dealt).join(copied, lane_keys, how).drop("_lane")

@@ -19,15 +19,17 @@ TICKER = ("ticker",)
 BAR_COLUMNS = ("ticker", "bar_ts", "close_price")
 BAR_LAGS = (1, 3, 12)
 BAR_FOLDS = 5
-BARS_PER_LANE = 2_000_000
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+BARS_PER_LANE = 500_000
 
 
 def clean_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every ticker's missing closes forward, then backward, and clip them to exact interquartile fences."""
-    bars = _ticker_histories(spark, data_dir).filled("close_price", "filled_close")
-    quartiles = exact_quantiles(bars.rows, TICKER, "filled_close", {"q1": 0.25, "q3": 0.75})
+    bars = _ticker_histories(spark, data_dir)
+    quartiles = exact_quantiles(bars.filled("close_price", "filled_close"), TICKER, "filled_close", QUARTILES)
+    filled = bars.filled("close_price", "filled_close", per_series=quartiles)
     within_fences = clipped("filled_close", *fences("q1", "q3"))
-    return bars.joined(quartiles).select(*BAR_COLUMNS, "filled_close", within_fences.alias("clipped_close"))
+    return filled.select(*BAR_COLUMNS, "filled_close", within_fences.alias("clipped_close"))
 
 
 def bar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,8 @@ def approx_clip_bars(spark: SparkSession, data_dir: str, output_dir: str | None
 
     priced = read_table(spark, data_dir, "price_bars").where(is_finite("close_price"))
     # The position in the file is the salt because it differs even between copies of one row.
-    fenced = salted_join(priced, limits, "ticker", F.col("_metadata.row_index"), BARS_PER_LANE)
+    salt, sizes = F.col("_metadata.row_index"), limits.selectExpr("ticker", "n_values AS count")
+    fenced = salted_join(priced, limits, "ticker", salt, BARS_PER_LANE, sizes=sizes, multiplies=False)
     within_fences = clipped("close_price", "lower_bound", "upper_bound").alias("clipped_close")
     written = folder.save("clipped_bars", fenced.select(*priced.columns, within_fences))
 

@@ -1,8 +1,8 @@
 SELECT market_id, month_start, split,
        (COLUMNS(* EXCLUDE (market_id, month_start, split))
            - favg(COLUMNS(* EXCLUDE (market_id, month_start, split))) FILTER (split = 'train') OVER market)
-       / CASE WHEN stddev_pop(COLUMNS(* EXCLUDE (market_id, month_start, split))) FILTER (split = 'train') OVER market < 1e-9
-              THEN 1
+       / CASE WHEN stddev_pop(COLUMNS(* EXCLUDE (market_id, month_start, split))) FILTER (split = 'train') OVER market
+                   < 1e-9 THEN 1
               ELSE stddev_pop(COLUMNS(* EXCLUDE (market_id, month_start, split))) FILTER (split = 'train') OVER market
          END
 FROM (

@@ -6,7 +6,8 @@ SELECT response_id, source_code,
             ELSE 'accepted' END AS verdict,
        count(obs_date) AS n_usable, min(obs_date) AS first_date, max(obs_date) AS last_date
 FROM (
-    SELECT *, json_type(CASE WHEN json_valid(body_json) THEN body_json END, '$.CompactData.DataSet.Series') AS series_type
+    SELECT *, CASE WHEN json_valid(body_json) THEN body_json END AS body,
+           json_type(body, '$.CompactData.DataSet.Series') AS series_type
     FROM stat_responses
 ) LEFT JOIN {usable_observations} USING (response_id)
 GROUP BY response_id, source_code, http_status, series_type

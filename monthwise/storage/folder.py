@@ -4,7 +4,8 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -125,8 +126,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table cuts the lineage and outlives any executor.
     """
-    scratch = Folder(rows.sparkSession, shared_root(rows.sparkSession)) / f"monthwise-scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(scratch.path, mode="errorifexists")
+    scratch = _write_scratch(rows)
     file_system, path = scratch._locate()
     file_system.deleteOnExit(path)
     return scratch._read(rows.schema)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the table lasts only for the ``with`` block."""
+    scratch = _write_scratch(rows)
+    try:
+        yield scratch._read(rows.schema)
+    finally:
+        file_system, path = scratch._locate()
+        file_system.delete(path, True)
+
+
+def _write_scratch(rows: DataFrame) -> Folder:
+    """Write to a folder that didn't exist before, which is what makes it safe to remove later."""
+    scratch = Folder(rows.sparkSession, shared_root(rows.sparkSession)) / f"monthwise-scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(scratch.path, mode="errorifexists")
+    return scratch

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthwise.storage.folder import Folder
+from monthwise.storage.folder import Folder, materialized
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
 
@@ -54,9 +54,11 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``combine`` makes of the new rows and the stored rows with the same keys."""
-        if self.exists():
-            rows = combine(rows.unionByName(self.matching(rows.select(*self.keys))))
-        self.upsert(rows)
+        if not self.exists():
+            self.upsert(rows)
+            return
+        with materialized(rows) as new:
+            self.upsert(combine(new.unionByName(self.matching(new.select(*self.keys)))))
 
     def sync(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make the stored rows within ``scope`` equal to ``rows``, writing only the differences."""

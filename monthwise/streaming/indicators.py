@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import month_of
 from monthwise.functions.numeric import is_finite
 from monthwise.operators.resample import INDICATOR, fill_calendar, keep_last, last_per_month, stamp_month_end
+from monthwise.operators.skew import spread
 from monthwise.operators.windows import with_history
 from monthwise.plans.panel import INDICATORS
 from monthwise.plans.series import MONTH_KEYS, SERIES_KEYS
-from monthwise.storage.folder import Folder, output_folder
+from monthwise.storage.folder import Folder, materialized, output_folder
 from monthwise.storage.keyed_table import KeyedTable
 from monthwise.streaming.runner import backfill_stream, work_off
 
@@ -54,12 +55,13 @@ def maintain_features(observations: DataFrame, folder: Folder) -> DataFrame:
     table = KeyedTable(folder / "features", MONTH_KEYS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        touched = batch.select(*SERIES_KEYS)
-        readings = last_per_month(batch, SERIES_KEYS, INDICATOR)
-        if table.exists():
-            stored = table.matching(touched).select(*readings.columns)
-            readings = keep_last(readings.unionByName(stored), MONTH_KEYS, INDICATOR)
-        table.sync(with_history(fill_calendar(readings, SERIES_KEYS), SERIES_KEYS), scope=touched)
+        with materialized(last_per_month(batch, SERIES_KEYS, INDICATOR)) as readings:
+            touched, months = readings.select(*SERIES_KEYS), readings
+            if table.exists():
+                stored = table.matching(touched).select(*readings.columns)
+                months = keep_last(readings.unionByName(stored), MONTH_KEYS, INDICATOR)
+            calendars = fill_calendar(spread(months, SERIES_KEYS), SERIES_KEYS)
+            table.sync(with_history(calendars, SERIES_KEYS), scope=touched)
 
     work_off(observations, folder, apply_batch)
     return stamp_month_end(table.read().drop("obs_date", "loaded_at"))

@@ -45,7 +45,7 @@ def maintain_month_end_closes(bars: DataFrame, folder: Folder) -> DataFrame:
 
 
 def maintain_daily_closes(bars: DataFrame, folder: Folder, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    """Store each batch's bars, late ones apart, and recompute the days that it has punctual bars for.
+    """Store each batch's bars with the late ones marked, and recompute the days that it has punctual bars for.
 
     Lateness compares a row's own two timestamps. A watermark would compare it with other rows, drop punctual
     bars that are read out of order, and hold back the newest days. Counting a day's distinct bars needs
@@ -53,21 +53,21 @@ def maintain_daily_closes(bars: DataFrame, folder: Folder, max_delay_days: int =
     """
     table = KeyedTable(folder / "closes", ["ticker", "trade_date"])
     is_late = F.col("fetched_at") > F.col("bar_ts") + F.make_dt_interval(F.lit(max_delay_days))
+    counts = ~F.col("is_late") & is_finite("close_price")
     dated = bars.where("bar_ts IS NOT NULL").select(
         "ticker", *CLOSE, F.col("bar_ts").cast("date").alias("trade_date"), is_late.alias("is_late")
     )
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        (folder / "bars").save(f"batch={number}", batch, partition_by=["is_late"])
-        counts = ~F.col("is_late") & is_finite("close_price")
+        arrived = (folder / "bars").save(f"batch={number}", batch)
         day = F.when(counts, F.col("trade_date"))
-        n_late, first, last = batch.agg(F.count_if("is_late"), F.min(day), F.max(day)).first()
+        n_late, first, last = arrived.agg(F.count_if("is_late"), F.min(day), F.max(day)).first()
         folder.write_note(f"late_rows/batch={number}.json", {"n_late": n_late})
 
-        stored = batch.sparkSession.read.schema(batch.schema).parquet((folder / "bars").path)
+        stored = folder.spark.read.schema(batch.schema).parquet((folder / "bars").path)
         nearby = stored.where(counts & F.col("trade_date").between(first, last))
-        touched = nearby.join(batch.where(counts).select(*table.keys).distinct(), table.keys, "left_semi")
-        days = daily_closes(distinct_bars(touched), F.count("*").alias("n_bars"))
+        touched = arrived.where(counts).select(*table.keys).distinct()
+        days = daily_closes(distinct_bars(nearby), F.count("*").alias("n_bars")).join(touched, table.keys, "left_semi")
         table.upsert(days.selectExpr(*table.keys, "bar_ts AS close_ts", "close_price", "n_bars"))
 
     work_off(dated, folder, apply_batch)

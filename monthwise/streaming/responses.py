@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from monthwise.sources.statistical import best_responses, check_responses
 from monthwise.storage.exports import export_csv
-from monthwise.storage.folder import Folder, materialize, output_folder
+from monthwise.storage.folder import Folder, materialized, output_folder
 from monthwise.storage.keyed_table import KeyedTable
 from monthwise.streaming.runner import backfill_stream, work_off
 
@@ -24,10 +24,10 @@ def maintain_statistical_series(responses: DataFrame, folder: Folder) -> DataFra
     table = KeyedTable(folder / "histories", ["source_code"])
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        checked = materialize(batch)
-        refused = checked.where("verdict != 'accepted'").drop("observations")
-        export_csv(folder / "refused_responses", f"batch={number}", refused)
-        table.merge(best_responses(checked.where("verdict = 'accepted'")), best_responses)
+        with materialized(batch) as checked:
+            refused = checked.where("verdict != 'accepted'").drop("observations")
+            export_csv(folder / "refused_responses", f"batch={number}", refused)
+            table.merge(best_responses(checked.where("verdict = 'accepted'")), best_responses)
 
     work_off(check_responses(responses), folder, apply_batch)
     return table.read().select("source_code", "response_id", F.inline("observations"))

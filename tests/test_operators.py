@@ -28,10 +28,10 @@ def ticks():
     return pd.DataFrame({"key": keys, "at": range(156), "value": [*values, *[np.nan] * 5, 7.0]})
 
 
-@pytest.fixture(scope="module", params=[1, 9, 70])
+@pytest.fixture(scope="module", params=[1, 9, 1000])
 def blocks(request, spark, ticks):
     series = LongSeries.cut(spark.createDataFrame(ticks).replace(np.nan, None), ["key"], "at", request.param)
-    assert series.rows.select("_block").distinct().count() == request.param
+    assert series.rows.groupBy("_block").count().agg(F.max("count")).first()[0] <= request.param
     return series
 
 
@@ -47,7 +47,7 @@ def test_numbering_runs_across_blocks(blocks, ticks):
 
 def test_filling_runs_across_blocks(blocks, ticks):
     expected = ticks.groupby("key").value.transform(lambda values: values.ffill().bfill())
-    np.testing.assert_array_equal(in_order(blocks.filled("value", "filled").rows).filled, expected)
+    np.testing.assert_array_equal(in_order(blocks.filled("value", "filled")).filled, expected)
 
 
 def test_lags_reach_across_blocks(blocks, ticks):
@@ -56,10 +56,10 @@ def test_lags_reach_across_blocks(blocks, ticks):
         np.testing.assert_array_equal(lagged[f"lag_{lag}"], ticks.groupby("key").value.shift(lag))
 
 
-@pytest.mark.parametrize("n_blocks", [1, 7, 40])
-def test_exact_quantiles(spark, ticks, n_blocks):
+@pytest.mark.parametrize("block_size", [1, 7, 40])
+def test_exact_quantiles(spark, ticks, block_size):
     shares = {"least": 0.0, "q1": 0.25, "odd": 0.613, "greatest": 1.0}
-    result = exact_quantiles(spark.createDataFrame(ticks.dropna()), ["key"], "value", shares, n_blocks)
+    result = exact_quantiles(spark.createDataFrame(ticks.dropna()), ["key"], "value", shares, block_size)
     expected = ticks.dropna().groupby("key").value.quantile(list(shares.values())).unstack()
     np.testing.assert_allclose(result.toPandas().set_index("key").sort_index(), expected)
 

@@ -61,8 +61,3 @@ def cyclical(position: Column | str, period: int) -> tuple[Column, Column]:
     """Sine and cosine of a position in a cycle, which put December next to January."""
     angle = 2 * math.pi * as_column(position) / period
     return F.sin(angle), F.cos(angle)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The inner product of two arrays of doubles."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.numeric import dot
+from monthwise.functions.arrays import dot
 from monthwise.models.groups import Group, Record, per_group
 from monthwise.models.solvers.least_squares import largest_useful_alpha, lasso, lasso_path, ordinary, ridge
 from monthwise.models.solvers.support_vector import support_vector

@@ -15,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.models.solvers.similarity import closest_rows, paired_correlations, projection_hashes
 from monthwise.operators.long_series import LongSeries
 from monthwise.operators.skew import spread
 from monthwise.storage.folder import materialize
 
 BUCKET_SIZE = 256
-COMMON_SPANS = 32
-MIN_COVERAGE = 0.7
-HASH_BITS = 48
+# A market is hashed for its own span, and for those of the most common spans that it mostly covers.
+COMMON_SPANS, MIN_COVERAGE = 32, 0.7
+PAIR_COLUMNS = ("market_id", "other_market_id", "n_months", "correlation")
 PAIR_SCHEMA = "market_id bigint, other_market_id bigint, n_months bigint, correlation double"
 
 
@@ -32,31 +33,31 @@ def nearest_markets(packed: DataFrame, count: int, min_months: int, bucket_size:
     ``packed`` has a ``first_month`` and ``values`` per ``market_id``. Partners share at least ``min_months``
     valued months, over which neither is constant. A market gets fewer only if no more exist.
     """
-    is_eligible = (F.size(F.array_compact("values")) >= min_months) & (F.array_min("values") < F.array_max("values"))
-    markets = materialize(packed.where(is_eligible).select("market_id", "first_month", "values"))
-    buckets = _similar_buckets(markets, bucket_size).join(markets, "market_id")
-    members = buckets.withColumns({"seeks": F.lit(True), "offers": F.lit(True)})
+    is_long = F.size(F.array_compact("values")) >= min_months
+    eligible = packed.where(is_long & (F.array_min("values") < F.array_max("values")))
+    markets = materialize(eligible.select("market_id", "first_month", "values"))
+    members = _similar_buckets(markets, bucket_size).join(_as_role(markets, seeks=True, offers=True), "market_id")
     found = materialize(_best_partners(members, ["span", "bucket"], count, min_months))
 
     unserved = markets.join(found.where(F.col("peer_rank") == count), "market_id", "left_anti")
-    n_unserved = unserved.count()
-    if n_unserved == 0:
+    if unserved.isEmpty():
         return found
-    n_rows, n_columns = math.ceil(n_unserved / bucket_size), math.ceil(markets.count() / bucket_size)
-    seekers = unserved.select("*", _own_tile(n_rows).alias("row"), _every_tile(n_columns).alias("column"))
-    partners = markets.select("*", _every_tile(n_rows).alias("row"), _own_tile(n_columns).alias("column"))
-    tiles = seekers.withColumn("seeks", F.lit(True)).unionByName(partners.withColumn("seeks", F.lit(False)))
-    rest = _best_partners(tiles.withColumn("offers", ~F.col("seeks")), ["row", "column"], count, min_months)
+    rest = _best_partners(_exhaustive_buckets(unserved, markets, bucket_size), ["row", "column"], count, min_months)
     return found.join(unserved, "market_id", "left_anti").unionByName(rest)
 
 
+def _as_role(markets: DataFrame, seeks: bool, offers: bool) -> DataFrame:
+    """Mark whether the markets look for partners in a bucket, and whether they can be one."""
+    return markets.withColumns({"seeks": F.lit(seeks), "offers": F.lit(offers)})
+
+
 def _similar_buckets(markets: DataFrame, bucket_size: int) -> DataFrame:
     """The ``span`` and ``bucket`` of each market, for its own span of years and the common ones it covers."""
     first_year = F.floor((F.col("first_month") - 1) / 12)
     end_year = F.ceil((F.col("first_month") - 1 + F.size("values")) / 12)
     dated = markets.withColumns({"first_year": first_year, "end_year": end_year})
-    by_frequency = dated.groupBy("first_year", "end_year").count().orderBy(F.desc("count"), "first_year", "end_year")
-    common = {(span.first_year, span.end_year) for span in by_frequency.take(COMMON_SPANS)}
+    spans = dated.groupBy("first_year", "end_year").count().orderBy(F.desc("count"), "first_year", "end_year")
+    common = {(span.first_year, span.end_year) for span in spans.take(COMMON_SPANS)}
 
     def hash_markets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,79 +65,57 @@ def _similar_buckets(markets: DataFrame, bucket_size: int) -> DataFrame:
             for start, stop in common | set(zip(first.tolist(), end.tolist(), strict=True)):
                 covers = np.minimum(end, stop) - np.maximum(first, start) >= MIN_COVERAGE * (stop - start)
                 inside = batch.filter(covers if (start, stop) in common else (first == start) & (end == stop))
-                if inside.num_rows:
-                    hashes = _projection_hashes(_on_calendar(inside, 12 * start + 1, 12 * stop + 1), (start, stop))
-                    span = [f"{start}-{stop}"] * len(hashes)
-                    yield pa.record_batch({"market_id": inside["market_id"], "span": span, "hash": hashes})
+                values = _on_calendar(inside, np.arange(12 * start, 12 * stop) + 1)
+                hashes = projection_hashes(values, seed=(start, stop))
+                span = pa.repeat(f"{start}-{stop}", len(hashes))
+                yield pa.record_batch({"market_id": inside["market_id"], "span": span, "hash": hashes})
 
     hashed = dated.mapInArrow(hash_markets, "market_id bigint, span string, hash bigint")
-    ordered = LongSeries.cut(hashed.select("span", F.struct("hash", "market_id").alias("place")), ["span"], "place")
-    bucket = F.floor((F.col("row_no") - 1) * F.ceil(F.col("n_rows") / bucket_size) / F.col("n_rows"))
-    return ordered.numbered().select("place.market_id", "span", bucket.alias("bucket"))
+    places = hashed.select("span", F.struct("hash", "market_id").alias("place"))
+    n_buckets = F.ceil(F.col("n_rows") / bucket_size)
+    bucket = F.floor((F.col("row_no") - 1) * n_buckets / F.col("n_rows")).alias("bucket")
+    return LongSeries.cut(places, ["span"], "place").numbered().select("place.market_id", "span", bucket)
 
 
-def _best_partners(members: DataFrame, bucket: Sequence[str], count: int, min_months: int) -> DataFrame:
-    """The best partners that each market which ``seeks`` finds among those that ``offer``, over all its buckets."""
+def _exhaustive_buckets(seekers: DataFrame, markets: DataFrame, bucket_size: int) -> DataFrame:
+    """Buckets by ``row`` and ``column`` in which every seeker meets every market exactly once."""
+    n_rows, n_columns = (math.ceil(side.count() / bucket_size) for side in (seekers, markets))
 
-    def search(table: pa.Table) -> pa.Table:
-        return _search_bucket(table.sort_by("market_id").combine_chunks().to_batches()[0], count, min_months)
+    def own(n_buckets: int) -> Column:
+        return F.pmod(F.hash("market_id"), F.lit(n_buckets))
 
-    pairs = spread(members, bucket).groupBy(*bucket).applyInArrow(search, PAIR_SCHEMA)
-    distinct = pairs.groupBy("market_id", "other_market_id", "n_months").agg(F.max("correlation").alias("correlation"))
-    closest_first = Window.partitionBy("market_id").orderBy(F.desc("correlation"), "other_market_id")
-    ranked = distinct.withColumn("peer_rank", F.row_number().over(closest_first)).where(F.col("peer_rank") <= count)
-    return ranked.select("market_id", "peer_rank", "other_market_id", "n_months", "correlation")
-
-
-def _search_bucket(members: pa.RecordBatch, count: int, min_months: int) -> pa.Table:
-    """Shortlist partners by matrix products, then correlate the shortlisted pairs without cancellation."""
-    first, ids = members["first_month"].to_numpy(), members["market_id"].to_numpy()
-    values = _on_calendar(members, first.min(), (first + members["values"].value_lengths().to_numpy()).max())
-    known, shifted = np.isfinite(values).astype(float), _deviations(values)
-    shared, sums, squares = known @ known.T, shifted @ known.T, shifted**2 @ known.T
-    variation = shared * squares - sums**2
-    varies = variation > 1e-13 * shared * squares
-    roles = [members[role].to_numpy(zero_copy_only=False) for role in ("seeks", "offers")]
-    valid = np.outer(*roles) & (ids[:, None] != ids) & (shared >= min_months) & varies & varies.T
-    covariation = shared * (shifted @ shifted.T) - sums * sums.T
-    closeness = np.full(shared.shape, -np.inf)
-    closeness[valid] = covariation[valid] / np.sqrt((variation * variation.T)[valid])
-
-    shortlist = np.argsort(-closeness, axis=1, kind="stable")[:, :count]
-    own, place = np.nonzero(np.take_along_axis(valid, shortlist, axis=1))
-    other = shortlist[own, place]
-    in_common = np.isfinite(values[own]) & np.isfinite(values[other])
-    x, y = (_deviations(np.where(in_common, values[side], np.nan)) for side in (own, other))
-    correlation = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-    pairs = [ids[own], ids[other], in_common.sum(axis=1), correlation]
-    return pa.table(pairs, names=["market_id", "other_market_id", "n_months", "correlation"])
-
-
-def _on_calendar(markets: pa.RecordBatch, start: int, stop: int) -> np.ndarray:
-    """A row per market and a column per month number from ``start`` up to ``stop``, NaN where unknown."""
-    lengths = markets["values"].value_lengths().to_numpy()
-    row = np.arange(len(lengths)).repeat(lengths)
-    column = np.arange(len(row)) + (markets["first_month"].to_numpy() - start - lengths.cumsum() + lengths)[row]
-    inside = (column >= 0) & (column < stop - start)
-    matrix = np.full((len(lengths), stop - start), np.nan)
-    matrix[row[inside], column[inside]] = markets["values"].flatten().to_numpy(zero_copy_only=False)[inside]
-    return matrix
+    def every(n_buckets: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
 
+    asking = _as_role(seekers, seeks=True, offers=False).withColumns({"row": own(n_rows), "column": every(n_columns)})
+    asked = _as_role(markets, seeks=False, offers=True).withColumns({"row": every(n_rows), "column": own(n_columns)})
+    return asking.unionByName(asked)
 
-def _deviations(values: np.ndarray) -> np.ndarray:
-    """Each row's deviations from the mean of its known values, with zeros for the unknown ones."""
-    n_known = np.isfinite(values).sum(axis=1, keepdims=True)
-    return np.nan_to_num(values - np.nansum(values, axis=1, keepdims=True) / n_known.clip(1))
 
+def _best_partners(members: DataFrame, bucket: Sequence[str], count: int, min_months: int) -> DataFrame:
+    """The best partners that each market finds over all its buckets."""
 
-def _projection_hashes(values: np.ndarray, seed: Sequence[int]) -> np.ndarray:
-    planes = np.random.default_rng(seed).normal(size=(values.shape[1], HASH_BITS))
-    return (_deviations(values) @ planes > 0) @ (1 << np.arange(HASH_BITS))
-
+    def search(table: pa.Table) -> pa.Table:
+        (markets,) = table.sort_by("market_id").combine_chunks().to_batches()
+        ids, seeks, offers = (np.asarray(markets[name]) for name in ("market_id", "seeks", "offers"))
+        values = _on_calendar(markets)
+        own, other = closest_rows(values, np.outer(seeks, offers) & (ids[:, None] != ids), count, min_months)
+        return pa.table([ids[own], ids[other], *paired_correlations(values[own], values[other])], PAIR_COLUMNS)
 
-def _own_tile(n_tiles: int) -> Column:
-    return F.pmod(F.hash("market_id"), F.lit(n_tiles))
+    pairs = spread(members, bucket).groupBy(*bucket).applyInArrow(search, PAIR_SCHEMA)
+    distinct = pairs.groupBy(*PAIR_COLUMNS[:-1]).agg(F.max("correlation").alias("correlation"))
+    rank = F.row_number().over(Window.partitionBy("market_id").orderBy(F.desc("correlation"), "other_market_id"))
+    return distinct.select("market_id", rank.alias("peer_rank"), *PAIR_COLUMNS[1:]).where(F.col("peer_rank") <= count)
 
 
-def _every_tile(n_tiles: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_tiles - 1)))
+def _on_calendar(markets: pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:
+    """A row per market and a column per month of a sorted calendar, by default of all months with a value."""
+    lengths = markets["values"].value_lengths().to_numpy()
+    values, row = np.asarray(markets["values"].flatten()), np.arange(len(lengths)).repeat(lengths)
+    month = np.arange(len(row)) + (markets["first_month"].to_numpy() - (lengths.cumsum() - lengths))[row]
+    if calendar is None:
+        calendar = np.unique(month[np.isfinite(values)])
+    inside = np.isin(month, calendar)
+    matrix = np.full((len(lengths), len(calendar)), np.nan)
+    matrix[row[inside], calendar.searchsorted(month[inside])] = values[inside]
+    return matrix

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthwise.functions.arrays import text_array
 from monthwise.functions.numeric import is_finite
 from monthwise.operators.skew import salted_join
 
@@ -22,7 +23,7 @@ def check_models(models: DataFrame, features_by_target: Mapping[str, Sequence[st
     """Give each term the ``position`` of its feature, and each model a ``problem`` that is null if it is usable."""
     known = F.lit(None).cast("array<string>")
     for target, names in features_by_target.items():
-        known = F.when(F.col("target_name") == target, F.split(F.lit(",".join(names)), ",")).otherwise(known)
+        known = F.when(F.col("target_name") == target, text_array(names)).otherwise(known)
 
     def located(term: Column) -> Column:
         return term.withField("position", F.array_position(known, term.feature_name).cast("int") - 1)

@@ -25,13 +25,19 @@ from monthwise.models.stacking import MEMBER_COLUMNS, fit_blends, fit_members, o
 from monthwise.models.validation import best_models
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.splits import expand_folds, held_out_rows
+from monthwise.plans.modelling import (
+    FORECAST_COLUMNS,
+    holdout_metrics,
+    model_folder,
+    read_examples,
+    save_models,
+    save_scalers_and_scale,
+)
 from monthwise.plans.panel import EQUITY, FX, MARKET, SAME_MONTH_FEATURES, TARGETS, Target
-from monthwise.plans.training_data import names_array, read_examples, store_scalers
 from monthwise.storage.exports import export_csv, with_headings
 from monthwise.storage.folder import Folder, materialize, output_folder
 from monthwise.storage.stages import run_together
 
-FORECAST_COLUMNS = ("market_id", "month_start", "split", "label AS actual")
 COMPARISON_TRAIN_SHARE = 0.7
 BACKTEST_FOLDS = 5
 
@@ -48,7 +54,7 @@ def train_lasso(folder: Folder, examples: DataFrame, names: list[str]) -> DataFr
 
 def train_stack(folder: Folder, examples: DataFrame, names: list[str]) -> DataFrame:
     """The :data:`Trainer` of the stack."""
-    members = folder.save("members", fit_members(examples, MARKET).select("*", names_array(names)))
+    members = save_models(folder, fit_members(examples, MARKET), names, "members")
     blends = folder.save("blends", fit_blends(members, MARKET))
     scored = predict_stack(examples, members, blends, MARKET)
     return scored.selectExpr(*FORECAST_COLUMNS, *MEMBER_COLUMNS, "predicted")
@@ -139,7 +145,7 @@ def linear_svr_weights(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Fit a linear support-vector regression of each market's exchange rate, and list its weights."""
     examples, names = read_examples(spark, data_dir, FX)
     folder = model_folder(spark, output_dir, FX, "svr")
-    scaled = store_scalers(folder, examples, names_array(names))
+    scaled = save_scalers_and_scale(folder, examples, names)
     return model_terms(save_models(folder, fit_svr(scaled, MARKET), names), MARKET)
 
 
@@ -204,36 +210,3 @@ def publish_forecast(target_folder: Folder, model_name: str, examples: DataFrame
         partial(export_csv, folder, "metrics_csv", metrics),
     )
     return predictions
-
-
-def holdout_metrics(predictions: DataFrame, model_name: str) -> DataFrame:
-    """Each market's row counts and test accuracy, from a full-history forecast."""
-    is_test = F.col("split") == "test"
-    metrics = error_metrics(
-        predictions.withColumn("predicted", F.when(is_test, F.col("predicted"))),
-        MARKET,
-        F.count_if(~is_test).alias("n_train"),
-        F.min(F.when(is_test, F.col("month_start"))).alias("first_test_month"),
-    )
-    return metrics.withColumn("model_name", F.lit(model_name)).selectExpr(
-        "market_id",
-        "model_name",
-        "n_train",
-        "n_scored AS n_test",
-        "first_test_month",
-        "actual_mean AS test_mean",
-        "actual_variance AS test_variance",
-        "r2",
-        "mse",
-        "mae",
-    )
-
-
-def model_folder(spark: SparkSession, output_dir: str | None, target: Target, model: str) -> Folder:
-    """Where one kind of model of a target is kept."""
-    return output_folder(spark, output_dir) / target.name / model
-
-
-def save_models(folder: Folder, models: DataFrame, names: list[str]) -> DataFrame:
-    """Write fitted ``models`` with their feature names, and return them as stored."""
-    return folder.save("models", models.select("*", names_array(names)))

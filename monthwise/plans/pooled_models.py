@@ -15,9 +15,8 @@ from monthwise.models.pooled import (
     pooled_rows,
     predict_pooled_boosting,
 )
-from monthwise.plans.forecasts import FORECAST_COLUMNS, model_folder, save_models
+from monthwise.plans.modelling import FORECAST_COLUMNS, model_folder, read_examples, save_models, save_scalers_and_scale
 from monthwise.plans.panel import EQUITY
-from monthwise.plans.training_data import names_array, read_examples, store_scalers
 from monthwise.session import small_table
 from monthwise.storage.folder import Folder, materialize
 
@@ -37,11 +36,11 @@ def boosted_trees_forecast(spark: SparkSession, data_dir: str, output_dir: str |
     """Train one gradient-boosted model on all markets, save it, and score every market with the saved model."""
     folder = model_folder(spark, output_dir, EQUITY, "pooled_boosting")
     examples, names = read_examples(spark, data_dir, EQUITY)
-    scaled = materialize(store_scalers(folder, examples, names_array(names)))
+    scaled = materialize(save_scalers_and_scale(folder, examples, names))
     model = fit_pooled_boosting(pooled_rows(scaled))
     if model is None:
         return examples.selectExpr(*FORECAST_COLUMNS, "double(NULL) AS predicted")
-    model_path = folder.replaceable("model")
+    model_path = folder.claim("model")
     model.write().overwrite().save(model_path)
     scored = predict_pooled_boosting(scaled, GBTRegressionModel.load(model_path))
     return scored.selectExpr(*FORECAST_COLUMNS, "predicted")
@@ -49,7 +48,7 @@ def boosted_trees_forecast(spark: SparkSession, data_dir: str, output_dir: str |
 
 def _pooled_weights(data_dir: str, folder: Folder, fit: Callable[[DataFrame], PooledFit | None]) -> DataFrame:
     examples, names = read_examples(folder.spark, data_dir, EQUITY)
-    fitted = fit(pooled_rows(store_scalers(folder, examples, names_array(names))))
+    fitted = fit(pooled_rows(save_scalers_and_scale(folder, examples, names)))
     model = small_table(folder.spark, [fitted._asdict()] if fitted else [], POOLED_SCHEMA)
     terms = model_terms(save_models(folder, model, names), ["n_train", "objective"])
     return terms.select("term_name", "weight", "n_train", "objective")

@@ -1,7 +1,8 @@
 """The figures behind the forecast report, and exports for other reporting tools.
 
 All are computed from the published prediction files. A file is one market, target and model, and has one row
-per date once it is cleaned.
+per date once it is cleaned. The output folder of the monthly runs can serve as ``data_dir``; without a
+``markets`` table, names and currencies are null.
 """
 
 from datetime import date
@@ -18,9 +19,9 @@ from monthwise.operators.metrics import describe, error_metrics, side_by_side
 from monthwise.operators.splits import split_by_time
 from monthwise.operators.windows import CHANGE_SPAN, recent_change
 from monthwise.sources.forecast_files import FILE_KEYS, clean_lines
-from monthwise.sources.tables import read_table
+from monthwise.sources.tables import read_optional_table, read_table
 from monthwise.storage.exports import export_comparison, export_csv
-from monthwise.storage.folder import output_folder
+from monthwise.storage.folder import materialize, output_folder
 
 TARGET_KEYS = ("market_id", "target_name")
 PUBLISHED_MODELS = ("lasso", "stacked", "mlr", "random_forest", "svr")
@@ -48,19 +49,13 @@ def read_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every published model's hold-out R2, MSE and MAE, and the dates that its market's files span."""
-    files = _holdout_metrics(read_forecast_files(spark, data_dir))
-    named = files.join(read_table(spark, data_dir, "markets"), "market_id", "left")
-    market = Window.partitionBy("market_id")
-    return named.select(
-        *FILE_KEYS,
-        "market_name",
-        F.min("first_date").over(market).alias("span_start"),
-        F.max("last_date").over(market).alias("span_end"),
-        "n_scored",
-        "r2",
-        "mse",
-        "mae",
+    files = materialize(_holdout_metrics(read_forecast_files(spark, data_dir)))
+    spans = files.groupBy("market_id").agg(
+        F.min("first_date").alias("span_start"), F.max("last_date").alias("span_end")
     )
+    markets = spans.join(read_optional_table(spark, data_dir, "markets"), "market_id", "left")
+    described = files.join(markets, "market_id")
+    return described.select(*FILE_KEYS, "market_name", "span_start", "span_end", "n_scored", "r2", "mse", "mae")
 
 
 def report_market_analysis(
@@ -84,7 +79,7 @@ def report_market_analysis(
         "wape_pct": F.try_divide(100 * F.avg(error), F.avg("actual")),
     }
     files = rows.groupBy(*FILE_KEYS).agg(*[figure.alias(name) for name, figure in figures.items()])
-    named = files.join(read_table(spark, data_dir, "markets"), "market_id", "left")
+    named = files.join(read_optional_table(spark, data_dir, "markets"), "market_id", "left")
     return named.select(*FILE_KEYS, "currency_code", *figures)
 
 
@@ -168,14 +163,15 @@ def best_model_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     Errors are compared at nine significant digits, so that the order of summation never decides a tie.
     """
     ranking = Window.partitionBy(*TARGET_KEYS).orderBy(significant("mse", 9), "model_name")
-    judged = _holdout_metrics(read_forecast_files(spark, data_dir)).where("mse IS NOT NULL")
+    judged = materialize(_holdout_metrics(read_forecast_files(spark, data_dir)).select(*FILE_KEYS, "mse").dropna())
     podium = [
         F.max(F.when(F.col("place") == place, F.col(column))).alias(f"{title}_{suffix}")
         for place, title in enumerate(("best", "runner_up"), start=1)
         for column, suffix in (("model_name", "model"), ("mse", "mse"))
     ]
-    ranked = judged.withColumn("place", F.row_number().over(ranking))
-    return ranked.groupBy(*TARGET_KEYS).agg(F.count("*").alias("n_models"), *podium)
+    leaders = judged.withColumn("place", F.row_number().over(ranking)).where("place <= 2")
+    field = judged.groupBy(*TARGET_KEYS).agg(F.count("*").alias("n_models"))
+    return field.join(leaders.groupBy(*TARGET_KEYS).agg(*podium), list(TARGET_KEYS))
 
 
 def export_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

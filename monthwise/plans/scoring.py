@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from monthwise.models.saved import MODEL_KEYS, check_models, newest_models, predict_saved
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.splits import held_out_rows
+from monthwise.plans.modelling import read_features
 from monthwise.plans.panel import TARGETS, assemble, feature_names, split_features
-from monthwise.plans.training_data import read_features
 from monthwise.sources.tables import read_table
 from monthwise.storage.exports import export_csv
 from monthwise.storage.folder import Folder, materialize, output_folder

@@ -1,6 +1,6 @@
-"""Read the lines of published prediction files."""
+"""The lines of published prediction files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import finite
@@ -25,3 +25,15 @@ def clean_lines(lines: DataFrame) -> DataFrame:
             F.max_by(finite("predicted"), "line_no").alias("predicted"),
         )
     )
+
+
+def as_lines(predictions: DataFrame, model_name: str) -> DataFrame:
+    """One model's monthly predictions as lines, numbered from 2 as in a file with a header."""
+    return predictions.select(
+        "market_id",
+        F.lit(model_name).alias("model_name"),
+        (F.row_number().over(Window.partitionBy("market_id").orderBy("month_start")) + 1).alias("line_no"),
+        F.col("month_start").cast("string").alias("date_text"),
+        "actual",
+        "predicted",
+    )

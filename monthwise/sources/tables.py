@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthwise.session import small_table
+from monthwise.storage.folder import Folder
+
 SCHEMAS = {
     "markets": "market_id bigint, market_name string, currency_code string, peer_group_id bigint",
     "source_catalog": (
@@ -44,6 +47,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a data folder holds an input table."""
+    return bool(Folder(spark, data_dir).names(f"{name}.parquet"))
+
+
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table, or no rows if it is absent."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return small_table(spark, [], SCHEMAS[name])
+
+
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of whole texts, spread over all cores if it has too few files to keep them parsing."""
     documents = read_table(spark, data_dir, name)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.storage.folder import Folder
+from monthwise.storage.folder import Folder, replacing
 
 CSV_OPTIONS = {
     "header": True,
@@ -31,7 +31,7 @@ HEADINGS = {
 
 def export_csv(folder: Folder, name: str, rows: DataFrame) -> None:
     """Write rows as CSV with a header and ISO dates."""
-    rows.write.options(**CSV_OPTIONS).csv(folder.replaceable(name), mode="overwrite")
+    replacing(rows).options(**CSV_OPTIONS).csv(folder.claim(name))
 
 
 def read_csv(folder: Folder, name: str, schema: str) -> DataFrame:
@@ -51,7 +51,7 @@ def export_comparison(folder: Folder, metrics: DataFrame, keys: Sequence[str]) -
     export_csv(folder, "model_comparison_csv", table)
     record = F.struct(*[HEADINGS[name] for name in columns])
     records = table.groupBy(*keys).agg(F.sort_array(F.collect_list(record)).alias("models"))
-    records.write.json(folder.replaceable("model_comparison_json"), mode="overwrite", ignoreNullFields=False)
+    replacing(records).json(folder.claim("model_comparison_json"), ignoreNullFields=False)
 
 
 def export_series(folder: Folder, series: DataFrame) -> None:
@@ -61,15 +61,13 @@ def export_series(folder: Folder, series: DataFrame) -> None:
     id. There are as many folders as shuffle partitions, which a cluster sets by the size of its data.
     """
     n_buckets = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = series.select("source_id", "market_id", "series_name", "obs_date", "obs_value")
-    (
-        rows.withColumn("market_bucket", F.pmod("market_id", F.lit(n_buckets)))
+    rows = (
+        series.select("source_id", "market_id", "series_name", "obs_date", "obs_value")
+        .withColumn("market_bucket", F.pmod("market_id", F.lit(n_buckets)))
         .hint("rebalance", "market_bucket")
         .sortWithinPartitions("market_bucket", "market_id", "series_name", "obs_date")
-        .write.partitionBy("market_bucket")
-        .options(**CSV_OPTIONS)
-        .csv(folder.replaceable("series_csv"), mode="overwrite")
     )
+    replacing(rows).partitionBy("market_bucket").options(**CSV_OPTIONS).csv(folder.claim("series_csv"))
     (folder / "series_csv").write_note("_layout.json", {"n_buckets": n_buckets})
 
 

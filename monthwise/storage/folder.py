@@ -9,14 +9,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 SCHEMA_NOTE = "_schema.json"
-# What a finished or broken-off write of a table or an MLlib model leaves behind.
-OUTPUT_TRACES = "{_SUCCESS,_temporary,_schema.json,part-00000*,treesMetadata,metadata}"
+REGISTER = "_outputs"
+SMALL_ROW_GROUP_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -29,26 +29,35 @@ class Folder:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.path}/{name}")
 
-    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), large_rows: bool = False
+    ) -> DataFrame:
         """Write a Parquet table in place of an earlier one, and return the stored rows.
 
-        The schema is noted last, so a table that has the note is complete.
+        The schema is noted last, so a table that has the note is complete. ``large_rows``, such as whole
+        forests, go into small row groups, because Spark decodes up to thousands of a group's rows at once.
         """
+        writer = replacing(rows).partitionBy(*partition_by)
+        if large_rows:
+            writer = writer.option("parquet.block.size", SMALL_ROW_GROUP_BYTES)
+        writer.parquet(self.claim(name))
         table = self / name
-        rows.write.partitionBy(*partition_by).parquet(self.replaceable(name), mode="overwrite")
         table.write_note(SCHEMA_NOTE, rows.schema.jsonValue())
         return table._read(rows.schema)
 
-    def replaceable(self, name: str) -> str:
-        """The path for an output, once it is clear that nothing but an earlier output lies there."""
+    def claim(self, name: str) -> str:
+        """The path for an output, which may then be overwritten.
+
+        The folder keeps a register of its outputs, and a path that exists without being in it is refused.
+        So a rerun replaces what an earlier run wrote, and nothing else.
+        """
         if name in ("", ".", "..") or "/" in name:
             raise ValueError(f"an output needs a plain name, not {name!r}")
-        target = self / name
-        file_system, path = target._locate()
-        if file_system.exists(path) and not target.names(OUTPUT_TRACES):
-            if file_system.isFile(path) or target.names():
-                raise FileExistsError(f"{target.path} isn't an earlier output and won't be replaced")
-        return target.path
+        if not self._exists(f"{REGISTER}/{name}"):
+            if self._exists(name):
+                raise FileExistsError(f"{self.path}/{name} isn't an earlier output and won't be replaced")
+            self.write_note(f"{REGISTER}/{name}", name)
+        return (self / name).path
 
     def load(self, name: str) -> DataFrame:
         """Read a saved table with the schema it was written with. A half-written one is refused."""
@@ -65,11 +74,21 @@ class Folder:
         """Whether a table was written to its end."""
         return (self / name).read_note(SCHEMA_NOTE) is not None
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the folder's entries that match a glob pattern."""
+    def names(self, pattern: str = "[^_]*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern, by default of all but the bookkeeping."""
         file_system, path = self._locate(pattern)
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
+    def uri_path(self) -> str:
+        """The absolute path, escaped as in the addresses that Spark gives for files."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().getRawPath().rstrip("/")
+
+    def modified_at(self) -> int:
+        """When the file or folder at this path last changed, in milliseconds since 1970."""
+        file_system, path = self._locate()
+        return file_system.getFileStatus(path).getModificationTime()
+
     def write_note(self, name: str, content: Any) -> None:
         """Write a small JSON file."""
         file_system, path = self._locate(name)
@@ -96,11 +115,20 @@ class Folder:
         rows = self.spark.read.schema(schema).parquet(self.path)
         return rows if rows.columns == schema.names else rows.select(*schema.names)
 
+    def _exists(self, name: str) -> bool:
+        file_system, path = self._locate(name)
+        return file_system.exists(path)
+
     def _locate(self, name: str = ".") -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a claimed path. It replaces all partitions, whatever the session's overwrite mode."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines share, as named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext

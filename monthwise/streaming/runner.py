@@ -24,15 +24,16 @@ def backfill_stream(
     """An input table as a stream of about ``n_batches`` batches.
 
     A table of many files is read where it lies. One of too few files is first cut up by its ``arrival``
-    column, once, so that a restarted stream finds the files that its checkpoint names.
+    column, once per version of the table, so that a restarted stream finds the files it had begun with.
     """
     rows, path = read_table(folder.spark, data_dir, table), table_path(data_dir, table)
     n_files = len(rows.inputFiles())
     if n_files >= n_batches:
         return file_stream(folder.spark, path, table, n_files // n_batches)
-    if not folder.has("landing"):
-        folder.save("landing", rows.repartitionByRange(n_batches, arrival, rows.columns[0]))
-    return file_stream(folder.spark, (folder / "landing").path, table)
+    landing, version = folder / "landing", str(Folder(folder.spark, path).modified_at())
+    if not landing.has(version):
+        landing.save(version, rows.repartitionByRange(n_batches, arrival, rows.columns[0]))
+    return file_stream(folder.spark, f"{landing.path}/[0-9]*", table)
 
 
 def work_off(stream: DataFrame, folder: Folder, apply_batch: Callable[[DataFrame, int], None]) -> None:

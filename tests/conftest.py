@@ -1,13 +1,14 @@
 """The session and the input folders that all tests share."""
 
 import os
+from contextlib import closing
 
 import pytest
 
 from monthwise.session import get_session
 from monthwise.storage.folder import Folder
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import JobRuns, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,12 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="module")
+def runs(spark, tmp_path_factory):
+    with closing(JobRuns(spark, tmp_path_factory.mktemp)) as started:
+        yield started
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path / "out"))

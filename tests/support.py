@@ -1,6 +1,8 @@
 """Helpers to build small input tables and to compare results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from inspect import signature
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,9 +11,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row
 
+from monthwise.jobs import JOBS
 from monthwise.plain_sql import load_sql
 from monthwise.sources.tables import SCHEMAS, table_path
+from monthwise.storage.folder import Folder
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,6 +42,35 @@ class Market(NamedTuple):
         return self.x[: self.n_train], self.y[: self.n_train]
 
 
+class JobRuns:
+    """Runs jobs a few at a time, because one alone leaves most cores idle. Each gets its own output folder."""
+
+    def __init__(self, spark, new_folder):
+        self._spark, self._new_folder = spark, new_folder
+        self._pool, self._runs = ThreadPoolExecutor(4), {}
+
+    def start(self, data_dir: str, *names: str) -> None:
+        for name in names:
+            if (name, data_dir) not in self._runs:
+                folder = Folder(self._spark, str(self._new_folder(name)))
+                self._runs[name, data_dir] = self._pool.submit(self._run, name, data_dir, folder), folder
+
+    def result(self, name: str, data_dir: str) -> pa.Table:
+        self.start(data_dir, name)
+        return self._runs[name, data_dir][0].result()
+
+    def output(self, name: str, data_dir: str) -> Folder:
+        self.result(name, data_dir)
+        return self._runs[name, data_dir][1]
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    def _run(self, name: str, data_dir: str, folder: Folder) -> pa.Table:
+        options = {"output_dir": folder.path} if "output_dir" in signature(JOBS[name]).parameters else {}
+        return JOBS[name](self._spark, data_dir, **options).toArrow()
+
+
 def month(number: int, day: int = 1) -> date:
     """A day in the month that lies ``number`` months after January 2010."""
     return date(2010 + number // 12, number % 12 + 1, day)
@@ -77,9 +111,15 @@ def markets_by_sql(data_dir: str, features: str, target: str) -> dict[int, Marke
     }
 
 
-def by_market(result, order="month_start") -> dict[int, pd.DataFrame]:
+def by_market(result: DataFrame | pa.Table, order="month_start") -> dict[int, pd.DataFrame]:
     """A job's result cut up by market."""
-    return dict(list(result.toPandas().sort_values(order).groupby("market_id")))
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return dict(list(table.to_pandas().sort_values(order).groupby("market_id")))
+
+
+def records(table: pa.Table) -> list[Row]:
+    """A table's rows, with their values by name and by position."""
+    return [Row(**row) for row in table.to_pylist()]
 
 
 def rows_of(result, *order: str) -> list[tuple]:

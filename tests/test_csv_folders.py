@@ -25,9 +25,12 @@ def test_market_folders_give_the_same_rows_as_the_table_even_beside_their_output
 
 def test_one_folder_is_imported_from_the_command_line(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "get_session", lambda _: spark)
-    Path(tmp_path, "XAU.csv").write_text("DATE,PRICE\n2010-01-31,9\n2010-01-31,2\n2010-03-01,3\n")
-    tables = f"{tmp_path}/tables"
-    cli.main(["import_series_files", str(tmp_path), "--output-dir", tables, "--rename", '{"XAU": "gold"}'])
+    data_dir = tmp_path / "my données"
+    for name in ("XAU.csv", "old/split=train/cpi_new.csv"):
+        Path(data_dir, name).parent.mkdir(parents=True)
+        Path(data_dir, name).write_text("DATE,PRICE\n2010-01-31,9\n2010-01-31,2\n2010-03-01,3\n")
+    tables = f"{data_dir}/tables"
+    cli.main(["import_series_files", str(data_dir), "--output-dir", tables, "--rename", '{"XAU": "gold"}'])
     assert "gold" in capsys.readouterr().out
     assert rows_of(series.monthly_last_value(spark, tables)) == [
         (0, "gold", month(0, 31), 2.0),

@@ -27,7 +27,7 @@ def test_saving_replaces_outputs_but_never_other_files(spark, folder):
     folder.save("table", spark.range(3))
     assert folder.save("table", spark.range(2)).count() == 2
     own_file = Path(folder.path, "mine", "notes.txt")
-    own_file.parent.mkdir()
+    spark.range(1).write.parquet(str(own_file.parent))
     own_file.write_text("keep")
     with pytest.raises(FileExistsError):
         folder.save("mine", spark.range(1))
@@ -73,7 +73,7 @@ def test_a_stop_during_an_upsert_loses_no_row(spark, folder):
     table = KeyedTable(folder, ["key"])
     table.replace(pairs(spark, (1, "a")))
     half_written = pairs(spark, (1, "half")).withColumns({"_deleted": F.lit(False), "_version": F.lit(2)})
-    half_written.write.parquet(f"{folder.path}/000000002-changes")
+    half_written.write.parquet(folder.claim("000000002-changes"))
     assert rows_of(table.read()) == [(1, "a")]
     table.upsert(pairs(spark, (2, "b")))
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]

@@ -73,3 +73,11 @@ def test_refused_responses_are_reported(spark, awkward_dir, folder):
     refused = read_csv(folder / "statistical_refresh", "refused_responses", schema).select("response_id", "verdict")
     verdicts = [(row["response_id"], row["verdict"]) for row in run_sql(awkward_dir, "stat_response_check").to_pylist()]
     assert rows_of(refused) == sorted(pair for pair in verdicts if pair[1] != "accepted")
+
+
+def test_a_rewritten_single_file_table_is_streamed_again(spark, awkward_dir, folder, tmp_path):
+    bars = awkward_tables()["price_bars"]
+    for rows in (bars[::2], bars):
+        write_rows(tmp_path / "price_bars.parquet", "price_bars", rows)
+        closes = prices.stream_month_end_close(spark, str(tmp_path), folder.path)
+    assert_same_rows(closes.toArrow(), run_sql(awkward_dir, "stream_month_end_close"))

@@ -7,7 +7,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from monthwise.plans import monthly_run, studies
+from monthwise.plans import monthly_run, reports, studies
 from monthwise.plans.ingestion import load_catalog
 from monthwise.plans.panel import EQUITY
 from monthwise.storage.exports import read_csv
@@ -16,6 +16,12 @@ from tests import brute_force
 from tests.support import assert_same_rows, by_market, markets_by_sql, rows_of, run_sql
 
 
+@pytest.fixture(scope="module", autouse=True)
+def start_jobs(runs, sample_dir, awkward_dir):
+    runs.start(sample_dir, "staged_model_study", "inflation_model_study")
+    runs.start(awkward_dir, "inflation_model_study")
+
+
 def test_monthly_runs_publish_side_by_side_and_reruns_replace(spark, awkward_dir, folder):
     counts = run_sql(awkward_dir, "resume_stopped_run").to_pandas().set_index(["market_id", "target_name"])
     jobs = {"equity_index": monthly_run.equity_monthly_run, "fx_rate": monthly_run.fx_monthly_run}
@@ -36,10 +42,14 @@ def test_monthly_runs_publish_side_by_side_and_reruns_replace(spark, awkward_dir
             assert (row.mse, row.r2) == pytest.approx((mse, 1 - mse / np.var(tested.actual)))
             assert row.first_test_month == tested.month_start.min()
 
+    published = {(row[0], target, row[1].lower()): row.mse for target, rows in results.items() for row in rows}
+    reported = {row[:3]: row.mse for row in reports.report_overview(spark, folder.path).collect()}
+    assert reported == pytest.approx(published)
+
 
 def test_a_failed_run_resumes_without_redoing_finished_stages(spark, awkward_dir, folder, monkeypatch):
     def break_off(target_folder):
-        spark.range(3).write.parquet((target_folder / "features").path)
+        spark.range(3).write.parquet(target_folder.claim("features"))
         raise OSError("disk full")
 
     job = monthly_run.MonthlyRun(folder, EQUITY, partial(load_catalog, spark, awkward_dir))
@@ -58,9 +68,10 @@ def test_a_failed_run_resumes_without_redoing_finished_stages(spark, awkward_dir
     assert_same_rows(job.row_counts().toArrow(), expected.filter(is_equity))
 
 
-def test_exchange_rate_study(spark, sample_dir, folder):
-    predictions = by_market(studies.staged_model_study(spark, sample_dir, folder.path))
-    study, markets = folder / "fx_study", markets_by_sql(sample_dir, "fx_features", "fx_rate")
+def test_exchange_rate_study(spark, runs, sample_dir):
+    predictions = by_market(runs.result("staged_model_study", sample_dir))
+    study = runs.output("staged_model_study", sample_dir) / "fx_study"
+    markets = markets_by_sql(sample_dir, "fx_features", "fx_rate")
     for model in ("mlr", "random_forest"):
         errors = [(rows.actual - rows[model]).abs().mean() / rows.actual.mean() for rows in predictions.values()]
         assert np.median(errors) < 0.15
@@ -82,8 +93,8 @@ def test_exchange_rate_study(spark, sample_dir, folder):
     ]
 
 
-def test_inflation_study_finds_a_useful_model_for_most_markets(spark, sample_dir):
-    result = by_market(studies.inflation_model_study(spark, sample_dir), order="model_name")
+def test_inflation_study_finds_a_useful_model_for_most_markets(runs, sample_dir):
+    result = by_market(runs.result("inflation_model_study", sample_dir), order="model_name")
     table = run_sql(sample_dir, "folder_transform_inner").to_pandas().sort_values("month_end")
     labels = {key: rows.obs_value for key, rows in table.query("series_name == 'cpi'").groupby("market_id")}
     assert set(result) == {key for key, values in labels.items() if len(values) >= 8}
@@ -96,8 +107,9 @@ def test_inflation_study_finds_a_useful_model_for_most_markets(spark, sample_dir
     assert np.mean([rows.r2.max() > 0 for rows in result.values()]) >= 0.5
 
 
-def test_inflation_study_reports_skipped_markets_and_copes_without_features(spark, awkward_dir, folder):
-    result = by_market(studies.inflation_model_study(spark, awkward_dir, folder.path), order="model_name")
+def test_inflation_study_reports_skipped_markets_and_copes_without_features(runs, awkward_dir):
+    folder = runs.output("inflation_model_study", awkward_dir)
+    result = by_market(runs.result("inflation_model_study", awkward_dir), order="model_name")
     assert set(result) == {1, 2}
     assert result[2][["n_selected", "rmse", "r2"]].to_numpy().tolist() == [[0, 0, 1]] * 3
     skipped = read_csv(folder / "inflation_study", "skipped_markets", "market_id bigint, reason string")

@@ -6,6 +6,8 @@ of others. All three solvers are direct, so none of that slows them down or call
 
 import numpy as np
 
+# A feature counts as constant if it moves by less than this share of its level, like the steps of a crawling peg.
+CONSTANT = 1e-10
 # A direction counts as dependent if it keeps less than this share of the features' spread or variance.
 DEPENDENT = 1e-11
 # A pull below this share of the strongest is floating-point residue, and following it would go in circles.
@@ -22,7 +24,7 @@ def ordinary(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights and intercept of the best fit; among equally good fits, the one with the shortest weights."""
     (x, x_mean), (y, y_mean) = centered(x), centered(y)
     weights = np.zeros(x.shape[1])
-    varying = x.any(axis=0)
+    varying = np.abs(x).max(axis=0) > CONSTANT * np.abs(x_mean)
     if varying.any():
         # The rank is judged on columns of equal length, and the shortest solution in the features' own units.
         lengths = np.linalg.norm(x[:, varying], axis=0)

@@ -14,14 +14,20 @@ MIN_COMMON_MONTHS = 12
 
 
 def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each market's matrix of correlations between its series."""
+    """Give each market's matrix of correlations between its series.
+
+    Each pair uses its own common months. The correlation is null if either series is constant over them.
+    """
     packed = materialize(pack_series(monthly_series(spark, data_dir), SERIES_KEYS))
     matrix = correlate_within(packed, MARKET, "series_name")
     return matrix.withColumnsRenamed({"member_a": "series_a", "member_b": "series_b"})
 
 
 def peer_market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each peer group's matrices of correlations between its markets' equity indices and exchange rates."""
+    """Give each peer group's matrices of correlations between its markets' equity indices and exchange rates.
+
+    Each pair uses its own common months. The correlation is null for a currency that was pegged throughout them.
+    """
     series = monthly_series(spark, data_dir).where(F.col("series_name").isin(*[target.name for target in TARGETS]))
     peers = read_table(spark, data_dir, "markets").select("market_id", "peer_group_id").dropna()
     packed = materialize(pack_series(series, SERIES_KEYS).join(peers, "market_id"))

@@ -67,7 +67,11 @@ class FeatureStore:
 def upsert_monthly_values(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Store the monthly values loaded before a cutoff, merge in the later rows, and show what changed."""
+    """Store the monthly values loaded before a cutoff, merge in the later rows, and show what changed.
+
+    A month is 'inserted', 'updated' or 'unchanged'. For deliveries that arrive one by one, use
+    :class:`MonthlyStore`.
+    """
     history, delivery = _split_at(spark, data_dir, cutoff)
     store = MonthlyStore(output_folder(spark, output_dir))
     store.rebuild(history)
@@ -86,7 +90,10 @@ def upsert_monthly_values(
 def upsert_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 2, 1)
 ) -> DataFrame:
-    """Store the equity features as of a cutoff, apply the later rows, and mark the rows that are new."""
+    """Store the equity features as of a cutoff, apply the later rows, and mark the rows that are new.
+
+    The result equals a rebuild from all rows. For deliveries that arrive one by one, use :class:`FeatureStore`.
+    """
     history, delivery = _split_at(spark, data_dir, cutoff)
     store = FeatureStore(output_folder(spark, output_dir) / EQUITY.name, EQUITY)
     store.rebuild(history)

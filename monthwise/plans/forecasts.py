@@ -64,12 +64,20 @@ TRAINERS: dict[str, Trainer] = {"Lasso": train_lasso, "Stacked": train_stack}
 
 
 def equity_lasso_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and publish each market's cross-validated lasso for the equity index."""
+    """Train, evaluate and publish each market's cross-validated lasso for the equity index.
+
+    The penalty is the best of 100 on five consecutive folds, so a market needs five train rows. Every month of its
+    history gets a prediction.
+    """
     return forecast(spark, data_dir, output_dir, EQUITY, "Lasso")
 
 
 def fx_lasso_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and publish each market's cross-validated lasso for the exchange rate."""
+    """Train, evaluate and publish each market's cross-validated lasso for the exchange rate.
+
+    The penalty is the best of 100 on five consecutive folds, so a market needs five train rows. Every month of its
+    history gets a prediction.
+    """
     return forecast(spark, data_dir, output_dir, FX, "Lasso")
 
 
@@ -85,17 +93,27 @@ def fx_past_only_forecast(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def equity_stacked_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and publish each market's stack of four models for the equity index."""
+    """Train, evaluate and publish each market's stack of four models for the equity index.
+
+    Every month gets the predictions of a lasso, a ridge, a forest and boosted trees, and their learned blend.
+    """
     return forecast(spark, data_dir, output_dir, EQUITY, "Stacked")
 
 
 def fx_stacked_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and publish each market's stack of four models for the exchange rate."""
+    """Train, evaluate and publish each market's stack of four models for the exchange rate.
+
+    Every month gets the predictions of a lasso, a ridge, a forest and boosted trees, and their learned blend.
+    """
     return forecast(spark, data_dir, output_dir, FX, "Stacked")
 
 
 def holdout_model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare the lasso and the stack on both targets, with the last 30% of each market's months held out."""
+    """Compare the lasso and the stack on both targets, with the last 30% of each market's months held out.
+
+    The longer hold-out shows whether a ranking from the usual 20% stands. There is a row per market, target and
+    model.
+    """
     folder = output_folder(spark, output_dir) / "holdout_comparison"
 
     def evaluate(target: Target, model_name: str, examples: DataFrame, names: list[str]) -> DataFrame:
@@ -111,7 +129,11 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def least_squares_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a multiple linear regression of the equity index for each market with more train rows than features."""
+    """Fit a multiple linear regression of the equity index for each market with more train rows than features.
+
+    Some features are exact combinations of others, so of the equally good fits the one with the shortest weights is
+    taken.
+    """
     examples, names = read_examples(spark, data_dir, EQUITY)
     fitted = fit_least_squares(examples.where(F.col("n_train") > len(names)), MARKET)
     models = save_models(model_folder(spark, output_dir, EQUITY, "least_squares"), fitted, names)
@@ -119,7 +141,10 @@ def least_squares_forecast(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def ridge_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a ridge regression of the equity index for each market, and score its whole history."""
+    """Fit a ridge regression of the equity index for each market, and score its whole history.
+
+    The penalty makes the fit unique, so even a market with a single train row gets a model.
+    """
     examples, names = read_examples(spark, data_dir, EQUITY)
     models = save_models(model_folder(spark, output_dir, EQUITY, "ridge"), fit_ridge(examples, MARKET), names)
     return predict_linear(examples, models, MARKET).selectExpr(*FORECAST_COLUMNS, "predicted")
@@ -135,14 +160,20 @@ def random_forest_forecast(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def lasso_fixed_penalty(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit each market's equity lasso with a penalty of 0.1, and list its weights."""
+    """Fit each market's equity lasso with a penalty of 0.1, and list its weights.
+
+    There is a row per feature, with exactly 0 for unused ones, and one named 'intercept'.
+    """
     examples, names = read_examples(spark, data_dir, EQUITY, stored=False)
     folder = model_folder(spark, output_dir, EQUITY, "fixed_lasso")
     return model_terms(save_models(folder, fit_lasso(examples, MARKET), names), MARKET)
 
 
 def linear_svr_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a linear support-vector regression of each market's exchange rate, and list its weights."""
+    """Fit a linear support-vector regression of each market's exchange rate, and list its weights.
+
+    The weights apply to standardised features; the scalers are saved beside the models.
+    """
     examples, names = read_examples(spark, data_dir, FX)
     folder = model_folder(spark, output_dir, FX, "svr")
     scaled = save_scalers_and_scale(folder, examples, names)
@@ -150,7 +181,10 @@ def linear_svr_weights(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stack_out_of_fold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the out-of-fold predictions of the equity stack's members, and the blend that is learned from them."""
+    """Give the out-of-fold predictions of the equity stack's members, and the blend that is learned from them.
+
+    This shows what each member gets wrong on months it hasn't seen, and so why the blend weighs it as it does.
+    """
     examples, _ = read_examples(spark, data_dir, EQUITY, stored=False)
     members = materialize(fit_members(examples, MARKET, refit=False))
     blends = model_folder(spark, output_dir, EQUITY, "out_of_fold").save("blends", fit_blends(members, MARKET))

@@ -22,7 +22,10 @@ from monthwise.storage.folder import Folder, materialize
 
 
 def pooled_lasso_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit one lasso over all markets, to see which features matter everywhere."""
+    """Fit one lasso over all markets, to see which features matter everywhere.
+
+    Features and labels are standardised per market, so the weights can be compared with each other.
+    """
     return _pooled_weights(data_dir, model_folder(spark, output_dir, EQUITY, "pooled_lasso"), fit_pooled_lasso)
 
 
@@ -33,7 +36,10 @@ def pooled_svr_weights(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def boosted_trees_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train one gradient-boosted model on all markets, save it, and score every market with the saved model."""
+    """Train one gradient-boosted model on all markets, save it, and score every market with the saved model.
+
+    Pooling lends short histories the patterns of long ones. Predictions are in each market's own units.
+    """
     folder = model_folder(spark, output_dir, EQUITY, "pooled_boosting")
     examples, names = read_examples(spark, data_dir, EQUITY)
     scaled = materialize(save_scalers_and_scale(folder, examples, names))

@@ -24,7 +24,10 @@ BARS_PER_LANE = 500_000
 
 
 def clean_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill every ticker's missing closes forward, then backward, and clip them to exact interquartile fences."""
+    """Fill every ticker's missing closes forward, then backward, and clip them to exact interquartile fences.
+
+    A bar is one ticker and time; of repeated downloads the newest finite close counts.
+    """
     bars = _ticker_histories(spark, data_dir)
     quartiles = exact_quantiles(bars.filled("close_price", "filled_close"), TICKER, "filled_close", QUARTILES)
     filled = bars.filled("close_price", "filled_close", per_series=quartiles)
@@ -33,7 +36,11 @@ def clean_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build lags, the lagged difference and rolling statistics over every ticker's bars."""
+    """Build lags, the lagged difference and rolling statistics over every ticker's bars.
+
+    Offsets count bars, across days and halts. The three-bar figures leave out the current bar, so a model may use
+    them to predict it.
+    """
     bars = _ticker_histories(spark, data_dir).lagged("close_price", max(BAR_LAGS))
     closes = ["close_price", *(f"lag_{lag}" for lag in range(1, max(BAR_LAGS) + 1))]
     figures = {"lagged_diff": F.col("lag_1") - F.col("lag_2")}
@@ -44,7 +51,10 @@ def bar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_time_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split every ticker's priced bars 80/20 by time, and cut the training part into five folds."""
+    """Split every ticker's priced bars 80/20 by time, and cut the training part into five folds.
+
+    The cuts are exact. Train and test bars are written to a subfolder each.
+    """
     bars = distinct_bars(read_table(spark, data_dir, "price_bars").where(is_finite("close_price")))
     numbered = LongSeries.cut(bars.select(*BAR_COLUMNS), TICKER, "bar_ts").numbered()
     split = numbered.withColumn("n_train", train_size(F.col("n_rows"))).select(
@@ -82,7 +92,11 @@ def daily_oil_in_local_currency(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_close_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every ticker's raw closes in one pass, with quartiles from a sketch."""
+    """Summarise every ticker's raw closes in one pass, with quartiles from a sketch.
+
+    Every row with a finite close counts, repeats included. The quartiles are within 0.1% of their rank; all other
+    figures are exact.
+    """
     priced = read_table(spark, data_dir, "price_bars").where(is_finite("close_price"))
     return describe(priced, TICKER, "close_price", approximate=True)
 

@@ -48,7 +48,10 @@ def read_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every published model's hold-out R2, MSE and MAE, and the dates that its market's files span."""
+    """Give every published model's hold-out R2, MSE and MAE, and the dates that its market's files span.
+
+    The hold-out is the last fifth of a file's dates.
+    """
     files = materialize(_holdout_metrics(read_forecast_files(spark, data_dir)))
     spans = files.groupBy("market_id").agg(
         F.min("first_date").alias("span_start"), F.max("last_date").alias("span_end")
@@ -61,7 +64,11 @@ def report_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_market_analysis(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Give every published model's latest value and prediction, recent change and weighted percentage error."""
+    """Give every published model's latest value and prediction, recent change and weighted percentage error.
+
+    The change runs from the 30th date from the end, and is 0 for shorter files. The percentage error is the mean
+    absolute error over the mean actual.
+    """
     newest_first = Window.partitionBy(*FILE_KEYS).orderBy(F.desc("forecast_date"))
     rows = _files_between(spark, data_dir, start, end).withColumn("from_end", F.row_number().over(newest_first))
     error = F.abs(F.col("actual") - F.col("predicted"))
@@ -104,7 +111,10 @@ def report_headline_cards(
 def report_comparative(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Show how each market's exchange rate and equity index move together, and the range of each."""
+    """Show how each market's exchange rate and equity index move together, and the range of each.
+
+    It compares the actual values of the two headline files over the dates that both have.
+    """
     files = _files_between(spark, data_dir, start, end).where(_is_headline(*HEADLINE_FILES))
     actuals = [F.max(F.when(_is_headline(side), F.col("actual"))).alias(side) for side in HEADLINE_FILES]
     dates = files.groupBy("market_id", "forecast_date").agg(F.count("*").alias("n_files"), *actuals)
@@ -144,7 +154,10 @@ def report_actual_summary(
 def report_error_series(
     spark: SparkSession, data_dir: str, start: date | None = DEFAULT_START, end: date | None = DEFAULT_END
 ) -> DataFrame:
-    """List actuals, predictions and errors in a date range, with the ends of the perfect-prediction line."""
+    """List actuals, predictions and errors in a date range, with the ends of the perfect-prediction line.
+
+    Both ends of the range are included. A range that lacks either end filters nothing.
+    """
     whole_file = Window.partitionBy(*FILE_KEYS)
     return _files_between(spark, data_dir, start, end).select(
         *FILE_KEYS,
@@ -184,7 +197,10 @@ def export_model_comparison(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def export_predictions_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the models' predictions side by side per date, beside the actual value, and export them as CSV."""
+    """Lay the models' predictions side by side per date, beside the actual value, and export them as CSV.
+
+    Predictions align by date, never by their position in a file.
+    """
     folder = output_folder(spark, output_dir)
     wide = side_by_side(read_forecast_files(spark, data_dir), [*TARGET_KEYS, "forecast_date"], PUBLISHED_MODELS)
     stored = folder.save("model_predictions", wide)

@@ -19,13 +19,19 @@ PREDICTION_COLUMNS = (*MODEL_COLUMNS, "month_start", "actual", "predicted")
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score every market's whole feature history with its newest saved models, and report unusable ones."""
+    """Score every market's whole feature history with its newest saved models, and report unusable ones.
+
+    A model with a missing number or an unknown feature gives no rows and doesn't stop the others.
+    """
     folder = output_folder(spark, output_dir) / "saved_model_scores"
     return folder.save("predictions", _score(data_dir, folder).select(*PREDICTION_COLUMNS))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge the newest saved models on the months that are test months today."""
+    """Judge the newest saved models on the months that are test months today.
+
+    The test predictions and the metrics are both stored, to show which handed-over models have aged badly.
+    """
     folder = output_folder(spark, output_dir) / "saved_model_evaluation"
     held_out = held_out_rows(_score(data_dir, folder)).where("n_train > 0")
     predictions = folder.save("test_predictions", held_out.select(*PREDICTION_COLUMNS))

@@ -28,7 +28,10 @@ def monthly_last_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the empty months of every series forward, then backward, and say which way each was filled."""
+    """Fill the empty months of every series forward, then backward, and say which way each was filled.
+
+    Zero is a value like any other. A series without any value stays null.
+    """
     return stamp_month_end(fill_both_ways(monthly_series(spark, data_dir), SERIES_KEYS).drop("obs_value"))
 
 
@@ -48,12 +51,20 @@ def clip_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_lags_and_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every series lags and rolling statistics in calendar months, so that a gap shifts nothing."""
+    """Give every series lags and rolling statistics in calendar months, so that a gap shifts nothing.
+
+    Lags reach 1, 3, 6 and 12 months back. Means and deviations cover the 3, 6 and 12 months that end with the
+    current one, and are null unless all of them have a value.
+    """
     return stamp_month_end(with_history(monthly_series(spark, data_dir), SERIES_KEYS))
 
 
 def inflation_rate_real_interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each market's price index into year-over-year inflation, and take that off its interest rate."""
+    """Turn each market's price index into year-over-year inflation, and take that off its interest rate.
+
+    The ``real_interest`` feature of the models subtracts an index level from a percentage. This one is in like
+    units.
+    """
     readings = last_per_month(read_table(spark, data_dir, "indicator_values"), SERIES_KEYS, INDICATOR)
     rates = readings.where("series_name = 'interest_rate'").select(
         "market_id", "month_start", F.col("obs_value").alias("interest_rate")
@@ -74,7 +85,10 @@ def inflation_rate_real_interest(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the forecast 'same as last month' on every series' hold-out: the mark that models must beat."""
+    """Score the forecast 'same as last month' on every series' hold-out: the mark that models must beat.
+
+    The hold-out is the last fifth of the months that have a value of their own and one in the month before.
+    """
     last_month = F.lag("obs_value").over(Window.partitionBy(*SERIES_KEYS).orderBy("month_start"))
     forecasts = monthly_series(spark, data_dir).select(
         *MONTH_KEYS, F.col("obs_value").alias("actual"), last_month.alias("predicted")
@@ -87,7 +101,10 @@ def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every series' size and date range, and whether it spans the required year."""
+    """Report every series' size and date range, and whether it spans the required year.
+
+    ``n_months`` counts the calendar months spanned, empty ones too, and ``n_valued_months`` those with a value.
+    """
     months = (
         read_table(spark, data_dir, "indicator_values")
         .groupBy(*SERIES_KEYS, month_of("obs_date").alias("month_start"))

@@ -14,7 +14,10 @@ MEASURES = ("mean_error", "mse", "mae", "mape_pct")
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every published model's error measures current as prediction lines and corrections arrive."""
+    """Keep every published model's error measures current as prediction lines and corrections arrive.
+
+    A correction withdraws the earlier line of its date, even if its own values are missing.
+    """
     folder = output_folder(spark, output_dir) / "forecast_accuracy"
     return maintain_accuracy(backfill_stream(data_dir, "forecast_lines", "line_no", folder), folder)
 

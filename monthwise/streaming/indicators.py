@@ -16,7 +16,10 @@ from monthwise.streaming.runner import backfill_stream, work_off
 
 
 def stream_complete_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track which market months have all eight indicators and are ready to merge, and what the others lack."""
+    """Track which market months have all eight indicators and are ready to merge, and what the others lack.
+
+    ``ready_at`` is when the last missing indicator first arrived, so later revisions don't move it.
+    """
     folder = output_folder(spark, output_dir) / "complete_months"
     return maintain_readiness(backfill_stream(data_dir, "indicator_values", "loaded_at", folder), folder)
 

@@ -21,7 +21,10 @@ def stream_month_end_close(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_daily_last_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reduce the price stream to one close per ticker and day, setting aside bars that come too late."""
+    """Reduce the price stream to one close per ticker and day, setting aside bars that come too late.
+
+    A bar is late if it was fetched more than 45 days after its time. ``late_rows`` has their number per batch.
+    """
     folder = output_folder(spark, output_dir) / "daily_last_close"
     return maintain_daily_closes(backfill_stream(data_dir, "price_bars", "fetched_at", folder), folder)
 

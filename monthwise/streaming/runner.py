@@ -1,5 +1,6 @@
 """Read landed files as a stream, and work it off batch by batch."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -31,9 +32,10 @@ def backfill_stream(
     if n_files >= n_batches:
         return file_stream(folder.spark, path, table, n_files // n_batches)
     landing, version = folder / "landing", str(Folder(folder.spark, path).modified_at())
+    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / n_batches))
     if not landing.has(version):
-        landing.save(version, rows.repartitionByRange(n_batches, arrival, rows.columns[0]))
-    return file_stream(folder.spark, f"{landing.path}/[0-9]*", table)
+        landing.save(version, rows.repartitionByRange(n_batches * files_per_batch, arrival, *rows.columns[:2]))
+    return file_stream(folder.spark, f"{landing.path}/[0-9]*", table, files_per_batch)
 
 
 def work_off(stream: DataFrame, folder: Folder, apply_batch: Callable[[DataFrame, int], None]) -> None:

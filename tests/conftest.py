@@ -12,9 +12,8 @@ from tests.support import JobRuns, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # A zone with daylight saving time shows up any date logic that depends on the session.

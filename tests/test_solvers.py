@@ -55,6 +55,12 @@ def test_least_squares_takes_the_shortest_weights(problem):
     assert np.mean(x @ weights + intercept) == pytest.approx(y.mean(), abs=1e-8)
 
 
+def test_least_squares_ignores_the_residue_in_a_constant_step():
+    steps = np.diff(100 + 0.01 * np.arange(21))
+    assert np.ptp(steps) > 0
+    assert ordinary(steps[:, None], np.random.default_rng(0).normal(size=20))[0] == [0.0]
+
+
 @repeatable
 @given(degenerate_problems())
 def test_ridge_matches_augmented_least_squares(problem):

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from monthwise.plans.deliveries import FeatureStore
 from monthwise.plans.panel import EQUITY
 from monthwise.sources.tables import read_table
 from monthwise.storage.exports import read_csv, read_series
-from monthwise.storage.folder import materialize, shared_root
+from monthwise.storage.folder import materialized, shared_root
 from monthwise.storage.keyed_table import KeyedTable
 from monthwise.storage.stages import run_stages
 from tests.awkward_tables import LATE
@@ -45,9 +46,12 @@ def test_a_table_without_its_whole_schema_note_is_not_loaded(spark, folder):
         folder.load("table")
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
+def test_scratch_tables_lie_in_the_folder_that_the_session_names_and_go_when_done(spark):
+    assert shared_root(SimpleNamespace(sparkContext=None, conf={"spark.checkpoint.dir": "shared"})) == "shared"
+    with materialized(spark.range(3)) as stored:
+        paths = [Path(urlparse(uri).path) for uri in stored.inputFiles()]
+        assert stored.count() == 3
+    assert all(path.is_relative_to(urlparse(shared_root(spark)).path) and not path.exists() for path in paths)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -4,7 +4,7 @@ Spark's casts are lenient: they read ``2020-1`` as a date and ``1d`` as a number
 checks the shape of the text first and leaves only the calendar and the arithmetic to the cast.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import finite
@@ -35,3 +35,11 @@ def parse_mixed_date(text: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal number, with or without an exponent."""
     return F.when(text.rlike(DECIMAL), finite(text.try_cast("double")))
+
+
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that is costly to parse, so that it is parsed once per row.
+
+    Spark copies an ordinary column's expression into every filter on it. It can't do that with a generator's.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(parsed)))

@@ -29,10 +29,10 @@ class MonthlyStore:
         """Start over from the given raw rows."""
         self.table.replace(last_per_month(observations, SERIES_KEYS, INDICATOR))
 
-    def apply(self, delivery: DataFrame) -> None:
-        """Merge raw rows into the months that they fall in."""
+    def apply(self, delivery: DataFrame) -> DataFrame:
+        """Merge raw rows into the months that they fall in, and return those months."""
         readings = last_per_month(delivery, SERIES_KEYS, INDICATOR)
-        self.table.merge(readings, lambda rows: keep_last(rows, MONTH_KEYS, INDICATOR))
+        return self.table.merge(readings, lambda rows: keep_last(rows, MONTH_KEYS, INDICATOR))
 
 
 class FeatureStore:
@@ -54,8 +54,7 @@ class FeatureStore:
         A late month moves every later lag of its market, so markets are recomputed as a whole. After a stop
         between the two writes, applying the delivery again completes it.
         """
-        self.values.apply(delivery)
-        touched = delivery.select("market_id")
+        touched = self.values.apply(delivery).select("market_id")
         self.table.sync(self._features(self.values.table.matching(touched)), scope=touched)
 
     def _features(self, readings: DataFrame) -> DataFrame:

@@ -1,5 +1,17 @@
 -- The complete feature rows of a relation named merged.
-SELECT * FROM (
+SELECT * REPLACE (
+    if(abs(month_sin) < 1e-9, 0, month_sin) AS month_sin,
+    if(abs(month_cos) < 1e-9, 0, month_cos) AS month_cos,
+    if(abs(fx_rate_diff) < 1e-9, 0, fx_rate_diff) AS fx_rate_diff,
+    if(abs(real_interest) < 1e-9, 0, real_interest) AS real_interest,
+    if(abs(oil_local) < 1e-9, 0, oil_local) AS oil_local,
+    if(abs(equity_index_roll_mean3) < 1e-9, 0, equity_index_roll_mean3) AS equity_index_roll_mean3,
+    if(abs(equity_index_roll_std3) < 1e-9, 0, equity_index_roll_std3) AS equity_index_roll_std3,
+    if(abs(oil_roll_mean3) < 1e-9, 0, oil_roll_mean3) AS oil_roll_mean3,
+    if(abs(oil_roll_std3) < 1e-9, 0, oil_roll_std3) AS oil_roll_std3,
+    if(abs(gold_roll_mean3) < 1e-9, 0, gold_roll_mean3) AS gold_roll_mean3,
+    if(abs(gold_roll_std3) < 1e-9, 0, gold_roll_std3) AS gold_roll_std3
+) FROM (
     SELECT *, sin(2 * pi() * cal_month / 12) AS month_sin, cos(2 * pi() * cal_month / 12) AS month_cos,
            lag(fx_rate, 1) OVER w - lag(fx_rate, 2) OVER w AS fx_rate_diff,
            interest_rate - inflation AS real_interest, oil * fx_rate AS oil_local,

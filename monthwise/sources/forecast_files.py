@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.numeric import finite
-from monthwise.functions.parsing import parse_mixed_date
+from monthwise.functions.parsing import parse_mixed_date, with_parsed
 
 FILE_KEYS = ("market_id", "target_name", "model_name")
 
@@ -15,7 +15,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     Lines without a readable date are dropped and values that aren't finite become null. Corrections are
     appended to a file, so the last line of a date wins, even if it withdraws the values.
     """
-    dated = lines.withColumn("forecast_date", parse_mixed_date(F.trim("date_text")))
+    dated = with_parsed(lines, "forecast_date", parse_mixed_date(F.trim("date_text")))
     return (
         dated.where("forecast_date IS NOT NULL")
         .groupBy(*FILE_KEYS, "forecast_date")

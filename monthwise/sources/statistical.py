@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthwise.functions.parsing import parse_decimal, parse_period
+from monthwise.functions.parsing import parse_decimal, parse_period, with_parsed
 
 HTTP_OK = 200
 MIN_OBSERVATIONS = 12
@@ -24,11 +24,11 @@ def check_responses(responses: DataFrame) -> DataFrame:
     that applies. Observations without a valid period or a finite value are skipped. Nothing is shuffled.
     """
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
-    parsed = _with_evaluated(responses, "_body", _parse_whole(F.when(answered, F.col("body_json"))))
+    parsed = with_parsed(responses, "_body", _parse_whole(F.when(answered, F.col("body_json"))))
     is_whole = F.try_variant_get("_body", "$[1]", "string") == END_MARK
     series = _members(F.when(is_whole, F.col("_body")), f"$[0]{SERIES_PATH}")
     located = parsed.withColumn("_series", series)
-    flattened = _with_evaluated(located, "observations", _usable_observations(F.col("_series")))
+    flattened = with_parsed(located, "observations", _usable_observations(F.col("_series")))
     n_usable = F.size("observations")
     verdict = (
         F.when(~answered, "http_error")
@@ -71,8 +71,3 @@ def _usable_observations(series: Column) -> Column:
     per_series = F.transform(F.coalesce(series, F.array()), lambda one: _members(one, OBSERVATIONS_PATH))
     observations = F.transform(F.transform(F.flatten(F.array_compact(per_series)), as_text), typed)
     return F.filter(observations, lambda one: one.obs_date.isNotNull() & one.obs_value.isNotNull())
-
-
-def _with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that filters further on don't each compute it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))

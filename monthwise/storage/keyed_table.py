@@ -52,13 +52,12 @@ class KeyedTable:
         """Insert rows with new keys and replace those with known keys. Returns these rows as stored."""
         return self._commit(rows.withColumn("_deleted", F.lit(False)), CHANGES)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what ``combine`` makes of the new rows and the stored rows with the same keys."""
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Upsert, and return, what ``combine`` makes of the new rows and the stored rows with the same keys."""
         if not self.exists():
-            self.upsert(rows)
-            return
+            return self.upsert(rows)
         with materialized(rows) as new:
-            self.upsert(combine(new.unionByName(self.matching(new.select(*self.keys)))))
+            return self.upsert(combine(new.unionByName(self.matching(new.select(*self.keys)))))
 
     def sync(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make the stored rows within ``scope`` equal to ``rows``, writing only the differences."""

@@ -39,9 +39,11 @@ def test_saving_replaces_outputs_but_never_other_files(spark, folder):
     assert own_file.read_text() == "keep"
 
 
-def test_a_table_without_its_whole_schema_note_is_not_loaded(spark, folder):
-    spark.range(3).write.parquet(f"{folder.path}/table")
-    Path(folder.path, "table", "_schema.json").write_text('{"fields": [')
+@pytest.mark.parametrize(("name", "n_bytes"), [("_schema.json", 0), ("_schema.json", 10), ("._schema.json.crc", 10)])
+def test_a_table_whose_schema_note_was_cut_short_counts_as_unfinished(spark, folder, name, n_bytes):
+    folder.save("table", spark.range(3))
+    note = Path(folder.path, "table", name)
+    note.write_bytes(note.read_bytes()[:n_bytes])
     with pytest.raises(FileNotFoundError):
         folder.load("table")
 

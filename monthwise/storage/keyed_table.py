@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from monthwise.storage.folder import Folder, materialized
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
+MAX_PUSHED_KEYS = 100
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,16 @@ class KeyedTable:
         return rows.where("NOT _deleted").drop("_age", "_version", "_deleted")
 
     def matching(self, scope: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``scope`` in all of its columns."""
-        return self.read().join(scope.distinct(), scope.columns, "left_semi")
+        """The stored rows that agree with some row of ``scope``, whose columns are the first keys.
+
+        If the scope names only a few values of the first key, they go to the scan as a filter. Files are
+        sorted by key, so a small correction reads a few pages of each rather than the whole table.
+        """
+        rows, first_key = self.read(), self.keys[0]
+        named = [row[0] for row in scope.select(first_key).distinct().take(MAX_PUSHED_KEYS + 1)]
+        if len(named) <= MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(first_key).isin(named))
+        return rows.join(scope.distinct(), scope.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with the given rows."""
@@ -73,7 +82,8 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         versions = self._versions()
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-        stored = self.folder.save(f"{number:09d}-{kind}", rows.withColumn("_version", F.lit(number)))
+        ordered = rows.withColumn("_version", F.lit(number)).sortWithinPartitions(*self.keys)
+        stored = self.folder.save(f"{number:09d}-{kind}", ordered)
         if kind == CHANGES and len(versions) >= self.compact_after:
             self.replace(self.read())
         return stored.drop("_version", "_deleted")

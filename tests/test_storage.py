@@ -14,7 +14,7 @@ from monthwise.plans.panel import EQUITY
 from monthwise.sources.tables import read_table
 from monthwise.storage.exports import read_csv, read_series
 from monthwise.storage.folder import materialized, shared_root
-from monthwise.storage.keyed_table import KeyedTable
+from monthwise.storage.keyed_table import MAX_PUSHED_KEYS, KeyedTable
 from monthwise.storage.stages import run_stages
 from tests.awkward_tables import LATE
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -75,6 +75,17 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, folder):
     assert rows_of(first) == [(1, "a"), (2, "b"), (3, "c")]
 
 
+@pytest.mark.parametrize(("n_keys", "is_pushed"), [(2, True), (MAX_PUSHED_KEYS + 50, False)])
+def test_a_small_scope_reaches_the_scan_and_a_large_one_loses_no_key(spark, folder, capsys, n_keys, is_pushed):
+    table = KeyedTable(folder, ["id"])
+    table.replace(spark.range(500))
+    table.upsert(spark.range(5))
+    found = table.matching(spark.range(n_keys))
+    found.explain("formatted")
+    assert ("In(id" in capsys.readouterr().out) == is_pushed
+    assert found.count() == n_keys
+
+
 def test_a_stop_during_an_upsert_loses_no_row(spark, folder):
     table = KeyedTable(folder, ["key"])
     table.replace(pairs(spark, (1, "a")))

@@ -56,6 +56,15 @@ def fill_zero_with_flags(panel: DataFrame, keys: Sequence[str], columns: Sequenc
     return panel.withColumns(flags).withColumns(filled)
 
 
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """The rows without any null.
+
+    ``dropna`` states this as one condition on all columns, which the optimizer then copies for every
+    combination of columns that are cast later on. For a wide table that takes seconds.
+    """
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in rows.columns))
+
+
 def with_fences(monthly: DataFrame, keys: Sequence[str], values: Column | str) -> DataFrame:
     """Add each series' ``lower_bound`` and ``upper_bound``, from the exact quartiles of ``values``."""
     quartiles = F.percentile(values, [0.25, 0.75]).over(Window.partitionBy(*keys))

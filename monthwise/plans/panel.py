@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from monthwise.functions.dates import calendar_parts
 from monthwise.functions.numeric import cyclical
 from monthwise.operators.align import JoinKind, align_wide
-from monthwise.operators.clean import fill_zero_with_flags
+from monthwise.operators.clean import complete_rows, fill_zero_with_flags
 from monthwise.operators.resample import INDICATOR
 from monthwise.operators.skew import spread
 from monthwise.operators.splits import TRAIN_SHARE, split_by_time
@@ -90,7 +90,7 @@ def build_features(merged: DataFrame, derived: Mapping[str, str] = DERIVED_FEATU
 
     lagged = spread(merged, MARKET).withColumns(lags | recent | lag_columns("fx_rate", timeline, [2], "fx_rate_lag"))
     features = without_noise(lagged.withColumns(current | trends), [*current, *trends])
-    return features.selectExpr(*merged.columns, *current, *lags, *trends).dropna()
+    return complete_rows(features.selectExpr(*merged.columns, *current, *lags, *trends))
 
 
 def split_features(features: DataFrame, target: Target, share: float = TRAIN_SHARE) -> DataFrame:

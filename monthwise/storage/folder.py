@@ -80,6 +80,11 @@ class Folder:
         file_system, path = self._locate(pattern)
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or ())
 
+    def uri(self) -> str:
+        """The full address, by which a task on any machine finds the folder."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
     def uri_path(self) -> str:
         """The absolute path, escaped as in the addresses that Spark gives for files."""
         file_system, path = self._locate()

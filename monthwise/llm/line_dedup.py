@@ -29,6 +29,11 @@ class RunLength:
         if min(self.lines, self.words) < 1:
             raise ValueError("a run needs at least one line and one word")
 
+    @property
+    def reach(self) -> int:
+        """The most lines that are compared at once. A longer repeat is a chain of such runs that overlap."""
+        return max(self.lines, 2)
+
 
 def remove_repeated_runs(
     docs: DataFrame, shortest: RunLength = RunLength(), id_col: str = "doc_id", text_col: str = "text"
@@ -46,10 +51,11 @@ def remove_repeated_runs(
     fingerprints = materialize(_select_fingerprints(docs, shortest, id_col, text_col))
     shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1"))
     runs = materialize(_extend(join_groups(fingerprints, shared, "fingerprint"), shortest))
-    originals = runs.groupBy("hash", "checksum").agg(F.min(F.struct("doc", "first")).alias("at")).select("at.*")
+    place = ["doc", "first", "last"]
+    originals = runs.groupBy("hash", "checksum").agg(F.min(F.struct(*place)).alias("at")).select("at.*")
     lines = F.flatten(F.collect_set(F.sequence("first", "last")))
     removed = (
-        runs.join(originals, ["doc", "first"], "left_anti")
+        runs.join(originals, place, "left_anti")
         .groupBy("doc")
         .agg(F.sort_array(F.array_distinct(lines)).alias("lines"))
     )
@@ -60,19 +66,19 @@ def remove_repeated_runs(
 
 
 def _select_fingerprints(docs: DataFrame, shortest: RunLength, id_col: str, text_col: str) -> DataFrame:
-    """One row per line that is the minimum of some window, with the lines that can share a window with it."""
+    """One row per line that is the minimum of some window, with the lines within reach on either side."""
 
     def select(lines: Column) -> Column:
         def minimum_from(_: Column, start: Column) -> Column:
-            hashes = _window(lines, start, shortest)["hash"]
+            hashes = F.get(_long_runs(lines, start, shortest), 0)["hash"]
             return _let(hashes, lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1)
 
         def describe(position: Column) -> Column:
-            before = F.least(position, F.lit(shortest.lines - 1))
+            before = F.least(position, F.lit(shortest.reach - 1))
             return F.struct(
                 F.get(lines, position)["hash"].alias("fingerprint"),
                 before.alias("n_before"),
-                F.slice(lines, position - before + 1, before + shortest.lines).alias("context"),
+                F.slice(lines, position - before + 1, before + shortest.reach).alias("context"),
             )
 
         return F.transform(F.array_distinct(F.array_compact(F.transform(lines, minimum_from))), describe)
@@ -82,16 +88,13 @@ def _select_fingerprints(docs: DataFrame, shortest: RunLength, id_col: str, text
 
 
 def _extend(matches: DataFrame, shortest: RunLength) -> DataFrame:
-    """Grow each matched line backwards by every possible step, then forwards until the run is long enough.
-
-    Longer repeats come out as chains of such runs.
-    """
+    """Grow each matched line backwards and forwards into every long enough run within reach."""
     centre = F.col("n_before")
 
-    def run_from(start: Column) -> Column:
-        return _let(_window(F.col("context"), start, shortest), lambda run: F.when(start + F.size(run) > centre, run))
+    def runs_from(start: Column) -> Column:
+        return F.filter(_long_runs(F.col("context"), start, shortest), lambda run: start + F.size(run) > centre)
 
-    runs = F.array_compact(F.transform(F.sequence(F.lit(0), centre), run_from))
+    runs = F.flatten(F.transform(F.sequence(F.lit(0), centre), runs_from))
     return matches.select("doc", F.explode(runs).alias("run")).select(
         "doc",
         F.xxhash64("run.hash").alias("hash"),
@@ -117,17 +120,15 @@ def _hashed_lines(text: Column, shortest: RunLength) -> Column:
     return F.array_compact(F.transform(trimmed, describe))
 
 
-def _window(lines: Column, start: Column, shortest: RunLength) -> Column:
-    """The shortest long enough run from position ``start`` on; null if the lines end before."""
-
-    def cut(ahead: Column) -> Column:
-        def long_enough(size: Column) -> Column:
-            words = F.aggregate(F.slice(ahead, 1, size), F.lit(0), lambda total, line: total + line["words"])
-            return (size == shortest.lines) | (words >= shortest.words)
+def _long_runs(lines: Column, start: Column, shortest: RunLength) -> Column:
+    """The long enough runs from position ``start`` on that stay within reach. The first of them is a window."""
 
-        return F.slice(ahead, 1, F.array_min(F.filter(F.sequence(F.lit(1), F.size(ahead)), long_enough)))
+    def long_enough(run: Column) -> Column:
+        words = F.aggregate(run, F.lit(0), lambda total, line: total + line["words"])
+        return (F.size(run) >= shortest.lines) | (words >= shortest.words)
 
-    return _let(F.slice(lines, start + 1, shortest.lines), cut)
+    sizes = F.sequence(F.lit(1), F.least(F.size(lines) - start, F.lit(shortest.reach)))
+    return F.filter(F.transform(sizes, lambda size: F.slice(lines, start + 1, size)), long_enough)
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

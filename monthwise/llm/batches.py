@@ -3,6 +3,8 @@
 import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
+from string import punctuation
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -59,4 +61,4 @@ def map_texts(
 
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path for an address as Spark writes it."""
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=punctuation))

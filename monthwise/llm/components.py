@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     directed = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent"))
     edges = materialize(directed.where("node != parent").distinct())
     while True:
-        with materialized(edges.groupBy("node").agg(F.min("parent").alias("best"), F.count("*").alias("count"))) as best:
+        smallest_parents = edges.groupBy("node").agg(F.min("parent").alias("best"), F.count("*").alias("count"))
+        with materialized(smallest_parents) as best:
             shortened = materialize(_shorten(edges, best))
         edges = shortened.select("node", "parent")
         if shortened.where("changed").isEmpty():

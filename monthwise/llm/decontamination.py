@@ -98,8 +98,8 @@ def _overlaps(
     def of_document(texts: pa.Array) -> pa.Array:
         return _winnow_texts(texts, windows, gram, lambda n_words, size: n_words >= size, known.value)
 
-    scanned = docs.select(document_key(id_col, text_col).alias("doc"), map_texts(text_col, of_document, WINNOWED).alias("text"))
-    scanned = materialize(scanned.select("doc", "text.*"))
+    winnowed = map_texts(text_col, of_document, WINNOWED).alias("text")
+    scanned = materialize(docs.select(document_key(id_col, text_col).alias("doc"), winnowed).select("doc", "text.*"))
     hits = _extend(scanned.select("doc", F.inline("seeds")), items)
     words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))))
     per_doc = hits.groupBy("doc").agg(words.alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))

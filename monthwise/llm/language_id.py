@@ -109,10 +109,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
         best = np.where(lettered, labels[joint.argmax(axis=1)], UNDETERMINED)
         return pa.StructArray.from_arrays([best, np.where(lettered, posterior, 0.0)], fields=list(GUESS))
 
-    others = docs.drop(*GUESS.names).columns
-    row = F.struct(*[docs[docs.columns.index(name)] for name in others])
-    guessed = docs.select(row.alias("row"), map_texts(text_col, guess, GUESS, SCORE_BYTES).alias("guess"))
-    return guessed.select("row.*", "guess.*")
+    guessed = docs.withColumn("lang_pred", map_texts(text_col, guess, GUESS, SCORE_BYTES))
+    return guessed.withColumns({name: F.col("lang_pred")[name] for name in GUESS.names})
 
 
 def _sample(rows: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:

@@ -7,6 +7,7 @@ branches that differ: intact replicas cost one comparison.
 """
 
 import io
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -118,8 +119,8 @@ def audit_replica(original: FixityTree, replica: FixityTree) -> DataFrame:
 def _leaves(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Spark lists the files and deals them out by size, but doesn't load them, as their content isn't selected."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    uri = F.col("_metadata.file_path")
-    inside = F.substr(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit(len(Folder(spark, archive_dir).uri_path()) + 2))
+    uri, root = F.col("_metadata.file_path"), Folder(spark, archive_dir).uri_path()
+    inside = F.regexp_replace(uri, f"^[^/]*(//[^/]*)?{re.escape(root)}/", "")
     name = F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
     files = reader.load(archive_dir).select(name.alias("file"), uri.alias("uri"))
     return files.mapInArrow(_hash_files, from_arrow_schema(LEAF))

@@ -94,7 +94,9 @@ def lasso_from_moments(covariance: np.ndarray, with_label: np.ndarray, alphas: n
         level = events.max(initial=0.0)
 
         n_reached = np.count_nonzero(alphas >= level)
-        path[n_done:n_reached, active] = base - np.outer(alphas[n_done:n_reached], slope)
+        weights = base - np.outer(alphas[n_done:n_reached], slope)
+        # At the penalty where a feature enters or leaves, the two terms cancel but for residue.
+        path[n_done:n_reached, active] = np.where(np.abs(weights) > RESIDUE * np.abs(base), weights, 0.0)
         if n_reached == len(alphas):
             return path * price
         n_done, mover = n_reached, events.argmax()

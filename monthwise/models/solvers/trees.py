@@ -15,7 +15,6 @@ UNLIMITED = 0
 NODE_FIELDS = ("tree", "depth", "size", "value", "feature", "threshold", "jump")
 # Rows that differ by less than this share of their mean count as equal and aren't split further.
 PURITY = 1e-12
-WORKSPACE_BYTES = 16 << 20
 
 
 class Limits(NamedTuple):
@@ -39,9 +38,6 @@ class TreeGrower:
         self.varying = np.flatnonzero((x != x[0]).any(axis=0))
         self.ranks = np.array([np.sort(column).searchsorted(column) for column in x.T[self.varying]])
         self.count_bits = len(x).bit_length()
-        # Once it has seen one large block freed, the C allocator keeps memory between levels instead of
-        # asking the system for it again each time, which saves a third of the run time.
-        np.empty(WORKSPACE_BYTES, np.uint8)
 
     def grow(self, targets: np.ndarray, copies: np.ndarray, preference: np.ndarray) -> Trees:
         """Grow a tree for each row of the arguments.
@@ -103,12 +99,11 @@ class TreeGrower:
     def _sort_by_each_feature(self, node: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per feature, the entries in order of node and value, and keys that are equal where both are.
 
-        Node, rank and entry share one integer, because sorting narrow integers is far faster than argsort.
+        Node, rank and entry share one integer, because sorting integers is far faster than argsort.
         """
         entry_bits = len(row).bit_length()
-        is_narrow = self.count_bits < 10 and int(node.max()).bit_length() + self.count_bits + entry_bits < 32
-        keys = (self.ranks.astype(np.int32 if is_narrow else np.int64) << entry_bits).take(row, 1, mode="wrap")
-        keys += ((node << (self.count_bits + entry_bits)) + np.arange(len(row))).astype(keys.dtype)
+        keys = (self.ranks << entry_bits).take(row, 1, mode="wrap")
+        keys += (node << (self.count_bits + entry_bits)) + np.arange(len(row))
         keys.sort(axis=1)
         return keys & ((1 << entry_bits) - 1), np.right_shift(keys, entry_bits, out=keys)
 
@@ -117,13 +112,13 @@ class TreeGrower:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The sums of the residual shares and of the weights, from each node's start up to each entry.
 
-        Both are summed in one fixed-point integer. Such sums are exact, so a node's split doesn't depend on
-        the other nodes that are grown with it.
+        Both are summed in one 64-bit fixed-point integer. Such sums are exact, so a node's split doesn't
+        depend on the other nodes that are grown with it.
         """
-        unit = 2.0 ** (np.iinfo(order.dtype).bits - 2 - self.count_bits)
-        packed = (np.rint(share * unit).astype(order.dtype) << self.count_bits) + weight.astype(order.dtype)
+        unit = 2.0 ** (62 - self.count_bits)
+        packed = (np.rint(share * unit).astype(np.int64) << self.count_bits) + weight
         running = packed.take(order, mode="wrap")
-        running[:, start[1:]] -= np.add.reduceat(running[0], start, dtype=order.dtype)[:-1]
+        running[:, start[1:]] -= np.add.reduceat(running[0], start)[:-1]
         running.cumsum(axis=1, out=running)
         left_weight = (running & ((1 << self.count_bits) - 1)).astype(np.float32)
         return np.right_shift(running, self.count_bits, out=running).astype(np.float32), left_weight

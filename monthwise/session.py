@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share their first stages, but compile more classes in between than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python workers keep freed memory instead of asking the system for it again for every array.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(32 << 20),
 }
 
 

@@ -27,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """Twenty markets with realistic histories."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sf0.01 tables", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from monthwise.models.ensembles import ForestSetting, ensemble_prediction, grow_boosted, grow_forest
@@ -38,7 +38,15 @@ def test_lasso_path_is_optimal(problem):
         assert weights[-1] == 0
 
 
+def problem_with_residue_at_the_first_knot():
+    first = np.array([0.0, 1, 2, -1, 0, 0, -2, -1, 1, 0, 1, 0, -1])
+    second = np.array([1.0, 1, -1, -1, 1, 0, 0, 2, 1, 1, 0, 0, -1])
+    y = np.array([0.0, -1, 1, -2, 1, -1, -1, -1, 0, 0, 0, -1, 0])
+    return np.column_stack([first, second, first, first - second, np.full(13, 0.1)]), y
+
+
 @repeatable
+@example(problem_with_residue_at_the_first_knot())
 @given(degenerate_problems())
 def test_lasso_is_empty_from_the_largest_useful_alpha_on(problem):
     x, y = problem
@@ -103,9 +111,10 @@ def test_trees_split_where_only_the_next_level_gains():
 
 
 @pytest.mark.parametrize("limits", [Limits(3, 2, 1), Limits(0, 10, 2), Limits(10, 5, 4)])
-def test_a_cut_back_forest_equals_one_grown_with_those_limits(limits):
+@pytest.mark.parametrize(("n_rows", "width"), [(90, 30), (200, 5), (200, 10), (200, 20), (200, 45)])
+def test_a_cut_back_forest_equals_one_grown_with_those_limits(limits, n_rows, width):
     random = np.random.default_rng(1)
-    x, y, new_x = random.normal(size=(90, 30)), random.normal(size=90), random.normal(size=(20, 30))
+    x, y, new_x = random.normal(size=(n_rows, width)), random.normal(size=n_rows), random.normal(size=(20, width))
     large = grow_forest(x, y, ForestSetting(200, min_leaf=limits.min_leaf))
     small = grow_forest(x, y, ForestSetting(50, *limits))
     np.testing.assert_array_equal(tree_values(cut_back(large, limits), new_x)[:50], tree_values(small, new_x))

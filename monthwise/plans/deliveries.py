@@ -19,11 +19,13 @@ class MonthlyStore:
     """The last reading of every series and month.
 
     A value is stored with its date and load time. That is all it takes to rank a later row against it, so
-    deliveries may come in any order and any number of times.
+    deliveries may come in any order and any number of times. The table is laid out by month, as a delivery
+    usually brings a month or two of every market, or ``by_market`` for readers of whole histories.
     """
 
-    def __init__(self, folder: Folder):
-        self.table = KeyedTable(folder / "monthly_values", MONTH_KEYS)
+    def __init__(self, folder: Folder, by_market: bool = False):
+        name, period = ("monthly_values_by_market", None) if by_market else ("monthly_values", "month_start")
+        self.table = KeyedTable(folder / name, MONTH_KEYS, period)
 
     def rebuild(self, observations: DataFrame) -> None:
         """Start over from the given raw rows."""
@@ -40,7 +42,7 @@ class FeatureStore:
 
     def __init__(self, folder: Folder, target: Target):
         self.target = target
-        self.values = MonthlyStore(folder)
+        self.values = MonthlyStore(folder, by_market=True)
         self.table = KeyedTable(folder / "feature_table", FEATURE_KEYS)
 
     def rebuild(self, observations: DataFrame) -> None:

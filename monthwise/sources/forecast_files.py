@@ -10,20 +10,21 @@ FILE_KEYS = ("market_id", "target_name", "model_name")
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """One row per file and ``forecast_date``. Works on a stream of lines as well.
+    """One row per file and ``forecast_date``.
 
     Lines without a readable date are dropped and values that aren't finite become null. Corrections are
     appended to a file, so the last line of a date wins, even if it withdraws the values.
     """
     dated = with_parsed(lines, "forecast_date", parse_mixed_date(F.trim("date_text")))
-    return (
-        dated.where("forecast_date IS NOT NULL")
-        .groupBy(*FILE_KEYS, "forecast_date")
-        .agg(
-            F.max("line_no").alias("line_no"),
-            F.max_by(finite("actual"), "line_no").alias("actual"),
-            F.max_by(finite("predicted"), "line_no").alias("predicted"),
-        )
+    return last_lines(dated.where("forecast_date IS NOT NULL"))
+
+
+def last_lines(dated: DataFrame) -> DataFrame:
+    """The last line of each file and ``forecast_date``. The result can be reduced again with later lines."""
+    return dated.groupBy(*FILE_KEYS, "forecast_date").agg(
+        F.max("line_no").alias("line_no"),
+        F.max_by(finite("actual"), "line_no").alias("actual"),
+        F.max_by(finite("predicted"), "line_no").alias("predicted"),
     )
 
 

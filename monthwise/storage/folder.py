@@ -95,6 +95,16 @@ class Folder:
         file_system, path = self._locate()
         return file_system.getFileStatus(path).getModificationTime()
 
+    def is_file(self) -> bool:
+        """Whether the path is a lone file rather than a folder."""
+        file_system, path = self._locate()
+        return file_system.getFileStatus(path).isFile()
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder, at this path."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def write_note(self, name: str, content: Any) -> None:
         """Write a small JSON file."""
         file_system, path = self._locate(name)

@@ -1,15 +1,17 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.storage.folder import Folder, materialized
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
-MAX_PUSHED_KEYS = 100
+KEY_BUCKETS, SLOTS_PER_PARTITION = 4096, 512
+BOOKKEEPING = ("_version", "_deleted", "_slot", "_partition")
 
 
 @dataclass(frozen=True)
@@ -19,10 +21,14 @@ class KeyedTable:
     A change writes only its own rows, to a new numbered folder that counts once it is complete. Nothing
     stored is rewritten, so a stop loses no row and a DataFrame from :meth:`read` keeps showing the state
     it was read in. The table takes one writer at a time, and its keys must not be null.
+
+    Rows are laid out by *slot*: the date in the key named as ``period``, or else a bucket of the first key.
+    Neighbouring slots share a partition whose files are sorted by slot, so an update reads only what it touches.
     """
 
     folder: Folder
     keys: Sequence[str]
+    period: str | None = None
     compact_after: int = 16
 
     def exists(self) -> bool:
@@ -31,27 +37,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The newest version of every row that wasn't deleted."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"nothing was written to {self.folder.path} yet")
-        reader = self.folder.spark.read.schema(self.folder.schema_of(versions[-1]))
-        rows = reader.parquet(*[(self.folder / name).path for name in versions])
-        if len(versions) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("NOT _deleted").drop("_age", "_version", "_deleted")
+        return self._newest(F.lit(True))
 
     def matching(self, scope: DataFrame) -> DataFrame:
-        """The stored rows that agree with some row of ``scope``, whose columns are the first keys.
+        """The stored rows that agree with some row of ``scope``, whose columns are keys and decide the slot.
 
-        If the scope names only a few values of the first key, they go to the scan as a filter. Files are
-        sorted by key, so a small correction reads a few pages of each rather than the whole table.
+        The list of touched slots that goes to the scan is bounded by the calendar or by ``KEY_BUCKETS``.
         """
-        rows, first_key = self.read(), self.keys[0]
-        named = [row[0] for row in scope.select(first_key).distinct().take(MAX_PUSHED_KEYS + 1)]
-        if len(named) <= MAX_PUSHED_KEYS:
-            rows = rows.where(F.col(first_key).isin(named))
-        return rows.join(scope.distinct(), scope.columns, "left_semi")
+        slots = scope.select(self._slot()).distinct().toArrow()[0].to_pylist()
+        partitions = {slot // SLOTS_PER_PARTITION for slot in slots}
+        touched = self._newest(_among("_partition", partitions) & _among("_slot", slots))
+        return touched.join(scope.distinct(), scope.columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with the given rows."""
@@ -82,11 +78,26 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kind: str) -> DataFrame:
         versions = self._versions()
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-        ordered = rows.withColumn("_version", F.lit(number)).sortWithinPartitions(*self.keys)
-        stored = self.folder.save(f"{number:09d}-{kind}", ordered)
+        partition = F.floor(self._slot() / SLOTS_PER_PARTITION).cast("int")
+        placed = rows.withColumns({"_version": F.lit(number), "_slot": self._slot(), "_partition": partition})
+        ordered = placed.sortWithinPartitions("_partition", "_slot", *self.keys)
+        stored = self.folder.save(f"{number:09d}-{kind}", ordered, partition_by=["_partition"])
         if kind == CHANGES and len(versions) >= self.compact_after:
             self.replace(self.read())
-        return stored.drop("_version", "_deleted")
+        return stored.drop(*BOOKKEEPING)
+
+    def _newest(self, wanted: Column) -> DataFrame:
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(f"nothing was written to {self.folder.path} yet")
+        rows = reduce(DataFrame.unionByName, map(self.folder.load, versions)).where(wanted)
+        if len(versions) > 1:
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.where("NOT _deleted").drop("_age", *BOOKKEEPING)
+
+    def _slot(self) -> Column:
+        return F.unix_date(self.period) if self.period else F.pmod(F.hash(self.keys[0]), F.lit(KEY_BUCKETS))
 
     def _versions(self) -> list[str]:
         """The complete folders from the newest snapshot on, oldest first."""
@@ -97,3 +108,8 @@ class KeyedTable:
                 if name.endswith(SNAPSHOT):
                     break
         return versions
+
+
+def _among(column: str, numbers: Collection[int]) -> Column:
+    """Like ``isin``, but thousands of numbers travel to Spark as one expression."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)

@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.windows import without_noise
-from monthwise.sources.forecast_files import FILE_KEYS, clean_lines
+from monthwise.sources.forecast_files import FILE_KEYS, clean_lines, last_lines
 from monthwise.storage.folder import Folder, output_folder
 from monthwise.storage.keyed_table import KeyedTable
-from monthwise.streaming.runner import backfill_stream, work_off
+from monthwise.streaming.runner import BATCH_BYTES, backfill_stream, work_off
 
 MEASURES = ("mean_error", "mse", "mae", "mape_pct")
 
 
-def stream_forecast_accuracy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep every published model's error measures current as prediction lines and corrections arrive.
 
     A correction withdraws the earlier line of its date, even if its own values are missing.
     """
     folder = output_folder(spark, output_dir) / "forecast_accuracy"
-    return maintain_accuracy(backfill_stream(data_dir, "forecast_lines", "line_no", folder), folder)
+    stream = backfill_stream(data_dir, "forecast_lines", "line_no", folder, batch_bytes)
+    return maintain_accuracy(stream, folder)
 
 
 def maintain_accuracy(lines: DataFrame, folder: Folder) -> DataFrame:
@@ -30,12 +33,12 @@ def maintain_accuracy(lines: DataFrame, folder: Folder) -> DataFrame:
     valid_lines = KeyedTable(folder / "lines", [*FILE_KEYS, "forecast_date"])
     measures = KeyedTable(folder / "measures", FILE_KEYS)
 
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        touched = valid_lines.upsert(changed).select(*FILE_KEYS)
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        touched = valid_lines.merge(clean_lines(batch), last_lines).select(*FILE_KEYS)
         files = valid_lines.matching(touched)
         scored_date = F.when(F.isnotnull("actual") & F.isnotnull("predicted"), F.col("forecast_date"))
         metrics = error_metrics(files, FILE_KEYS, F.max(scored_date).alias("last_date"))
         measures.upsert(without_noise(metrics.select(*FILE_KEYS, "n_scored", "last_date", *MEASURES), MEASURES))
 
-    work_off(clean_lines(lines), folder, apply_batch)
+    work_off(lines, folder, apply_batch)
     return measures.read().where("n_scored > 0")

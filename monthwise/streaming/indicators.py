@@ -12,42 +12,50 @@ from monthwise.plans.panel import INDICATORS
 from monthwise.plans.series import MONTH_KEYS, SERIES_KEYS
 from monthwise.storage.folder import Folder, materialized, output_folder
 from monthwise.storage.keyed_table import KeyedTable
-from monthwise.streaming.runner import backfill_stream, work_off
+from monthwise.streaming.runner import BATCH_BYTES, backfill_stream, work_off
 
 
-def stream_complete_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_complete_months(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Track which market months have all eight indicators and are ready to merge, and what the others lack.
 
     ``ready_at`` is when the last missing indicator first arrived, so later revisions don't move it.
     """
     folder = output_folder(spark, output_dir) / "complete_months"
-    return maintain_readiness(backfill_stream(data_dir, "indicator_values", "loaded_at", folder), folder)
+    stream = backfill_stream(data_dir, "indicator_values", "loaded_at", folder, batch_bytes)
+    return maintain_readiness(stream, folder)
 
 
-def stream_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feature_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep every series' lags and rolling statistics current as new months, late months and revisions arrive."""
     folder = output_folder(spark, output_dir) / "feature_refresh"
-    return maintain_features(backfill_stream(data_dir, "indicator_values", "loaded_at", folder), folder)
+    stream = backfill_stream(data_dir, "indicator_values", "loaded_at", folder, batch_bytes)
+    return maintain_features(stream, folder)
 
 
 def maintain_readiness(observations: DataFrame, folder: Folder) -> DataFrame:
-    """Aggregate when each indicator first had a value for a market month, and upsert the months that change."""
-    table = KeyedTable(folder / "readiness", ["market_id", "month_start"])
-    name = F.col("series_name")
-    arrivals = (
-        observations.where(F.isnotnull("obs_date") & is_finite("obs_value") & name.isin(*INDICATORS))
-        .groupBy("market_id", month_of("obs_date").alias("month_start"))
-        .agg(*[F.min(F.when(name == series, F.col("loaded_at"))).alias(series) for series in INDICATORS])
-    )
+    """Store when each indicator first had a value for a market month, merging each batch into its months."""
+    table = KeyedTable(folder / "readiness", ["market_id", "month_start"], period="month_start")
     absent = F.array_compact(F.array(*[F.when(F.isnull(series), series) for series in sorted(INDICATORS)]))
-    readiness = arrivals.select(
-        *table.keys,
-        (len(INDICATORS) - F.size(absent)).alias("n_series"),
-        F.array_join(absent, ",").alias("waiting_for"),
-        F.when(F.size(absent) == 0, F.greatest(*INDICATORS)).alias("ready_at"),
-    )
-    work_off(readiness, folder, lambda changed, _: table.upsert(changed))
-    return table.read()
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        months = arrivals.groupBy(*table.keys).agg(*[F.min(series).alias(series) for series in INDICATORS])
+        return months.select(
+            "*",
+            (len(INDICATORS) - F.size(absent)).alias("n_series"),
+            F.array_join(absent, ",").alias("waiting_for"),
+            F.when(F.size(absent) == 0, F.greatest(*INDICATORS)).alias("ready_at"),
+        )
+
+    name = F.col("series_name")
+    valued = observations.where(F.isnotnull("obs_date") & is_finite("obs_value") & name.isin(*INDICATORS))
+    loads = [F.when(name == series, F.col("loaded_at")).alias(series) for series in INDICATORS]
+    arrivals = valued.select("market_id", month_of("obs_date").alias("month_start"), *loads)
+    work_off(arrivals, folder, lambda batch, _: table.merge(earliest(batch), earliest))
+    return table.read().drop(*INDICATORS)
 
 
 def maintain_features(observations: DataFrame, folder: Folder) -> DataFrame:

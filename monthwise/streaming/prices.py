@@ -6,75 +6,81 @@ from pyspark.sql import functions as F
 from monthwise.functions.numeric import is_finite
 from monthwise.operators.resample import CLOSE, keep_last, last_per_month, stamp_month_end
 from monthwise.operators.windows import CHANGE_SPAN, recent_change
-from monthwise.sources.prices import daily_closes, distinct_bars
+from monthwise.sources.prices import daily_closes
 from monthwise.storage.folder import Folder, output_folder
 from monthwise.storage.keyed_table import KeyedTable
-from monthwise.streaming.runner import backfill_stream, work_off
+from monthwise.streaming.runner import BATCH_BYTES, backfill_stream, work_off
 
 MAX_DELAY_DAYS = 45
 
 
-def stream_month_end_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_month_end_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep every ticker's month-end closes current as price files arrive, late bars and corrections included."""
     folder = output_folder(spark, output_dir) / "month_end_close"
-    return maintain_month_end_closes(backfill_stream(data_dir, "price_bars", "fetched_at", folder), folder)
+    stream = backfill_stream(data_dir, "price_bars", "fetched_at", folder, batch_bytes)
+    return maintain_month_end_closes(stream, folder)
 
 
-def stream_daily_last_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_daily_last_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Reduce the price stream to one close per ticker and day, setting aside bars that come too late.
 
     A bar is late if it was fetched more than 45 days after its time. ``late_rows`` has their number per batch.
     """
     folder = output_folder(spark, output_dir) / "daily_last_close"
-    return maintain_daily_closes(backfill_stream(data_dir, "price_bars", "fetched_at", folder), folder)
+    stream = backfill_stream(data_dir, "price_bars", "fetched_at", folder, batch_bytes)
+    return maintain_daily_closes(stream, folder)
 
 
-def stream_latest_change(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep every ticker's latest close, and its change over the last 30 trading days, current."""
     folder = output_folder(spark, output_dir) / "latest_change"
-    return maintain_latest_changes(backfill_stream(data_dir, "price_bars", "fetched_at", folder), folder)
+    stream = backfill_stream(data_dir, "price_bars", "fetched_at", folder, batch_bytes)
+    return maintain_latest_changes(stream, folder)
 
 
 def maintain_month_end_closes(bars: DataFrame, folder: Folder) -> DataFrame:
-    """Run the batch resampling as a streaming aggregate, and upsert the months that each batch changes.
+    """Resample each batch, and merge it into the stored months that it touches.
 
-    A correction may come at any time, so there is no watermark. The state is one row per ticker and month.
+    A correction may come at any time, so there is no watermark, and the table itself is the only state.
     """
-    table = KeyedTable(folder / "closes", ["ticker", "month_end"])
-    months = stamp_month_end(last_per_month(bars, ["ticker"], CLOSE))
-    closes = months.selectExpr(*table.keys, "bar_ts AS close_ts", "close_price")
-    work_off(closes, folder, lambda changed, _: table.upsert(changed))
-    return table.read()
+    table = KeyedTable(folder / "closes", ["ticker", "month_start"], period="month_start")
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        table.merge(last_per_month(batch, ["ticker"], CLOSE), lambda months: keep_last(months, table.keys, CLOSE))
+
+    work_off(bars.select("ticker", *CLOSE), folder, apply_batch)
+    return stamp_month_end(table.read().selectExpr(*table.keys, "bar_ts AS close_ts", "close_price"))
 
 
 def maintain_daily_closes(bars: DataFrame, folder: Folder, max_delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    """Store each batch's bars with the late ones marked, and recompute the days that it has punctual bars for.
+    """Count each batch's late bars, and merge the punctual ones into the days that they touch.
 
     Lateness compares a row's own two timestamps. A watermark would compare it with other rows, drop punctual
-    bars that are read out of order, and hold back the newest days. Counting a day's distinct bars needs
-    the earlier ones, and they are read from the files within the batch's dates rather than held as state.
+    bars that are read out of order, and hold back the newest days. Counting a day's distinct bars needs the
+    times of the earlier ones, which are stored by date and read for the touched days alone.
     """
-    table = KeyedTable(folder / "closes", ["ticker", "trade_date"])
+    table = KeyedTable(folder / "closes", ["ticker", "trade_date"], period="trade_date")
+    times = KeyedTable(folder / "bar_times", [*table.keys, "bar_ts"], period="trade_date")
     is_late = F.col("fetched_at") > F.col("bar_ts") + F.make_dt_interval(F.lit(max_delay_days))
-    counts = ~F.col("is_late") & is_finite("close_price")
-    dated = bars.where("bar_ts IS NOT NULL").select(
-        "ticker", *CLOSE, F.col("bar_ts").cast("date").alias("trade_date"), is_late.alias("is_late")
-    )
+
+    def combine(days: DataFrame) -> DataFrame:
+        return keep_last(days, table.keys, CLOSE, F.max("n_bars").alias("n_bars"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        arrived = (folder / "bars").save(f"batch={number}", batch)
-        day = F.when(counts, F.col("trade_date"))
-        n_late, first, last = arrived.agg(F.count_if("is_late"), F.min(day), F.max(day)).first()
-        folder.write_note(f"late_rows/batch={number}.json", {"n_late": n_late})
-
-        stored = folder.spark.read.schema(batch.schema).parquet((folder / "bars").path)
-        nearby = stored.where(counts & F.col("trade_date").between(first, last))
-        touched = arrived.where(counts).select(*table.keys).distinct()
-        days = daily_closes(distinct_bars(nearby), F.count("*").alias("n_bars")).join(touched, table.keys, "left_semi")
-        table.upsert(days.selectExpr(*table.keys, "bar_ts AS close_ts", "close_price", "n_bars"))
-
-    work_off(dated, folder, apply_batch)
-    return table.read()
+        folder.write_note(f"late_rows/batch={number}.json", {"n_late": batch.where(is_late).count()})
+        punctual = batch.where(~is_late & is_finite("close_price"))
+        touched = times.upsert(punctual.select(*times.keys).distinct()).select(*table.keys)
+        counts = times.matching(touched).groupBy(*table.keys).agg(F.count("*").alias("n_bars"))
+        table.merge(daily_closes(punctual).join(counts, table.keys), combine)
+
+    work_off(bars.select("ticker", *CLOSE, F.col("bar_ts").cast("date").alias("trade_date")), folder, apply_batch)
+    return table.read().selectExpr(*table.keys, "bar_ts AS close_ts", "close_price", "n_bars")
 
 
 def maintain_latest_changes(bars: DataFrame, folder: Folder) -> DataFrame:

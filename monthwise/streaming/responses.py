@@ -7,13 +7,16 @@ from monthwise.sources.statistical import best_responses, check_responses
 from monthwise.storage.exports import export_csv
 from monthwise.storage.folder import Folder, materialized, output_folder
 from monthwise.storage.keyed_table import KeyedTable
-from monthwise.streaming.runner import backfill_stream, work_off
+from monthwise.streaming.runner import BATCH_BYTES, backfill_stream, work_off
 
 
-def stream_statistical_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_statistical_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Refresh statistical series as responses arrive, never letting a bad or stale one replace a good history."""
     folder = output_folder(spark, output_dir) / "statistical_refresh"
-    return maintain_statistical_series(backfill_stream(data_dir, "stat_responses", "fetched_at", folder), folder)
+    stream = backfill_stream(data_dir, "stat_responses", "fetched_at", folder, batch_bytes)
+    return maintain_statistical_series(stream, folder)
 
 
 def maintain_statistical_series(responses: DataFrame, folder: Folder) -> DataFrame:

@@ -1,63 +1,65 @@
 """Read landed files as a stream, and work it off batch by batch."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.sources.tables import SCHEMAS, read_table, table_path
 from monthwise.storage.folder import Folder
 
-BACKFILL_BATCHES = 3
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 64 << 30
+MIN_BATCHES = 3
+# By default Spark skips files that are a week older than the newest it has seen, as moved or restored files are.
+MAX_FILE_AGE = "365000d"
+SOURCE_NOTE = "_source.json"
 
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files that land in a folder, with the declared schema of the named input table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def file_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The Parquet files that land in a folder, however old, with the declared schema of the named input table.
+
+    A batch takes as many files as fit into ``batch_bytes``, and at least one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=MAX_FILE_AGE).parquet(path)
 
 
 def backfill_stream(
-    data_dir: str, table: str, arrival: str, folder: Folder, n_batches: int = BACKFILL_BATCHES
+    data_dir: str, table: str, arrival: str, folder: Folder, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """An input table as a stream of about ``n_batches`` batches.
+    """An input table as a stream in which every row comes once, in batches of at most ``batch_bytes``.
 
-    A table of many files is read where it lies. One of too few files is first cut up by its ``arrival``
-    column, once per version of the table, so that a restarted stream finds the files it had begun with.
+    A folder of files is read where it lies. Spark can't stream a lone file, so its rows are copied to small files
+    in the order of their ``arrival``; if it is replaced later, only the added rows are. The first run notes the
+    source that the checkpoint belongs to, and a run on another source is refused.
     """
-    rows, path = read_table(folder.spark, data_dir, table), table_path(data_dir, table)
-    n_files = len(rows.inputFiles())
-    if n_files >= n_batches:
-        return file_stream(folder.spark, path, table, n_files // n_batches)
-    landing, version = folder / "landing", str(Folder(folder.spark, path).modified_at())
-    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / n_batches))
-    if not landing.has(version):
-        landing.save(version, rows.repartitionByRange(n_batches * files_per_batch, arrival, *rows.columns[:2]))
-    return file_stream(folder.spark, f"{landing.path}/[0-9]*", table, files_per_batch)
+    source, landing = Folder(folder.spark, table_path(data_dir, table)), folder / "landing"
+    noted = folder.read_note(SOURCE_NOTE)
+    current = {"table": source.uri(), "copied": source.is_file() or bool(noted and noted["copied"])}
+    if noted is None:
+        folder.write_note(SOURCE_NOTE, current)
+    elif noted != current:
+        raise ValueError(f"the checkpoint in {folder.path} belongs to the files of {noted['table']}")
+
+    n_bytes = source.size()
+    n_batches = max(MIN_BATCHES, math.ceil(n_bytes / batch_bytes))
+    if not current["copied"]:
+        return file_stream(folder.spark, source.path, table, max(1, math.ceil(n_bytes / n_batches)))
+    version = [source.modified_at(), n_bytes]
+    if landing.read_note("_version.json") != version:
+        _land_new_rows(read_table(folder.spark, data_dir, table), arrival, landing, n_batches)
+        landing.write_note("_version.json", version)
+    return file_stream(folder.spark, f"{landing.path}/[0-9]*", table, batch_bytes=1)
 
 
 def work_off(stream: DataFrame, folder: Folder, apply_batch: Callable[[DataFrame, int], None]) -> None:
-    """Pass every waiting batch, with its number, to ``apply_batch`` and return when none is left.
+    """Pass every waiting batch, with its number, to ``apply_batch`` and return when none is left."""
+    writer = stream.writeStream.foreachBatch(apply_batch).trigger(availableNow=True)
+    writer.option("checkpointLocation", (folder / "checkpoint").path).start().awaitTermination()
 
-    Of an aggregated stream, a batch holds the rows that changed. Its state lies in RocksDB, on disk rather
-    than on the executors' heaps, unless the session names another state store.
-    """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(availableNow=True)
-    with _default_setting(stream.sparkSession, STATE_STORE_SETTING, ROCKSDB):
-        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
-    query.awaitTermination()
-
-
-@contextmanager
-def _default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Fill in a setting that the session lacks for as long as it takes a starting query to copy it."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+
+def _land_new_rows(rows: DataFrame, arrival: str, landing: Folder, n_files: int) -> None:
+    earlier = [name for name in landing.names() if landing.has(name)]
+    for name in earlier:
+        rows = rows.exceptAll(landing.load(name))
+    landing.save(f"{len(earlier):06d}", rows.repartitionByRange(n_files, arrival, *rows.columns[:2]))

@@ -1,6 +1,7 @@
 """Output folders, upserted tables, stage records and exports."""
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,15 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.plans import ingestion, price_bars, reports, training_data
-from monthwise.plans.deliveries import FeatureStore
+from monthwise.plans.deliveries import FeatureStore, MonthlyStore
 from monthwise.plans.panel import EQUITY
-from monthwise.sources.tables import read_table
+from monthwise.sources.tables import SCHEMAS, read_table
 from monthwise.storage.exports import read_csv, read_series
 from monthwise.storage.folder import materialized, shared_root
-from monthwise.storage.keyed_table import MAX_PUSHED_KEYS, KeyedTable
+from monthwise.storage.keyed_table import KeyedTable
 from monthwise.storage.stages import run_stages
 from tests.awkward_tables import LATE
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, month, rows_of, run_sql
 
 
 def pairs(spark, *rows):
@@ -75,17 +76,29 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, folder):
     assert rows_of(first) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-@pytest.mark.parametrize(("n_keys", "is_pushed"), [(2, True), (MAX_PUSHED_KEYS + 50, False)])
-def test_a_small_scope_reaches_the_scan_and_a_large_one_loses_no_key(spark, folder, capsys, n_keys, is_pushed):
+@pytest.mark.parametrize("n_keys", [2, 150])
+def test_a_scope_of_any_size_reaches_the_scan_and_loses_no_key(spark, folder, capsys, n_keys):
     table = KeyedTable(folder, ["id"])
     table.replace(spark.range(500))
     table.upsert(spark.range(5))
     found = table.matching(spark.range(n_keys))
     found.explain("formatted")
-    assert ("In(id" in capsys.readouterr().out) == is_pushed
+    assert "In(_slot" in capsys.readouterr().out
     assert found.count() == n_keys
 
 
+def test_one_month_of_many_markets_reads_one_partition(spark, folder, capsys):
+    rows = [(market, "gold", month(number), 1.0, LATE) for market in range(150) for number in range(-500, 120, 20)]
+    store, values = MonthlyStore(folder), spark.createDataFrame(rows, SCHEMAS["indicator_values"])
+    store.rebuild(values)
+    delivered = values.selectExpr("market_id", "series_name", "obs_date AS month_start")
+    found = store.table.matching(delivered.where(F.col("month_start") == month(100)))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: .*\(_partition#\d+ = \d+\)", plan) and "EqualTo(_slot" in plan
+    assert found.count() == 150
+
+
 def test_a_stop_during_an_upsert_loses_no_row(spark, folder):
     table = KeyedTable(folder, ["key"])
     table.replace(pairs(spark, (1, "a")))

@@ -1,6 +1,10 @@
 """Streams give the batch answer whatever the order of arrival, across restarts, crashes and replays."""
 
+import os
 import random
+import time
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -53,31 +57,89 @@ def test_a_revision_rewrites_only_its_month_and_those_that_look_back_on_it(spark
     assert rows_of(written) == [(2, "gold", month(number)) for number in range(30, 43)]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_late_bars_are_counted(spark, awkward_dir, folder, tmp_path):
+def late_counts(folder):
+    notes = folder / "daily_last_close" / "late_rows"
+    return [notes.read_note(name)["n_late"] for name in notes.names()]
+
+
+def n_late_bars():
     bars = awkward_tables()["price_bars"]
-    for number in range(6):
-        write_rows(tmp_path / "price_bars.parquet" / f"{number}.parquet", "price_bars", bars[number::6])
+    return sum((fetched - moment).total_seconds() > 45 * 86_400 for _, moment, *_, fetched in bars if moment)
+
+
+def refused_responses(folder):
+    schema = "response_id bigint, source_code string, fetched_at timestamp_ntz, verdict string"
+    refused = read_csv(folder / "statistical_refresh", "refused_responses", schema)
+    return rows_of(refused.select("response_id", "verdict"))
+
+
+def bad_responses(data_dir):
+    verdicts = [(row["response_id"], row["verdict"]) for row in run_sql(data_dir, "stat_response_check").to_pylist()]
+    return sorted(pair for pair in verdicts if pair[1] != "accepted")
+
+
+def grow_to_four_files(spark, job, table, data_dir, folder):
+    """Run a job after each new file. The last one looks a month old, as a restored file does."""
+    for number in range(4):
+        path = data_dir / f"{table}.parquet" / f"{number}.parquet"
+        write_rows(path, table, awkward_tables()[table][number::4])
+        if number == 3:
+            os.utime(path, (time.time() - 30 * 86_400,) * 2)
+        result = job(spark, str(data_dir), folder.path)
+    return result.toArrow()
+
+
+def test_a_growing_table_resumes_and_counts_each_late_bar_once(spark, awkward_dir, folder, tmp_path):
+    closes = grow_to_four_files(spark, prices.stream_daily_last_close, "price_bars", tmp_path, folder)
+    assert_same_rows(closes, run_sql(awkward_dir, "stream_daily_last_close"))
+    assert sum(late_counts(folder)) == n_late_bars()
+
+
+def test_a_growing_table_resumes_and_reports_each_refusal_once(spark, awkward_dir, folder, tmp_path):
+    series = grow_to_four_files(spark, responses.stream_statistical_series, "stat_responses", tmp_path, folder)
+    assert_same_rows(series, run_sql(awkward_dir, "stream_statistical_series"))
+    assert refused_responses(folder) == bad_responses(awkward_dir)
+    with pytest.raises(ValueError, match="belongs to"):
+        responses.stream_statistical_series(spark, awkward_dir, folder.path)
+
+
+def test_a_folder_is_streamed_in_place_in_batches_of_the_given_size(spark, awkward_dir, folder, tmp_path):
+    bars, table = awkward_tables()["price_bars"], tmp_path / "price_bars.parquet"
+    for number in range(4):
+        write_rows(table / f"{number}.parquet", "price_bars", bars[number::4])
+    largest_file = max(path.stat().st_size for path in table.iterdir())
     for _ in range(2):
-        closes = prices.stream_daily_last_close(spark, str(tmp_path), folder.path)
+        closes = prices.stream_daily_last_close(spark, str(tmp_path), folder.path, batch_bytes=largest_file)
     assert_same_rows(closes.toArrow(), run_sql(awkward_dir, "stream_daily_last_close"))
-    assert not (folder / "daily_last_close").has("landing")
-    notes = folder / "daily_last_close" / "late_rows"
-    counts = [notes.read_note(name)["n_late"] for name in notes.names()]
-    delays = [(fetched - moment).total_seconds() for _, moment, *_, fetched in bars if moment]
-    assert len(counts) == 3 and sum(counts) == sum(delay > 45 * 86_400 for delay in delays)
+    assert "landing" not in (folder / "daily_last_close").names()
+    assert len(late_counts(folder)) == 4 and sum(late_counts(folder)) == n_late_bars()
+
+
+def test_an_old_correction_does_not_read_the_years_in_between(spark, folder, tmp_path):
+    def deliver(hour, years):
+        bars = [("X", datetime(year, 6, 1, hour), None, None, None, 1.0, 0, datetime(year, 6, 2)) for year in years]
+        write_rows(tmp_path / "landing" / f"{hour}.parquet", "price_bars", bars)
+        return prices.maintain_daily_closes(file_stream(spark, str(tmp_path / "landing"), "price_bars"), folder)
+
+    deliver(9, [2001, 2012, 2024])
+    _, between, _ = sorted(Path(folder.path).glob("bar_times/*/_partition=*/*.parquet"))
+    between.write_text("damaged on purpose, so that reading it would fail")
+    assert rows_of(deliver(10, [2001, 2024]).selectExpr("year(trade_date) AS year", "n_bars")) == [
+        (2001, 2),
+        (2012, 1),
+        (2024, 2),
+    ]
 
 
 def test_refused_responses_are_reported(spark, awkward_dir, folder):
     responses.stream_statistical_series(spark, awkward_dir, folder.path)
-    schema = "response_id bigint, source_code string, fetched_at timestamp_ntz, verdict string"
-    refused = read_csv(folder / "statistical_refresh", "refused_responses", schema).select("response_id", "verdict")
-    verdicts = [(row["response_id"], row["verdict"]) for row in run_sql(awkward_dir, "stat_response_check").to_pylist()]
-    assert rows_of(refused) == sorted(pair for pair in verdicts if pair[1] != "accepted")
+    assert refused_responses(folder) == bad_responses(awkward_dir)
 
 
-def test_a_rewritten_single_file_table_is_streamed_again(spark, awkward_dir, folder, tmp_path):
+def test_of_a_rewritten_lone_file_only_the_added_rows_are_streamed(spark, awkward_dir, folder, tmp_path):
     bars = awkward_tables()["price_bars"]
     for rows in (bars[::2], bars):
         write_rows(tmp_path / "price_bars.parquet", "price_bars", rows)
-        closes = prices.stream_month_end_close(spark, str(tmp_path), folder.path)
-    assert_same_rows(closes.toArrow(), run_sql(awkward_dir, "stream_month_end_close"))
+        closes = prices.stream_daily_last_close(spark, str(tmp_path), folder.path)
+    assert_same_rows(closes.toArrow(), run_sql(awkward_dir, "stream_daily_last_close"))
+    assert sum(late_counts(folder)) == n_late_bars()

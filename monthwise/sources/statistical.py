@@ -14,7 +14,7 @@ OBSERVATIONS_PATH = "$.Obs"
 PERIOD_PATH = "$['@TIME_PERIOD']"
 VALUE_PATH = "$['@OBS_VALUE']"
 
-END_MARK = "end of body"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def check_responses(responses: DataFrame) -> DataFrame:
@@ -22,10 +22,13 @@ def check_responses(responses: DataFrame) -> DataFrame:
 
     The verdict is 'accepted', or the first of 'http_error', 'bad_structure', 'no_records' and 'too_short'
     that applies. Observations without a valid period or a finite value are skipped. Nothing is shuffled.
+
+    Where an object repeats a key, the last one counts. Spark offers that only as a setting of the session.
     """
+    responses.sparkSession.conf.set(REPEATED_KEYS_SETTING, True)
     answered = F.col("http_status").eqNullSafe(HTTP_OK)
     parsed = with_parsed(responses, "_body", _parse_whole(F.when(answered, F.col("body_json"))))
-    is_whole = F.try_variant_get("_body", "$[1]", "string") == END_MARK
+    is_whole = F.try_variant_get("_body", "$[1]", "string") == _end_mark(F.col("body_json"))
     series = _members(F.when(is_whole, F.col("_body")), f"$[0]{SERIES_PATH}")
     located = parsed.withColumn("_series", series)
     flattened = with_parsed(located, "observations", _usable_observations(F.col("_series")))
@@ -49,8 +52,13 @@ def best_responses(checked: DataFrame) -> DataFrame:
 
 
 def _parse_whole(text: Column) -> Column:
-    """Parse ``[text, END_MARK]``. Spark ignores what follows a JSON value; the mark reveals such text."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    """Parse ``[text, mark]``. Spark ignores what follows a JSON value; the mark reveals such text."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _end_mark(text), F.lit('"]')))
+
+
+def _end_mark(text: Column) -> Column:
+    """A text's own hash, which unlike any fixed word it can't end in."""
+    return F.xxhash64(text).cast("string")
 
 
 def _members(parent: Column, path: str) -> Column:

@@ -147,8 +147,10 @@ def _responses() -> list[tuple]:
         ("M.GOOD", LATE, 503, good),
         ("M.GOOD", LATE, None, None),
         ("M.MIXED", EARLY, 200, response_body(mixed)),
+        ("M.REPEATED_KEY", EARLY, 200, '{"note": 1, "note": 2, ' + good[1:]),
     ]
     broken = [None, "", "<html>Try again</html>", good[:-9], good + " x", good + good, f"[{good}]", good.lower()]
+    broken += [good + ending for ending in (',"end of body"', ',"end of body"]', "]", ",1")]
     broken += [response_body(series) for series in (None, "text", 5, [], {}, {"Obs": []}, "[]")]
     answers += [("M.BAD", EARLY, 200, body) for body in broken]
     return [(number, *answer) for number, answer in enumerate(answers, start=1)]
@@ -186,6 +188,7 @@ def _series_files(random) -> list[tuple]:
         (1, "crude_new.csv", text(0, 58, values=["", "NaN", *_walk(random, 55, 9.0), 900])),
         (1, "wages.csv", "2010-01-01,5\n"),
         (1, "empty.csv", None),
+        (5, "_b.csv", text(0, 30, values=[1.5] * 30)),
         (1, "CPI.CSV", text(0, 3)),
         (1, "transformed_data_old.csv", text(0, 3)),
         (2, "cpi.csv", text(0, 30, values=[0.1] * 30)),

@@ -1,15 +1,11 @@
 """Helpers for the code that runs inside Arrow tasks."""
 
-import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from string import punctuation
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -57,8 +53,3 @@ def map_texts(
 
     # The function is pure. The mark only keeps the optimizer from running it once more inside a later filter.
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(text)
-
-
-def locate(uri: str) -> tuple[FileSystem, str]:
-    """The Arrow file system and path for an address as Spark writes it."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=punctuation))

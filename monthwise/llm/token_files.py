@@ -28,10 +28,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import byte_lengths, cut_bytes, locate, slices
+from monthwise.llm.batches import byte_lengths, cut_bytes, slices
 from monthwise.llm.corpus import document_key
 from monthwise.llm.tokens import ENCODE_BYTES, TOKEN, TextEncoder
 from monthwise.operators.skew import spread
+from monthwise.storage.files import locate
 from monthwise.storage.folder import Folder
 
 SEQUENCES, MANIFEST, LAYOUT_NOTE = "sequences", "manifest", "_layout.json"

@@ -7,14 +7,16 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from types import UnionType
 from typing import get_args
 
 from monthwise.jobs import JOBS
 from monthwise.session import get_session
 
-OPTION_PARSERS = {str: str, int: int, date: date.fromisoformat, Mapping[str, str]: json.loads}
+# Lists and mappings are given as JSON.
+OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -48,10 +50,11 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         flag = "--" + parameter.name.replace("_", "-")
-        kind = get_args(parameter.annotation)[0] if get_args(parameter.annotation) else parameter.annotation
+        is_optional = isinstance(parameter.annotation, UnionType)
+        kind = get_args(parameter.annotation)[0] if is_optional else parameter.annotation
         if kind is bool:
             command.add_argument(flag, action="store_true")
         else:
             command.add_argument(
-                flag, type=OPTION_PARSERS[kind], default=parameter.default, help="default: %(default)s"
+                flag, type=OPTION_PARSERS.get(kind, json.loads), default=parameter.default, help="default: %(default)s"
             )

@@ -1,18 +1,21 @@
 """Find each market's most correlated other markets, at a cost that grows in step with their number.
 
-A pair is correlated over its own common months, so no single vector stands for a market. Instead markets
-are hashed once for every common span of years that they cover, by the signs of random projections (Charikar,
-2002). Sorting a span by hash brings similar markets together, and cutting it into buckets of a fixed size
-bounds every task, however many markets look alike. Inside a bucket correlations are exact. The few markets
-that find too few partners that way are searched for exhaustively.
+A pair is correlated over its own common months, so no single vector stands for a market. Instead a market is
+hashed by the signs of random projections (Charikar, 2002), once for every span of years that some market has and
+that it mostly covers. It is also hashed for every short stretch of its months, because the best partner is often
+one that barely overlaps. The calendar bounds the number of both. Sorting a span by hash brings similar markets
+together, and cutting it into buckets of a fixed size bounds every task, however many markets look alike. Inside a
+bucket correlations are exact.
+
+A market that finds too few partners that way meets ever more of the markets whose spans overlap its own, until it
+has enough or none is left.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.models.solvers.similarity import closest_rows, paired_correlations, projection_hashes
@@ -21,29 +24,33 @@ from monthwise.operators.skew import spread
 from monthwise.storage.folder import materialize
 
 BUCKET_SIZE = 256
-# A market is hashed for its own span, and for those of the most common spans that it mostly covers.
-COMMON_SPANS, MIN_COVERAGE = 32, 0.7
+MIN_COVERAGE = 0.7
+# Short stretches start so many months apart, and are so much longer than the least overlap.
+STRETCH_STEP = 2
+WIDENING = 4
 PAIR_COLUMNS = ("market_id", "other_market_id", "n_months", "correlation")
 PAIR_SCHEMA = "market_id bigint, other_market_id bigint, n_months bigint, correlation double"
 
 
-def nearest_markets(packed: DataFrame, count: int, min_months: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+def nearest_markets(
+    packed: DataFrame, count: int, min_months: int, bucket_size: int = BUCKET_SIZE, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
     """Up to ``count`` partners per market, with ``peer_rank``, ``n_months`` and the exact ``correlation``.
 
     ``packed`` has a ``first_month`` and ``values`` per ``market_id``. Partners share at least ``min_months``
-    valued months, over which neither is constant. A market gets fewer only if no more exist.
+    valued months, over which neither is constant. A market gets fewer only if no more exist. Larger buckets, and
+    a lower share of a span that a market must cover to be hashed for it, find better partners at a higher cost.
     """
     is_long = F.size(F.array_compact("values")) >= min_months
     eligible = packed.where(is_long & (F.array_min("values") < F.array_max("values")))
-    markets = materialize(eligible.select("market_id", "first_month", "values"))
-    members = _similar_buckets(markets, bucket_size).join(_as_role(markets, seeks=True, offers=True), "market_id")
-    found = materialize(_best_partners(members, ["span", "bucket"], count, min_months))
+    start, end = F.col("first_month") - 1, F.col("first_month") - 1 + F.size("values")
+    span = F.struct((12 * F.floor(start / 12)).alias("start"), (12 * F.ceil(end / 12)).alias("stop"))
+    markets = materialize(eligible.select("market_id", "first_month", "values", span.alias("span")))
 
-    unserved = markets.join(found.where(F.col("peer_rank") == count), "market_id", "left_anti")
-    if unserved.isEmpty():
-        return found
-    rest = _best_partners(_exhaustive_buckets(unserved, markets, bucket_size), ["row", "column"], count, min_months)
-    return found.join(unserved, "market_id", "left_anti").unionByName(rest)
+    buckets = _cut_spans(_hashes(markets, min_months, min_coverage), bucket_size)
+    members = buckets.join(_as_role(markets, seeks=True, offers=True), "market_id")
+    found = materialize(_ranked(_close_pairs(members, ["bucket"], count, min_months), count))
+    return _widen(found, markets, count, min_months, bucket_size)
 
 
 def _as_role(markets: DataFrame, seeks: bool, offers: bool) -> DataFrame:
@@ -51,49 +58,76 @@ def _as_role(markets: DataFrame, seeks: bool, offers: bool) -> DataFrame:
     return markets.withColumns({"seeks": F.lit(seeks), "offers": F.lit(offers)})
 
 
-def _similar_buckets(markets: DataFrame, bucket_size: int) -> DataFrame:
-    """The ``span`` and ``bucket`` of each market, for its own span of years and the common ones it covers."""
-    first_year = F.floor((F.col("first_month") - 1) / 12)
-    end_year = F.ceil((F.col("first_month") - 1 + F.size("values")) / 12)
-    dated = markets.withColumns({"first_year": first_year, "end_year": end_year})
-    spans = dated.groupBy("first_year", "end_year").count().orderBy(F.desc("count"), "first_year", "end_year")
-    common = {(span.first_year, span.end_year) for span in spans.take(COMMON_SPANS)}
+def _hashes(markets: DataFrame, min_months: int, min_coverage: float) -> DataFrame:
+    """The ``hash`` of each market for every ``span`` of months that it covers well enough, its own included."""
+    spans = {tuple(row["span"]) for row in markets.select("span").distinct().collect()}
+    starts = {start for first, end in spans for start in range(first, end - min_months + 1, STRETCH_STEP)}
+    stretches = {(start, start + min_months + STRETCH_STEP) for start in starts}
 
     def hash_markets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, end = batch["first_year"].to_numpy(), batch["end_year"].to_numpy()
-            for start, stop in common | set(zip(first.tolist(), end.tolist(), strict=True)):
-                covers = np.minimum(end, stop) - np.maximum(first, start) >= MIN_COVERAGE * (stop - start)
-                inside = batch.filter(covers if (start, stop) in common else (first == start) & (end == stop))
-                values = _on_calendar(inside, np.arange(12 * start, 12 * stop) + 1)
-                hashes = projection_hashes(values, seed=(start, stop))
-                span = pa.repeat(f"{start}-{stop}", len(hashes))
+            own_start = batch["first_month"].to_numpy() - 1
+            months = own_start, own_start + batch["values"].value_lengths().to_numpy()
+            years = [edge.to_numpy() for edge in batch["span"].flatten()]
+            for start, stop in spans | stretches:
+                is_span = (start, stop) in spans
+                (first, end), needed = (years, min_coverage * (stop - start)) if is_span else (months, min_months)
+                inside = batch.filter(np.minimum(end, stop) - np.maximum(first, start) >= needed)
+                hashes = projection_hashes(_on_calendar(inside, np.arange(start, stop) + 1), seed=(start, stop))
+                span = pa.repeat({"start": start, "stop": stop}, len(hashes))
                 yield pa.record_batch({"market_id": inside["market_id"], "span": span, "hash": hashes})
 
-    hashed = dated.mapInArrow(hash_markets, "market_id bigint, span string, hash bigint")
-    places = hashed.select("span", F.struct("hash", "market_id").alias("place"))
-    n_buckets = F.ceil(F.col("n_rows") / bucket_size)
-    bucket = F.floor((F.col("row_no") - 1) * n_buckets / F.col("n_rows")).alias("bucket")
-    return LongSeries.cut(places, ["span"], "place").numbered().select("place.market_id", "span", bucket)
+    return markets.mapInArrow(hash_markets, "market_id bigint, span struct<start: bigint, stop: bigint>, hash bigint")
 
 
-def _exhaustive_buckets(seekers: DataFrame, markets: DataFrame, bucket_size: int) -> DataFrame:
-    """Buckets by ``row`` and ``column`` in which every seeker meets every market exactly once."""
-    n_rows, n_columns = (math.ceil(side.count() / bucket_size) for side in (seekers, markets))
+def _cut_spans(hashed: DataFrame, bucket_size: int) -> DataFrame:
+    """Each row's ``bucket``: its span and the ``number``, from 0, of its stretch in the order of the hashes."""
+    places = hashed.select("span.*", F.struct("hash", "market_id").alias("place"))
+    n_buckets = F.ceil(F.col("n_rows") / bucket_size)
+    number = F.floor((F.col("row_no") - 1) * n_buckets / F.col("n_rows")).alias("number")
+    numbered = LongSeries.cut(places, ["start", "stop"], "place").numbered()
+    return numbered.select("place.market_id", F.struct("start", "stop", number).alias("bucket"))
+
 
-    def own(n_buckets: int) -> Column:
-        return F.pmod(F.hash("market_id"), F.lit(n_buckets))
+def _widen(found: DataFrame, markets: DataFrame, count: int, min_months: int, bucket_size: int) -> DataFrame:
+    """Show the markets that lack partners the first bucket of every overlapping span, then more and more."""
 
-    def every(n_buckets: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
+    def unserved(rows: DataFrame) -> DataFrame:
+        return rows.join(found.where(F.col("peer_rank") == count), "market_id", "left_anti")
 
-    asking = _as_role(seekers, seeks=True, offers=False).withColumns({"row": own(n_rows), "column": every(n_columns)})
-    asked = _as_role(markets, seeks=False, offers=True).withColumns({"row": every(n_rows), "column": own(n_columns)})
+    if unserved(markets).isEmpty():
+        return found
+    own_buckets = _cut_spans(markets.withColumn("hash", F.xxhash64("market_id")), bucket_size)
+    placed, shown = materialize(markets.join(own_buckets, "market_id")), range(1)
+    while True:
+        seekers = materialize(unserved(placed))
+        offers = placed.where(F.col("bucket.number").between(shown.start, shown.stop - 1))
+        if seekers.isEmpty() or offers.isEmpty():
+            return found
+        pairs = _close_pairs(_overlapping_buckets(seekers, offers, min_months), ["own", "other"], count, min_months)
+        found = materialize(_ranked(found.select(*PAIR_COLUMNS).unionByName(pairs), count))
+        shown = range(shown.stop, WIDENING * shown.stop)
+
+
+def _overlapping_buckets(seekers: DataFrame, offers: DataFrame, min_months: int) -> DataFrame:
+    """The members of every pair of a seekers' (``own``) and an ``other`` bucket that share enough months."""
+
+    def by_year(markets: DataFrame, name: str) -> DataFrame:
+        months = F.struct(F.min("first_month").alias("first"), F.max(F.expr("first_month + size(values)")).alias("end"))
+        buckets = markets.groupBy(F.col("bucket").alias(name)).agg(months.alias(f"{name}_months"))
+        return buckets.withColumn("year", F.explode(F.sequence(f"{name}.start", F.col(f"{name}.stop") - 1, F.lit(12))))
+
+    shared = F.least("own_months.end", "other_months.end") - F.greatest("own_months.first", "other_months.first")
+    meeting = by_year(seekers, "own").join(by_year(offers, "other"), "year")
+    first_meeting = meeting.where(F.col("year") == F.greatest("own.start", "other.start"))
+    pairs = materialize(first_meeting.where(shared >= min_months).select("own", "other"))
+    asking = _as_role(seekers, seeks=True, offers=False).withColumnRenamed("bucket", "own").join(pairs, "own")
+    asked = _as_role(offers, seeks=False, offers=True).withColumnRenamed("bucket", "other").join(pairs, "other")
     return asking.unionByName(asked)
 
 
-def _best_partners(members: DataFrame, bucket: Sequence[str], count: int, min_months: int) -> DataFrame:
-    """The best partners that each market finds over all its buckets."""
+def _close_pairs(members: DataFrame, bucket: Sequence[str], count: int, min_months: int) -> DataFrame:
+    """The best partners that each market finds in each of its buckets."""
 
     def search(table: pa.Table) -> pa.Table:
         (markets,) = table.sort_by("market_id").combine_chunks().to_batches()
@@ -102,7 +136,10 @@ def _best_partners(members: DataFrame, bucket: Sequence[str], count: int, min_mo
         own, other = closest_rows(values, np.outer(seeks, offers) & (ids[:, None] != ids), count, min_months)
         return pa.table([ids[own], ids[other], *paired_correlations(values[own], values[other])], PAIR_COLUMNS)
 
-    pairs = spread(members, bucket).groupBy(*bucket).applyInArrow(search, PAIR_SCHEMA)
+    return spread(members, bucket).groupBy(*bucket).applyInArrow(search, PAIR_SCHEMA)
+
+
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     distinct = pairs.groupBy(*PAIR_COLUMNS[:-1]).agg(F.max("correlation").alias("correlation"))
     rank = F.row_number().over(Window.partitionBy("market_id").orderBy(F.desc("correlation"), "other_market_id"))
     return distinct.select("market_id", rank.alias("peer_rank"), *PAIR_COLUMNS[1:]).where(F.col("peer_rank") <= count)

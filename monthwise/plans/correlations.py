@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.models.neighbours import nearest_markets
+from monthwise.models.neighbours import BUCKET_SIZE, MIN_COVERAGE, nearest_markets
 from monthwise.operators.correlation import correlate_within, pack_series
 from monthwise.plans.panel import EQUITY, MARKET, TARGETS
 from monthwise.plans.series import SERIES_KEYS, monthly_series
@@ -35,10 +35,17 @@ def peer_market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.withColumnsRenamed({"member_a": "market_a", "member_b": "market_b"})
 
 
-def approx_top_correlated_markets(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+def approx_top_correlated_markets(
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 5,
+    bucket_size: int = BUCKET_SIZE,
+    min_coverage: float = MIN_COVERAGE,
+) -> DataFrame:
     """Find, among all markets, the five whose equity index moves most like each market's own.
 
-    The correlations are exact; only the search for the best partners is approximate.
+    The correlations are exact; only the search for the best partners is approximate. It gets better and
+    slower with a larger ``bucket_size`` or a smaller ``min_coverage``.
     """
     indices = monthly_series(spark, data_dir).where(F.col("series_name") == EQUITY.name)
-    return nearest_markets(pack_series(indices, SERIES_KEYS), count, MIN_COMMON_MONTHS)
+    return nearest_markets(pack_series(indices, SERIES_KEYS), count, MIN_COMMON_MONTHS, bucket_size, min_coverage)

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from monthwise.models import neighbours
 from monthwise.models.neighbours import nearest_markets
 from monthwise.operators.correlation import correlate_within
 from monthwise.plans.correlations import approx_top_correlated_markets
@@ -72,9 +73,30 @@ def test_search_stays_close_with_buckets_of_a_fortieth_of_the_markets(spark):
     assert np.mean(shortfalls(result, markets) <= 0.05) >= 0.95
 
 
-def test_markets_that_their_buckets_fail_are_searched_exhaustively(spark):
+def test_search_stays_close_with_a_hundred_spans_and_many_short_histories(spark):
+    random, months = np.random.default_rng(4), np.arange(180)[:, None]
+    first = random.integers(0, 166, 900)
+    length = np.where(random.random(900) < 0.5, random.integers(13, 30, 900), random.integers(30, 180, 900))
+    levels = 100 * np.exp(random.normal(0.004, 0.04, (180, 900)).cumsum(axis=0))
+    markets = pd.DataFrame(np.where((months >= first) & (months < first + length), levels, np.nan))
+    assert len({(one.first_valid_index() // 12, one.last_valid_index() // 12) for _, one in markets.items()}) > 90
+    result = nearest_markets(packed(spark, markets), count=5, min_months=12, bucket_size=30)
+    assert np.mean(shortfalls(result, markets) <= 0.05) >= 0.9
+
+
+def test_markets_that_their_buckets_fail_meet_overlapping_markets_only(spark, monkeypatch):
+    def watched(seekers, offers, min_months):
+        members = overlapping(seekers, offers, min_months)
+        met.extend(set(row[2]) for row in members.groupBy("own", "other").agg({"market_id": "collect_set"}).collect())
+        return members
+
     markets = random_markets(30, seed=3)
     markets[28] = markets[29] = markets[0]
     markets[27] = np.where(markets.index < 150, 3.1, markets[27])
+    later = pd.DataFrame(np.random.default_rng(3).normal(size=(24, 9)), range(175, 199), range(30, 39))
+    markets = pd.concat([markets, later], axis=1)
+    met, overlapping = [], neighbours._overlapping_buckets
+    monkeypatch.setattr(neighbours, "_overlapping_buckets", watched)
     result = nearest_markets(packed(spark, markets), count=5, min_months=12, bucket_size=1)
-    assert shortfalls(result, markets).max() < 1e-9
+    assert len(shortfalls(result, markets)) == 5 * 39
+    assert met and all(max(pair) < 30 or min(pair) >= 30 for pair in met)

@@ -1,14 +1,14 @@
 """Array expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The inner product of two arrays of doubles."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+def dot(left: Column | str, right: Column | str, finish: Callable[[Column], Column] | None = None) -> Column:
+    """The inner product of two arrays of doubles. ``finish`` may use it several times at the cost of one."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x, finish)
 
 
 def text_array(texts: Sequence[str]) -> Column:

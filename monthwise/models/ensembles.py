@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from monthwise.models.groups import Group, Record, as_matrix, per_group
+from monthwise.models.groups import Group, Record, as_matrix, per_group, succeeded
 from monthwise.models.solvers.least_squares import centered
 from monthwise.models.solvers.trees import (
     UNLIMITED,
@@ -41,7 +41,7 @@ SETTING_PRECEDENCE = ("max_depth", "min_leaf", "min_split", "n_trees")
 FOREST_FOLDS = Folds(5, expanding=True)
 BOOSTED_TREES, BOOSTED_DEPTH, LEARNING_RATE = 100, 3, 0.1
 # How many cells (sampled rows times features) are grown together; about what a processor's cache holds.
-BATCH_CELLS = 160_000
+BATCH_CELLS = 100_000
 
 
 class ForestSetting(NamedTuple):
@@ -127,7 +127,7 @@ def predict_ensembles(
         predictions = [ensemble_prediction(_unpacked(model[column][0]), x) for column in outputs]
         return pa.table([*rows.select(kept.names).columns, *predictions], schema=arrow_schema)
 
-    trees = spread(models.select(*keys, *outputs), keys).groupBy(*keys)
+    trees = spread(succeeded(models).select(*keys, *outputs), keys).groupBy(*keys)
     return spread(examples, keys).groupBy(*keys).cogroup(trees).applyInArrow(predict, schema)
 
 
@@ -149,13 +149,13 @@ def grow_forest(x: np.ndarray, y: np.ndarray, setting: ForestSetting) -> Record:
     return trees | {"base": base, "scale": 1 / n_trees if x.size else 0.0}
 
 
-def grow_boosted(x: np.ndarray, y: np.ndarray, subsets: np.ndarray) -> tuple[Record, np.ndarray]:
+def grow_boosted(x: np.ndarray, y: np.ndarray, subsets: np.ndarray, min_leaf: int = 1) -> tuple[Record, np.ndarray]:
     """Boost trees under squared loss on each of several subsets of the rows, all in step.
 
     Returns the first subset's ensemble, and every subset's predictions for all rows.
     """
     preferences = 1 + np.random.default_rng(SEED).random((BOOSTED_TREES, 1, x.shape[1]))
-    grower, copies = TreeGrower(x, Limits(BOOSTED_DEPTH)), subsets.astype(int)
+    grower, copies = TreeGrower(x, Limits(BOOSTED_DEPTH, min_leaf=min_leaf)), subsets.astype(int)
     bases = np.array([centered(y[subset])[1] for subset in subsets])
     predicted = bases[:, None].repeat(len(y), axis=1)
     stages = []

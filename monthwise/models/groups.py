@@ -1,5 +1,6 @@
 """Run a numerical step on each key's examples, with the keys spread over the cluster."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
@@ -52,14 +53,41 @@ def per_group(
 
     A key has one example per month, so the calendar bounds a group. Only the label, the features and the
     named ``columns`` are shuffled. Steps are deterministic, so a retried task gives the same records.
+
+    One key never stops the others. If its arithmetic breaks down or gives a number that isn't finite, it gets a
+    single row with the reason in the column ``failure``, which is null in all other rows.
     """
-    result = StructType([*(examples.schema[key] for key in keys), *StructType.fromDDL(schema)])
+    result = StructType([*(examples.schema[key] for key in keys), *StructType.fromDDL(f"{schema}, failure string")])
     arrow_schema = to_arrow_schema(result)
 
     def run(table: pa.Table) -> pa.Table:
         group = Group(table, order)
         key = {name: group.setting(name) for name in keys}
-        return pa.Table.from_pylist([key | record for record in step(group)], arrow_schema)
+        return pa.Table.from_pylist([key | record for record in _attempt(step, group)], arrow_schema)
 
     needed = examples.select(*keys, *order, "label", "features", *columns)
     return spread(needed, keys, SLOW_TASKS_PER_CORE if slow else 1).groupBy(*keys).applyInArrow(run, result)
+
+
+def succeeded(models: DataFrame) -> DataFrame:
+    """The models without the rows that stand for a ``failure``."""
+    return models.where("failure IS NULL").drop("failure") if "failure" in models.columns else models
+
+
+def _attempt(step: Callable[[Group], Iterable[Record]], group: Group) -> list[Record]:
+    if not _is_finite([group.x, group.y]):
+        return [{"failure": "an input is not finite"}]
+    try:
+        with np.errstate(all="ignore", over="raise"):
+            records = list(step(group))
+    except (ArithmeticError, np.linalg.LinAlgError) as error:
+        return [{"failure": str(error)}]
+    return records if _is_finite(records) else [{"failure": "a result is not finite"}]
+
+
+def _is_finite(value: Any) -> bool:
+    if isinstance(value, float):
+        return math.isfinite(value)
+    if isinstance(value, dict | list):
+        return all(map(_is_finite, value.values() if isinstance(value, dict) else value))
+    return not isinstance(value, np.ndarray) or bool(np.isfinite(value).all())

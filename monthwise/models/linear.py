@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.functions.arrays import dot
-from monthwise.models.groups import Group, Record, per_group
+from monthwise.functions.numeric import finite
+from monthwise.models.groups import Group, Record, per_group, succeeded
 from monthwise.models.solvers.least_squares import largest_useful_alpha, lasso, lasso_path, ordinary, ridge
 from monthwise.models.solvers.support_vector import support_vector
 from monthwise.models.validation import Folds, tune
@@ -93,23 +94,31 @@ def linear_record(weights: np.ndarray, intercept: float) -> Record:
 
 
 def linear_prediction(model: Column, features: Column | str = "features") -> Column:
-    """What a struct of ``weights`` and ``intercept`` predicts."""
-    return model.intercept + dot(model.weights, features)
+    """What a struct of ``weights`` and ``intercept`` predicts; null if that isn't a finite number."""
+    return dot(model.weights, features, lambda total: finite(model.intercept + total))
 
 
 def predict_linear(
-    examples: DataFrame, models: DataFrame, keys: Sequence[str], name: str = "predicted", keep: Sequence[str] = ()
+    examples: DataFrame,
+    models: DataFrame,
+    keys: Sequence[str],
+    name: str = "predicted",
+    keep: Sequence[str] = (),
+    how: str = "inner",
 ) -> DataFrame:
-    """The examples that have a model, with its prediction and the model's columns named in ``keep``."""
-    compact = models.select(*keys, *keep, F.struct("weights", "intercept").alias("_model"))
-    return examples.join(compact, list(keys)).withColumn(name, linear_prediction(F.col("_model"))).drop("_model")
+    """The examples that have a model, with its prediction and the model's columns named in ``keep``.
+
+    With ``how='left'`` the other examples stay, without a prediction.
+    """
+    compact = succeeded(models).select(*keys, *keep, F.struct("weights", "intercept").alias("_model"))
+    return examples.join(compact, list(keys), how).withColumn(name, linear_prediction(F.col("_model"))).drop("_model")
 
 
 def model_terms(models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per ``term_name`` and ``weight``, the intercept included, of models that have ``feature_names``."""
     names = F.array_append("feature_names", "intercept")
     weights = F.array_append("weights", F.col("intercept"))
-    return models.select(*keep, F.inline(F.arrays_zip(names, weights)).alias("term_name", "weight"))
+    return succeeded(models).select(*keep, F.inline(F.arrays_zip(names, weights)).alias("term_name", "weight"))
 
 
 def _fit(

@@ -61,5 +61,5 @@ def tune(
 
 
 def best_models(tuned: DataFrame) -> DataFrame:
-    """Each key's winning setting and refitted model, from the result of :func:`tune`."""
-    return tuned.where("is_best").drop("n_held", "is_best")
+    """Each key's winning setting and refitted model, or its failure, from the result of :func:`tune`."""
+    return tuned.where("is_best OR failure IS NOT NULL").drop("n_held", "is_best")

@@ -1,7 +1,7 @@
 """Per-market forecasts of the equity index and the exchange rate.
 
-Each job saves its fitted models first and scores with the saved tables, so the published predictions are the
-ones that a later load of the models gives.
+Each job saves its fitted models, and the published predictions are the ones that a later load of the models gives.
+A market whose fit fails gets no rows and is named in the ``failed_models`` report beside them.
 """
 
 from collections.abc import Callable
@@ -21,7 +21,7 @@ from monthwise.models.linear import (
     predict_linear,
     tune_lasso,
 )
-from monthwise.models.stacking import MEMBER_COLUMNS, fit_blends, fit_members, out_of_fold, predict_stack
+from monthwise.models.stacking import MEMBER_COLUMNS, fit_stacks
 from monthwise.models.validation import best_models
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.splits import expand_folds, held_out_rows
@@ -30,12 +30,13 @@ from monthwise.plans.modelling import (
     holdout_metrics,
     model_folder,
     read_examples,
+    save_fitted,
     save_models,
     save_scalers_and_scale,
 )
 from monthwise.plans.panel import EQUITY, FX, MARKET, SAME_MONTH_FEATURES, TARGETS, Target
 from monthwise.storage.exports import export_csv, with_headings
-from monthwise.storage.folder import Folder, materialize, output_folder
+from monthwise.storage.folder import Folder, output_folder
 from monthwise.storage.stages import run_together
 
 COMPARISON_TRAIN_SHARE = 0.7
@@ -54,10 +55,8 @@ def train_lasso(folder: Folder, examples: DataFrame, names: list[str]) -> DataFr
 
 def train_stack(folder: Folder, examples: DataFrame, names: list[str]) -> DataFrame:
     """The :data:`Trainer` of the stack."""
-    members = save_models(folder, fit_members(examples, MARKET), names, "members")
-    blends = folder.save("blends", fit_blends(members, MARKET))
-    scored = predict_stack(examples, members, blends, MARKET)
-    return scored.selectExpr(*FORECAST_COLUMNS, *MEMBER_COLUMNS, "predicted")
+    stacks = save_models(folder, fit_stacks(examples, MARKET), names)
+    return stacks.select("market_id", F.inline("history")).drop("fold")
 
 
 TRAINERS: dict[str, Trainer] = {"Lasso": train_lasso, "Stacked": train_stack}
@@ -186,11 +185,9 @@ def stack_out_of_fold(spark: SparkSession, data_dir: str, output_dir: str | None
     This shows what each member gets wrong on months it hasn't seen, and so why the blend weighs it as it does.
     """
     examples, _ = read_examples(spark, data_dir, EQUITY, stored=False)
-    members = materialize(fit_members(examples, MARKET, refit=False))
-    blends = model_folder(spark, output_dir, EQUITY, "out_of_fold").save("blends", fit_blends(members, MARKET))
-    columns = [f"features[{position}] AS {name}" for position, name in enumerate(MEMBER_COLUMNS)]
-    blended = predict_linear(out_of_fold(members, MARKET), blends, MARKET, "blended")
-    return blended.selectExpr("market_id", "month_start", "fold", "label AS actual", *columns, "blended")
+    folder = model_folder(spark, output_dir, EQUITY, "out_of_fold")
+    blends = save_fitted(folder, "blends", fit_stacks(examples, MARKET, refit=False))
+    return blends.select("market_id", F.inline("out_of_fold")).drop("split").withColumnRenamed("predicted", "blended")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,13 @@
 """The steps that model jobs share: reading examples, saving models and scalers, and judging a forecast."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.arrays import text_array
+from monthwise.functions.numeric import is_finite
+from monthwise.models.groups import succeeded
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.scaling import fit_scalers, standardize
 from monthwise.operators.splits import TRAIN_SHARE
@@ -17,6 +21,7 @@ from monthwise.plans.panel import (
     training_set,
 )
 from monthwise.sources.tables import read_table
+from monthwise.storage.exports import export_csv
 from monthwise.storage.folder import Folder, materialize, output_folder
 
 FORECAST_COLUMNS = ("market_id", "month_start", "split", "label AS actual")
@@ -55,14 +60,27 @@ def names_column(names: list[str]) -> Column:
     return text_array(names).alias("feature_names")
 
 
+def save_fitted(folder: Folder, table: str, models: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """Write models, report the keys whose fit failed in ``failed_<table>``, and return the others as stored."""
+    stored = folder.save(table, models, large_rows=True)
+    export_csv(folder, f"failed_{table}", stored.where("failure IS NOT NULL").select(*keys, "failure"))
+    return succeeded(stored)
+
+
 def save_models(folder: Folder, models: DataFrame, names: list[str], table: str = "models") -> DataFrame:
-    """Write fitted models with their feature names, and return them as stored."""
-    return folder.save(table, models.select("*", names_column(names)), large_rows=True)
+    """:func:`save_fitted` for one model per market, with its feature names."""
+    return save_fitted(folder, table, models.select("*", names_column(names)))
 
 
 def save_scalers_and_scale(folder: Folder, examples: DataFrame, names: list[str]) -> DataFrame:
-    """Write each market's ``scalers``, and return the examples standardised by them."""
-    return standardize(examples, save_models(folder, fit_scalers(examples, MARKET), names, "scalers"), MARKET)
+    """Write each market's ``scalers``, and return the examples standardised by them.
+
+    A market whose spread overflows is reported and left out, so it can't spoil a model that pools the markets.
+    """
+    statistics = F.concat(F.array("label_center", "label_spread"), "centers", "spreads")
+    failure = F.when(~F.forall(statistics, lambda value: is_finite(value)), "a mean or spread is not finite")
+    scalers = fit_scalers(examples, MARKET).withColumn("failure", failure)
+    return standardize(examples, save_models(folder, scalers, names, "scalers"), MARKET)
 
 
 def holdout_metrics(predictions: DataFrame, model_name: str) -> DataFrame:

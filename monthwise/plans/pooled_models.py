@@ -15,7 +15,13 @@ from monthwise.models.pooled import (
     pooled_rows,
     predict_pooled_boosting,
 )
-from monthwise.plans.modelling import FORECAST_COLUMNS, model_folder, read_examples, save_models, save_scalers_and_scale
+from monthwise.plans.modelling import (
+    FORECAST_COLUMNS,
+    model_folder,
+    names_column,
+    read_examples,
+    save_scalers_and_scale,
+)
 from monthwise.plans.panel import EQUITY
 from monthwise.session import small_table
 from monthwise.storage.folder import Folder, materialize
@@ -56,5 +62,5 @@ def _pooled_weights(data_dir: str, folder: Folder, fit: Callable[[DataFrame], Po
     examples, names = read_examples(folder.spark, data_dir, EQUITY)
     fitted = fit(pooled_rows(save_scalers_and_scale(folder, examples, names)))
     model = small_table(folder.spark, [fitted._asdict()] if fitted else [], POOLED_SCHEMA)
-    terms = model_terms(save_models(folder, model, names), ["n_train", "objective"])
+    terms = model_terms(folder.save("models", model.select("*", names_column(names))), ["n_train", "objective"])
     return terms.select("term_name", "weight", "n_train", "objective")

@@ -35,6 +35,8 @@ SCHEMAS = {
         "terms array<struct<feature_name: string, weight: double, center: double, spread: double>>"
     ),
 }
+# The supplied series of further markets, which only the month-ahead forecasts read. The table is optional.
+SCHEMAS["linked_indicator_values"] = SCHEMAS["indicator_values"]
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -19,6 +19,7 @@ from tests.support import assert_same_rows, by_market, markets_by_sql, rows_of,
 @pytest.fixture(scope="module", autouse=True)
 def start_jobs(runs, sample_dir, awkward_dir):
     runs.start(sample_dir, "staged_model_study", "inflation_model_study")
+    runs.start(sample_dir, "equity_monthly_run", "fx_monthly_run", "holdout_model_comparison")
     runs.start(awkward_dir, "inflation_model_study")
 
 
@@ -47,6 +48,19 @@ def test_monthly_runs_publish_side_by_side_and_reruns_replace(spark, awkward_dir
     assert reported == pytest.approx(published)
 
 
+@pytest.mark.parametrize("job", ["equity_monthly_run", "fx_monthly_run"])
+def test_both_models_of_a_monthly_run_are_within_a_fifth_in_most_markets(runs, sample_dir, job):
+    for _, rows in runs.result(job, sample_dir).to_pandas().groupby("model_name"):
+        assert len(rows) >= 10 and np.isfinite(rows.mse).all() and (rows.mse >= rows.mae**2 * (1 - 1e-9)).all()
+        assert np.mean(rows.mae < 0.2 * rows.test_mean) >= 0.5
+
+
+def test_the_longer_hold_out_is_within_a_fifth_in_most_rows(runs, sample_dir):
+    rows = runs.result("holdout_model_comparison", sample_dir).to_pandas()
+    assert rows.market_id.nunique() >= 10 and np.isfinite(rows.mse).all()
+    assert np.mean(np.sqrt(rows.mse) < 0.2 * rows.test_mean) >= 0.5
+
+
 def test_a_failed_run_resumes_without_redoing_finished_stages(spark, awkward_dir, folder, monkeypatch):
     def break_off(target_folder):
         spark.range(3).write.parquet(target_folder.claim("features"))

@@ -34,6 +34,16 @@ def formatted(value: Column | str, pattern: str) -> Column:
     return F.when(F.isnotnull(value), F.format_string(pattern, value))
 
 
+def fixed_point(value: Column | str, decimals: int, grouped: bool = False) -> Column:
+    """The value as text with so many decimals, ties to even, and if ``grouped`` with commas between thousands.
+
+    It is settled at nine decimals first, so that floating-point residue never decides a tie.
+    """
+    settled = F.bround(value, 9).try_cast("decimal(38, 9)")
+    text = F.coalesce(F.format_number(F.bround(settled, decimals), decimals), F.format_number(value, decimals))
+    return text if grouped else F.replace(text, F.lit(","))
+
+
 def significant(value: Column | str, digits: int) -> Column:
     """The value to so many significant digits, which hides differences in the order of summation."""
     return formatted(value, f"%.{digits - 1}e").cast("double")

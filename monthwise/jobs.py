@@ -13,7 +13,9 @@ from monthwise.plans import (
     price_bars,
     reports,
     scoring,
+    screening,
     series,
+    stage_exports,
     studies,
     training_data,
     tuning,
@@ -87,11 +89,14 @@ JOBS = {
         outlook.next_month_forecast,
         outlook.arimax_forecast,
         outlook.lstm_forecast,
+        outlook.four_model_outlook_run,
         scoring.score_saved_models,
         scoring.evaluate_saved_models,
         studies.select_features_lasso,
         studies.staged_model_study,
         studies.inflation_model_study,
+        screening.screen_targets,
+        screening.screen_folder_targets,
         monthly_run.equity_monthly_run,
         monthly_run.fx_monthly_run,
         monthly_run.resume_stopped_run,
@@ -99,6 +104,7 @@ JOBS = {
         reports.report_overview,
         reports.report_market_analysis,
         reports.report_headline_cards,
+        reports.report_summary_cards,
         reports.report_comparative,
         reports.report_comparison_table,
         reports.report_actual_summary,
@@ -106,6 +112,7 @@ JOBS = {
         reports.best_model_per_market,
         reports.export_model_comparison,
         reports.export_predictions_wide,
+        stage_exports.export_stage_tables,
         prices.stream_month_end_close,
         prices.stream_daily_last_close,
         prices.stream_latest_change,

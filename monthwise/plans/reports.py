@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from monthwise.functions.aggregates import correlation
 from monthwise.functions.dates import within
-from monthwise.functions.numeric import formatted, significant
+from monthwise.functions.numeric import fixed_point, formatted, significant
 from monthwise.operators.metrics import describe, error_metrics, side_by_side
 from monthwise.operators.splits import split_by_time
 from monthwise.operators.windows import CHANGE_SPAN, recent_change
@@ -41,6 +41,25 @@ COMPARISON_ROWS = (
     ("MAE", "mae", {"fx": "%.2f", "equity": "%.2f"}),
 )
 
+# The summary cards: their section, label and figure, and its decimals on each side. Whole numbers get commas.
+LEVEL_DECIMALS = {"fx": 2, "equity": 0}
+SUMMARY_CARDS = (
+    ("overview", "R² Score", "r2", {"fx": 3, "equity": 3}),
+    ("overview", "Mean Squared Error", "mse", LEVEL_DECIMALS),
+    ("overview", "Mean Absolute Error", "mae", {"fx": 2, "equity": 2}),
+    ("performance", "R² Score", "r2", {"fx": 4, "equity": 4}),
+    ("performance", "MSE", "mse", LEVEL_DECIMALS),
+    ("performance", "MAE", "mae", LEVEL_DECIMALS),
+    ("summary", "Count", "n_values", LEVEL_DECIMALS),
+    ("summary", "Mean", "mean_value", LEVEL_DECIMALS),
+    ("summary", "Std", "std_value", LEVEL_DECIMALS),
+    ("summary", "Min", "min_value", LEVEL_DECIMALS),
+    ("summary", "25%", "q1", LEVEL_DECIMALS),
+    ("summary", "50%", "median_value", LEVEL_DECIMALS),
+    ("summary", "75%", "q3", LEVEL_DECIMALS),
+    ("summary", "Max", "max_value", LEVEL_DECIMALS),
+)
+
 
 def read_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the prediction files, with their mixed date formats, blank lines and corrections, as one table."""
@@ -108,6 +127,24 @@ def report_headline_cards(
     )
 
 
+def report_summary_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the hold-out accuracy and the summary of the actuals of each market's two headline models.
+
+    There is a row per card, with its ``figure`` and the text that is ``shown`` for it.
+    """
+    files = read_forecast_files(spark, data_dir).where(_is_headline(*HEADLINE_FILES))
+    figures = _holdout_metrics(files).join(describe(files, FILE_KEYS, "actual"), list(FILE_KEYS))
+
+    def card(section: str, label: str, figure: str, decimals: dict[str, int]) -> Column:
+        own = F.coalesce(*[F.when(_is_headline(side), count) for side, count in decimals.items()])
+        return F.struct(F.lit(section), F.lit(label), F.col(figure).cast("double").alias("figure"), own)
+
+    cards = F.inline(F.array(*[card(*row) for row in SUMMARY_CARDS])).alias("section", "label", "figure", "decimals")
+    styles = sorted({count for *_, decimals in SUMMARY_CARDS for count in decimals.values()})
+    texts = [F.when(F.col("decimals") == count, fixed_point("figure", count, grouped=count == 0)) for count in styles]
+    return figures.select(*TARGET_KEYS, cards).withColumn("shown", F.coalesce(*texts)).drop("decimals")
+
+
 def report_comparative(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:

@@ -1 +1 @@
-SELECT * EXCLUDE (file_id) FROM {file_lines}
+SELECT * FROM {file_lines}

@@ -19,8 +19,10 @@ def test_market_folders_give_the_same_rows_as_the_table_even_beside_their_output
     for _ in range(2):
         transformed = data_folders.folder_transform_outer(spark, str(tmp_path), f"{tmp_path}/market_id=1")
     assert_same_rows(transformed.toArrow(), run_sql(awkward_dir, "folder_transform_outer"))
-    scanned = data_folders.scan_series_folder(spark, str(tmp_path))
-    assert_same_rows(scanned.toArrow(), run_sql(awkward_dir, "scan_series_folder"))
+    for job in (data_folders.scan_series_folder, data_folders.choose_series_files):
+        # Files on disk have no ids of their own.
+        rows = job(spark, str(tmp_path)).drop("file_id")
+        assert_same_rows(rows.toArrow(), run_sql(awkward_dir, job.__name__).drop_columns("file_id"))
 
 
 def test_one_folder_is_imported_from_the_command_line(spark, tmp_path, monkeypatch, capsys):

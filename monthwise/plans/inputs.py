@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.operators.metrics import profile_columns
-from monthwise.sources.tables import SCHEMAS, read_table
+from monthwise.sources.tables import SCHEMAS, read_optional_table
 
 
 def input_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every column of every input table with its number of rows, nulls and non-finite values."""
+    """List every column of every input table with its number of rows, nulls and non-finite values.
+
+    A table that is absent shows with no rows.
+    """
     profiles = [
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
+        profile_columns(read_optional_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
         for name in SCHEMAS
     ]
     return reduce(DataFrame.unionByName, profiles)

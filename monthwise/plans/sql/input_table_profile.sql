@@ -15,3 +15,6 @@ UNION ALL
 SELECT 'forecast_lines' AS table_name, * FROM (WITH profiled AS (FROM forecast_lines) FROM {column_profile})
 UNION ALL
 SELECT 'saved_models' AS table_name, * FROM (WITH profiled AS (FROM saved_models) FROM {column_profile})
+UNION ALL
+SELECT 'linked_indicator_values' AS table_name, *
+FROM (WITH profiled AS (FROM linked_indicator_values) FROM {column_profile})

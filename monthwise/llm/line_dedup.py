@@ -48,9 +48,11 @@ def remove_repeated_runs(
     ranks last, and different texts with one id rank by their hashes. Rows that agree in id and text are one
     document: they don't delete each other, and all get the same result.
     """
-    fingerprints = materialize(_select_fingerprints(docs, shortest, id_col, text_col))
+    outlines = materialize(_outlines(docs, shortest, id_col, text_col))
+    fingerprints = outlines.select("doc", F.inline("fingerprints"))
     shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1"))
-    runs = materialize(_extend(join_groups(fingerprints, shared, "fingerprint"), shortest))
+    matches = join_groups(fingerprints, shared, "fingerprint").groupBy("doc").agg(F.collect_set("position").alias("at"))
+    runs = materialize(_extend(outlines.join(matches, "doc"), shortest))
     place = ["doc", "first", "last"]
     originals = runs.groupBy("hash", "checksum").agg(F.min(F.struct(*place)).alias("at")).select("at.*")
     lines = F.flatten(F.collect_set(F.sequence("first", "last")))
@@ -65,43 +67,44 @@ def remove_repeated_runs(
     return keyed_rows(docs, id_col, text_col).join(removed, "doc", "left").select(row.alias("row")).select("row.*")
 
 
-def _select_fingerprints(docs: DataFrame, shortest: RunLength, id_col: str, text_col: str) -> DataFrame:
-    """One row per line that is the minimum of some window, with the lines within reach on either side."""
+def _outlines(docs: DataFrame, shortest: RunLength, id_col: str, text_col: str) -> DataFrame:
+    """Each document's hashed ``lines``, and as its ``fingerprints`` those that are the minimum of some window."""
 
-    def select(lines: Column) -> Column:
+    def outline(lines: Column) -> Column:
         def minimum_from(_: Column, start: Column) -> Column:
             hashes = F.get(_long_runs(lines, start, shortest), 0)["hash"]
             return _let(hashes, lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1)
 
         def describe(position: Column) -> Column:
-            before = F.least(position, F.lit(shortest.reach - 1))
-            return F.struct(
-                F.get(lines, position)["hash"].alias("fingerprint"),
-                before.alias("n_before"),
-                F.slice(lines, position - before + 1, before + shortest.reach).alias("context"),
-            )
+            return F.struct(F.get(lines, position)["hash"].alias("fingerprint"), position.alias("position"))
 
-        return F.transform(F.array_distinct(F.array_compact(F.transform(lines, minimum_from))), describe)
+        minima = F.array_distinct(F.array_compact(F.transform(lines, minimum_from)))
+        return F.struct(lines.alias("lines"), F.transform(minima, describe).alias("fingerprints"))
 
-    keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    return keyed.select("doc", F.inline(_let(_hashed_lines(F.col("text"), shortest), select)))
+    hashed = F.array(_hashed_lines(F.col(text_col), shortest))
+    return docs.select(document_key(id_col, text_col).alias("doc"), F.inline(F.transform(hashed, outline)))
 
 
 def _extend(matches: DataFrame, shortest: RunLength) -> DataFrame:
-    """Grow each matched line backwards and forwards into every long enough run within reach."""
-    centre = F.col("n_before")
-
-    def runs_from(start: Column) -> Column:
-        return F.filter(_long_runs(F.col("context"), start, shortest), lambda run: start + F.size(run) > centre)
-
-    runs = F.flatten(F.transform(F.sequence(F.lit(0), centre), runs_from))
-    return matches.select("doc", F.explode(runs).alias("run")).select(
-        "doc",
-        F.xxhash64("run.hash").alias("hash"),
-        F.xxhash64("run.checksum").alias("checksum"),
-        F.array_min("run.number").alias("first"),
-        F.array_max("run.number").alias("last"),
-    )
+    """Grow the line at each matched position backwards and forwards into every long enough run within reach."""
+
+    def runs_through(position: Column) -> Column:
+        def runs_from(start: Column) -> Column:
+            return F.filter(_long_runs(F.col("lines"), start, shortest), lambda run: start + F.size(run) > position)
+
+        starts = F.sequence(F.greatest(position - shortest.reach + 1, F.lit(0)), position)
+        return F.flatten(F.transform(starts, runs_from))
+
+    def describe(run: Column) -> Column:
+        return F.struct(
+            F.xxhash64(run["hash"]).alias("hash"),
+            F.hash(run["checksum"]).alias("checksum"),
+            F.array_min(run["number"]).alias("first"),
+            F.array_max(run["number"]).alias("last"),
+        )
+
+    runs = F.transform(F.flatten(F.transform("at", runs_through)), describe)
+    return matches.select("doc", F.inline(runs)).distinct()
 
 
 def _hashed_lines(text: Column, shortest: RunLength) -> Column:

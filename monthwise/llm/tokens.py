@@ -1,20 +1,24 @@
 """Encode texts with a ``tokenizers`` file, calling the tokenizer only once per distinct word."""
 
 import json
+import os
+from array import array
 from pathlib import Path
 from string import ascii_letters
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from monthwise.llm.batches import cut_bytes, flat_bytes, slices
+from monthwise.llm.batches import cut_bytes, flat_bytes
 
 TOKEN = np.dtype("<u4")
 ENCODE_BYTES = 2 << 20
-CHARACTERS_PER_CALL = 1 << 15
+# Few enough that the tokenizer's results stay in the processor's cache.
+WORDS_PER_CALL = 32
 MAX_REMEMBERED_WORDS, MAX_REMEMBERED_BYTES = 600_000, 24
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -67,24 +71,26 @@ class TextEncoder:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         state = self._worker_state()
-        remembered = state["remembered"]
+        tokenizer, remembered = state["tokenizer"], state["remembered"]
         encoded = list(map(remembered.get, words))
         new = [place for place, ids in enumerate(encoded) if ids is None]
-        texts = [words[place].decode() for place in new]
-        for part in slices(np.fromiter(map(len, texts), np.int64), CHARACTERS_PER_CALL):
-            encodings = state["tokenizer"].encode_batch_fast(texts[part], add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
-            packed = cut_bytes(lists.values.to_numpy(), lists.offsets.to_numpy()).to_numpy(False).tolist()
-            for place, ids in zip(new[part], packed, strict=True):
-                encoded[place] = ids
-                if len(remembered) < MAX_REMEMBERED_WORDS and len(words[place]) <= MAX_REMEMBERED_BYTES:
-                    remembered[words[place]] = ids
+        for start in range(0, len(new), WORDS_PER_CALL):
+            places = new[start : start + WORDS_PER_CALL]
+            encodings = tokenizer.encode_batch_fast([words[at].decode() for at in places], add_special_tokens=False)
+            has_room = len(remembered) < MAX_REMEMBERED_WORDS
+            for at, encoding in zip(places, encodings, strict=True):
+                encoded[at] = array("I", encoding.ids).tobytes()
+                if has_room and len(words[at]) <= MAX_REMEMBERED_BYTES:
+                    remembered[words[at]] = encoded[at]
         return encoded
 
     def _worker_state(self) -> dict[str, Any]:
         """A worker keeps its copy of a broadcast from task to task, and frees it when the stage is over."""
         state = self._shared.value
         if "tokenizer" not in state:
+            if TaskContext.get():
+                # A task has one core, so more threads would only compete with other tasks.
+                os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state.update(tokenizer=Tokenizer.from_str(state["definition"]), remembered={})
         return state
 

@@ -27,6 +27,12 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 400
 # The share of probability that is spread evenly, so that an unseen piece costs every language the same.
 SMOOTHING = 0.01
+# Every language starts with so many evenly spread counts, so that a few texts can't make its model sure of itself.
+PRIOR_COUNTS = 1000
+# The prior probability of a language that the model doesn't know, in which all pieces are equally likely.
+UNKNOWN_PRIOR = 0.001
+# A longer run of letters counts as several words, which bounds the depth and the size of a lattice.
+MAX_WORD_CHARACTERS = 500
 SCORE_BYTES, LATTICE_CELLS = 4 << 20, 1 << 18
 # Turns every ASCII character that is no letter into a space.
 LETTER_BYTES = np.array([byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8)
@@ -78,14 +84,14 @@ def fit_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"column '{lang_col}' has more than {MAX_LANGUAGES} labels")
     n_pieces, n_texts = len(vocabulary.pieces), np.array(list(sizes.values()), float)
-    log_probabilities = np.full((n_pieces, len(sizes)), -np.log(n_pieces), np.float32)
+    log_probabilities = _uniform(vocabulary, len(sizes))
     if sizes:
         words = F.explode(map_texts("text", _listed_words, pa.list_(pa.string()))).alias("word")
         sampled = _sample(rows, sizes, max_texts_per_language).select("language", words).where("word != ''")
         with materialized(spread(sampled.groupBy("language", "word").count(), ["word"])) as word_counts:
             for _ in range(iterations):
                 counts = _expected_counts(word_counts, vocabulary, log_probabilities)
-                shares = counts / np.maximum(counts.sum(axis=0), 1)
+                shares = (counts + PRIOR_COUNTS / n_pieces) / (counts.sum(axis=0) + PRIOR_COUNTS)
                 log_probabilities = np.log((1 - SMOOTHING) * shares + SMOOTHING / n_pieces).astype(np.float32)
     return LanguageModel(vocabulary, list(sizes), np.log(n_texts / n_texts.sum()), log_probabilities)
 
@@ -93,26 +99,33 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add the most probable language of each whole text as ``lang_pred``, and its posterior as ``score``.
 
-    Case, digits and ASCII punctuation are ignored, and ties go to the label that sorts first. A text that is null
-    or has no letter gets 'und' and score 0, as does every text if the model knows no language. Every row is
-    kept, repeated ones too, and no other column is read.
+    An unknown language competes for the posterior too, so a text that suits none of the model's languages scores
+    near 0. Case, digits and ASCII punctuation are ignored, and ties go to the label that sorts first. A text that
+    is null or has no letter gets 'und' and score 0, as does every text if the model knows no language. Every row
+    is kept, repeated ones too, and no other column is read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.trie, model.log_probabilities))
-    labels, log_priors = np.array(model.languages, object), model.log_priors
+    with_unknown = np.hstack([model.log_probabilities, _uniform(model.vocabulary, 1)])
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.trie, with_unknown))
+    labels, log_priors = np.array(model.languages, object), np.append(model.log_priors, np.log(UNKNOWN_PRIOR))
 
     def guess(texts: pa.Array) -> pa.Array:
         if not len(labels):
             return pa.array([(UNDETERMINED, 0.0)] * len(texts), GUESS)
         joint = _log_likelihoods(texts, *shared.value) + log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        known = joint[:, :-1]
+        posterior = np.exp(-np.logaddexp.reduce(joint - known.max(axis=1, keepdims=True), axis=1))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
-        best = np.where(lettered, labels[joint.argmax(axis=1)], UNDETERMINED)
+        best = np.where(lettered, labels[known.argmax(axis=1)], UNDETERMINED)
         return pa.StructArray.from_arrays([best, np.where(lettered, posterior, 0.0)], fields=list(GUESS))
 
     guessed = docs.withColumn("lang_pred", map_texts(text_col, guess, GUESS, SCORE_BYTES))
     return guessed.withColumns({name: F.col("lang_pred")[name] for name in GUESS.names})
 
 
+def _uniform(vocabulary: Vocabulary, n_languages: int) -> np.ndarray:
+    return np.full((len(vocabulary.pieces), n_languages), -np.log(len(vocabulary.pieces)), np.float32)
+
+
 def _sample(rows: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """Each language's texts with the smallest hashes. Only about twice as many as wanted reach the ranking."""
     languages = F.array(*[F.lit(label) for label in sizes])
@@ -173,7 +186,11 @@ def _lattices(words: pa.Array, trie: tuple, max_bytes: int) -> Iterator[tuple[sl
 def _split_words(texts: pa.Array) -> pa.ListArray:
     """Each text's lower-cased words. Separators at either end leave an empty word."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
-    return pc.ascii_split_whitespace(cut_bytes(LETTER_BYTES[data], offsets).view(pa.large_string()))
+    letters = cut_bytes(LETTER_BYTES[data], offsets).view(pa.large_string())
+    words = pc.ascii_split_whitespace(letters)
+    if byte_lengths(words.flatten()).max(initial=0) <= MAX_WORD_CHARACTERS:
+        return words
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(letters, f"[^ ]{{{MAX_WORD_CHARACTERS}}}", r"\0 "))
 
 
 def _listed_words(texts: pa.Array) -> pa.Array:

@@ -103,7 +103,7 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's language, by a model that has not seen the third of them marked as ``held_out``."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    guessed = identify_language(documents.select("doc_id", "text"), learn_languages(documents, tokenizer_dir))
+    guessed = identify_language(documents, learn_languages(documents.where(~_held_out()), tokenizer_dir))
     return guessed.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
@@ -117,13 +117,13 @@ def shard_assignment(spark: SparkSession, data_dir: str, n_shards: int = 40) ->
         F.lit("key").alias("law"),
     )
     grown = rendezvous_shard("doc_id", equal_weights(n_shards + 1))
-    return assign_shards(summaries, equal_weights(n_shards)).withColumn("grown_shard", grown)
+    return assign_shards(summaries, equal_weights(n_shards), unique_keys=True).withColumn("grown_shard", grown)
 
 
 def learn_languages(documents: DataFrame, tokenizer_dir: str | None = None) -> LanguageModel:
-    """Fit a language model over the multilingual byte vocabulary, leaving a third of the documents for testing."""
+    """Fit a language model to the documents' labels, over the multilingual byte vocabulary."""
     vocabulary = Vocabulary.from_rank_file(tokenizer_path("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    return fit_language_model(documents.where(~_held_out()), vocabulary)
+    return fit_language_model(documents, vocabulary)
 
 
 def pack_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

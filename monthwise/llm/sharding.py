@@ -6,7 +6,7 @@ into or out of that shard, and no more of them than its share requires.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,26 +36,26 @@ def rendezvous_shard(key: Column | str, weights: Mapping[int, float]) -> Column:
 
 
 def assign_shards(
-    records: DataFrame, weights: Mapping[int, float], key_col: str = "doc_id", tie_cols: Sequence[str] = ()
+    records: DataFrame, weights: Mapping[int, float], key_col: str = "doc_id", unique_keys: bool = False
 ) -> DataFrame:
     """Add each record's ``shard``, and its ``slot`` there, which runs from 0 without gaps in a shuffled order.
 
-    Records with one key, null included, share a shard. Where a key can be frequent, name ``tie_cols`` that tell
-    its records apart: they order those records and spread the work of numbering them. Rows that agree in all
-    these columns take consecutive slots in any order. Every row is kept, whatever its other columns hold.
+    Records with one key, null included, share a shard. Slots follow a hash of the whole row, which spreads a
+    frequent key over many tasks. With ``unique_keys`` they follow the key alone, which is cheaper. Every row is
+    kept, whatever its other columns hold, and repeated rows take consecutive slots.
 
     A shard is never sorted by one task. It is cut into blocks by the leading bits of a hash, blocks are numbered
     side by side, and their sizes give their first slots. Only these, at most ``MAX_BLOCKS``, are broadcast.
     """
     if len(weights) > MAX_BLOCKS:
         raise ValueError(f"at most {MAX_BLOCKS} shards are supported")
-    shard, draw = rendezvous_shard(key_col, weights), F.xxhash64(F.lit("slot"), key_col, *tie_cols)
+    draw = F.xxhash64(F.lit("slot"), key_col if unique_keys else F.struct("*").cast("string"))
     n_tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block_bits = max(1, min(16 * n_tasks, MAX_BLOCKS) // len(weights)).bit_length() - 1
     placed = records.select(
-        shard.alias("shard"),
+        rendezvous_shard(key_col, weights).alias("shard"),
         (F.shiftright(draw, 64 - block_bits) if block_bits else F.lit(0)).alias("block"),
-        F.struct(draw.alias("draw"), F.struct(key_col, *tie_cols).alias("identity")).alias("order"),
+        F.struct(draw.alias("draw"), F.col(key_col).alias("key")).alias("order"),
         F.struct("*").alias("row"),
     )
     up_to_here = Window.partitionBy("shard").orderBy("block")

@@ -64,7 +64,8 @@ def test_every_decision_takes_effect_and_a_finished_run_is_not_repeated(spark, d
     ],
 )
 def test_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, expected):
-    stage, texts = dict(corpus_pipeline.STAGES)[name], [(None, "no id"), (1, None), (2, ""), *[(3, "kalo")] * 2, (5, LONG)]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    texts = [(None, "no id"), (1, None), (2, ""), *[(3, "kalo")] * 2, (5, LONG)]
     docs = with_clashing_columns(documents(spark, texts), "score", "lang_pred", "removed_lines", "start")
     result, of_nothing = stage(spark, docs, data_dir), stage(spark, docs.limit(0), data_dir)
     if name == "packing":

@@ -65,7 +65,7 @@ def test_the_sample_keeps_its_bound_and_all_of_a_rare_language(spark):
 
 def test_odd_rows(spark, model):
     mostly_at_the_end = f"{prose(50_000, 1, SYLLABLES['xa'])} {prose(250_000, 2, SYLLABLES['xb'])}"
-    rows = [(None, "KALO"), (1, None), (2, ""), (3, "12 € ?"), (4, mostly_at_the_end), *[(5, "ka" * 20_000)] * 2]
+    rows = [(None, "KALO"), (1, None), (2, ""), (3, "12 € ?"), (4, mostly_at_the_end), *[(5, "ka" * 2_000_000)] * 2]
     docs = with_clashing_columns(table(spark, rows), "score", "lang_pred")
     guessed = identify_language(docs, model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in guessed] == ["xa", "und", "und", "und", "xb", "xa", "xa"]
@@ -75,10 +75,16 @@ def test_odd_rows(spark, model):
     assert identify_language(table(spark, []), model).collect() == []
 
 
+def test_an_unknown_language_scores_near_zero(spark, model):
+    guessed = identify_language(table(spark, [(0, "это совсем другой язык"), (1, "没有空格的文字" * 500)]), model)
+    assert all(row.lang_pred in SYLLABLES and row.score < 1e-6 for row in guessed.collect())
+
+
 def test_ties_and_models_without_languages(spark):
     docs = table(spark, [(0, "kalo")])
     twins = fit_language_model(table(spark, [("kalo", "xb"), ("kalo", "xa")], LABELLED), VOCABULARY)
-    assert rows_of(identify_language(docs, twins)) == [(0, "kalo", "xa", 0.5)]
+    (tied,) = identify_language(docs, twins).collect()
+    assert tied.lang_pred == "xa" and 0.5 / (1 + language_id.UNKNOWN_PRIOR) < tied.score < 0.5
     untrained = fit_language_model(table(spark, [], LABELLED), VOCABULARY)
     assert rows_of(identify_language(docs, untrained)) == [(0, "kalo", "und", 0.0)]
 

@@ -32,7 +32,8 @@ def test_the_highest_score_wins_in_proportion_to_the_weights(spark):
 
     shards = shards_of(spark, WEIGHTS)
     assert shards == [max(WEIGHTS, key=lambda shard: score(key, shard)) for key in range(N_KEYS)]
-    assert all(count / N_KEYS == pytest.approx(WEIGHTS[shard] / 8, abs=0.01) for shard, count in Counter(shards).items())
+    for shard, count in Counter(shards).items():
+        assert count / N_KEYS == pytest.approx(WEIGHTS[shard] / 8, abs=0.01)
 
 
 @pytest.mark.parametrize(("shard", "weight", "share"), [(3, 2.0, 2 / 10), (1, 0.0, 2 / 8), (0, 3.0, 3 / 10 - 1 / 8)])
@@ -60,8 +61,8 @@ def test_slots_do_not_depend_on_the_number_of_blocks(spark):
 
 def test_odd_rows(spark):
     rows = [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 3_000_000), *[(7, str(n)) for n in range(500)]]
-    docs = with_clashing_columns(table(spark, rows), "shard", "slot")
-    placed = assign_shards(docs, equal_weights(3), tie_cols=["text"]).collect()
+    docs = with_clashing_columns(table(spark, rows), "shard", "slot").selectExpr("*", "map(1, 2) AS unhashable")
+    placed = assign_shards(docs, equal_weights(3)).collect()
     assert_gapless_slots(placed)
     assert len(placed) == len(rows) and len({(row.doc_id, row.shard) for row in placed}) == 4
     assert list(placed[0].asDict()) == docs.columns

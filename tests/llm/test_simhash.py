@@ -89,7 +89,7 @@ def test_groups_equal_brute_force_on_the_corpus(spark, sample_dir):
 
 def test_odd_rows(spark):
     long = prose(150_000, 1)
-    rows = [(None, "a B"), (None, "alone"), (1, None), (2, " \n"), (3, "A\tb"), (3, "A\tb"), (4, long), (5, long + " x")]
+    rows = [(None, "a B"), (None, "alone"), (1, None), (2, " \n"), *[(3, "A\tb")] * 2, (4, long), (5, long + " x")]
     docs = with_clashing_columns(table(spark, rows), "component_id", "leader")
     groups = simhash.group_near_duplicates(docs)
     expected = [(None, None), (None, 3), (1, 1), (2, 1), (3, 3), (3, 3), (4, 4), (5, 4)]

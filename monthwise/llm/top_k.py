@@ -29,7 +29,7 @@ def search_top_k(
     metric: Literal["inner_product", "squared_distance"] = "inner_product",
     exclude_self: bool = True,
     segment_lengths: Sequence[int] = (32, 8, 2),
-    block_rows: int = 8192,
+    block_components: int = 1 << 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
@@ -38,7 +38,7 @@ def search_top_k(
     Best is the largest inner product or the smallest squared distance, and ties go to the smaller id. With
     ``exclude_self``, a query never finds its own id. If both sides hold integers, scores are exact 64-bit
     integers, clamped where they don't fit. ``segment_lengths`` are the resolutions from coarse to fine; like
-    ``block_rows``, they change the cost and never the result.
+    ``block_components``, which bounds a task's share of either side, they change the cost and never the result.
 
     Rows take no part if their id or vector is null or a component is null or not finite. Short and empty vectors
     count as padded with zeros. Of several rows with one id, only the smallest vector counts.
@@ -52,10 +52,7 @@ def search_top_k(
         materialize(_usable(side, F.col(id_col).cast(id_type), F.col(vector_col).cast(f"array<{number}>")))
         for side in sides
     )
-    n_blocks = {
-        "query_block": max(1, math.ceil(queries.count() / block_rows)),
-        "candidate_block": max(1, math.ceil(candidates.count() / block_rows)),
-    }
+    n_blocks = {name: _n_blocks(side, block_components) for name, side in zip(TILE, (queries, candidates), strict=True)}
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered.sort_by("id"), k, by_distance, exclude_self, segment_lengths)
@@ -80,6 +77,11 @@ def _usable(rows: DataFrame, row_id: Column, vector: Column) -> DataFrame:
     return named.where(F.isnotnull("id") & all_finite("vector")).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _n_blocks(rows: DataFrame, block_components: int) -> int:
+    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return max(1, min(n_rows, math.ceil(n_rows * (width or 1) / block_components)))
+
+
 def _tiles(rows: DataFrame, own: str, n_blocks: dict[str, int]) -> GroupedData:
     """Put each row in one block of its own side, and send that block to every block of the other side."""
     (other,) = set(TILE) - {own}

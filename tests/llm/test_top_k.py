@@ -25,8 +25,8 @@ def test_equals_brute_force_across_blocks_with_many_ties(spark, metric):
         scores = matrix @ matrix[query] if metric == "inner_product" else ((matrix - matrix[query]) ** 2).sum(axis=1)
         order = np.argsort(-scores if metric == "inner_product" else scores, kind="stable")
         expected += [(query, rank, other, scores[other]) for rank, other in enumerate(order[order != query][:4], 1)]
-    found = search_top_k(vectors.where("vec_id % 2 = 0"), vectors, 4, metric, segment_lengths=(6, 2), block_rows=200)
-    assert rows_of(found) == expected
+    queries = vectors.where("vec_id % 2 = 0")
+    assert rows_of(search_top_k(queries, vectors, 4, metric, segment_lengths=(6, 2), block_components=2000)) == expected
 
 
 def test_bounds_prune_nearly_all_smooth_vectors_but_no_winner():

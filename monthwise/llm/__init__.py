@@ -3,9 +3,9 @@
 Each operator is a function of DataFrames in a module of its own, and ``queries`` applies them to the tables of
 a data folder. Nothing outside this package depends on it.
 
-The operators share these rules. A null text is an empty text. Texts are processed whole, whatever their length.
-An empty table gives an empty result with the usual columns. Extra input columns never disturb an operator; one
-that has the name of an output column is replaced by it.
+The operators share these rules. A null text is an empty text, and bytes that aren't UTF-8 read as U+FFFD. Texts are
+processed whole, whatever their length. An empty table gives an empty result with the usual columns. Extra input
+columns never disturb an operator; one that has the name of an output column is replaced by it.
 """
 
 import sys

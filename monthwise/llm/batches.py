@@ -38,6 +38,11 @@ def cut_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def readable(text: Column | str) -> Column:
+    """A text as Python can take it: never null, and with U+FFFD in place of bytes that aren't UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[pa.Array], pa.Array],
@@ -49,7 +54,7 @@ def map_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(byte_lengths(texts), slice_bytes):
-                yield function(texts[part].fill_null(""))
+                yield function(texts[part])
 
     # The function is pure. The mark only keeps the optimizer from running it once more inside a later filter.
-    return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(text)
+    return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(readable(text))

@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import byte_lengths, cut_bytes, slices
+from monthwise.llm.batches import byte_lengths, cut_bytes, readable, slices
 from monthwise.llm.corpus import document_key
 from monthwise.llm.tokens import ENCODE_BYTES, TOKEN, TextEncoder
 from monthwise.operators.skew import spread
@@ -95,7 +95,7 @@ def write_token_files(
         stretches = _of_equal_size(chain.from_iterable(map(encode, batches)), sequence_length * sequences_per_batch)
         yield from _write_file(target, (_to_batch(stretch, sequence_length) for stretch in stretches))
 
-    keyed = docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+    keyed = docs.select(document_key(id_col, text_col).alias("doc"), readable(text_col).alias("text"))
     keyed = keyed.select("doc.id", "doc.text_hash", "text")
     order = F.asc_nulls_last("id"), F.asc("text_hash")
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -206,6 +206,6 @@ def _read_documents(uri: str, start: int) -> Iterator[pa.RecordBatch]:
             unfinished.append(batch["input_ids"].flatten().to_numpy())
             if len(ends):
                 ids = np.concatenate(unfinished, dtype=TOKEN)
-                documents = [batch["doc_ids"].flatten(), start + offsets[:-1], cut_bytes(ids, offsets).cast(pa.binary())]
-                yield pa.record_batch(documents, ["doc_id", "start", "token_ids"])
+                doc_ids, packed = batch["doc_ids"].flatten(), cut_bytes(ids, offsets).cast(pa.binary())
+                yield pa.record_batch({"doc_id": doc_ids, "start": start + offsets[:-1], "token_ids": packed})
                 unfinished, start = [ids[offsets[-1] :]], start + offsets[-1]

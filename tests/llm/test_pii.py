@@ -94,6 +94,11 @@ def test_odd_rows(spark):
     assert find_personal_data(table(spark, [])).collect() == []
 
 
+def test_a_broken_byte_counts_as_one_character(spark):
+    docs = spark.sql("SELECT concat(string(X'FF'), ' a@b.c') AS text")
+    assert find_personal_data(docs).select("pii_spans").first()[0] == [("email", 2, 7)]
+
+
 def test_overlapping_spans_are_redacted_together(spark):
     docs = table(spark, [(0, "é kim@10.0.0.1 or +1 555 010 0199!"), (1, None)])
     assert [row.text for row in redact_personal_data(docs).collect()] == ["é [EMAIL] or [PHONE]!", ""]

@@ -18,14 +18,14 @@ from monthwise.llm.simhash import drop_near_duplicates
 from monthwise.storage.folder import output_folder
 from monthwise.storage.stages import run_stages
 
-MIN_LANGUAGE_SCORE = 0.5
+MIN_LANGUAGE_SCORE = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents for which one language is at least as likely as all others together.
+    """Keep the documents that are in one of the corpus's languages with a probability of at least 80%.
 
-    The languages are learned from the documents' own labels, and a missing label is filled in. Null texts and
-    texts without a letter go. So does everything if no label can be learned from.
+    The languages are learned from the documents' own labels, and a missing label is filled in. Null texts,
+    texts without a letter and texts in other languages go. So does everything if no label can be learned from.
     """
     guessed = identify_language(docs.select("text", F.struct("*").alias("row")), learn_languages(docs))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))

@@ -32,21 +32,22 @@ def correlate_within(
     tiles = packed.groupBy(*group).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
     placed = packed.join(tiles, list(group))
     own_tile = F.pmod(F.xxhash64(member), "_tiles")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+    # The matrix is symmetric, so only the tiles on and above its diagonal are built.
+    from_own, up_to_own = F.sequence(own_tile, F.col("_tiles") - 1), F.sequence(F.lit(0), own_tile)
     series = F.struct(F.col(member).alias("member"), "first_month", "values")
     tile_keys = [*group, "_row", "_column"]
-    left = placed.select(*group, own_tile.alias("_row"), every_tile.alias("_column"), series.alias("a"))
-    right = placed.select(*group, every_tile.alias("_row"), own_tile.alias("_column"), series.alias("b"))
+    left = placed.select(*group, own_tile.alias("_row"), F.explode(from_own).alias("_column"), series.alias("a"))
+    right = placed.select(*group, F.explode(up_to_own).alias("_row"), own_tile.alias("_column"), series.alias("b"))
     pairs = spread(left, tile_keys).join(spread(right, tile_keys), tile_keys)
 
     def from_common_start(side: str) -> Column:
         skipped = F.greatest("a.first_month", "b.first_month") - F.col(f"{side}.first_month")
         return F.slice(f"{side}.values", skipped + 1, F.size(f"{side}.values"))
 
-    months = pairs.where("a.member < b.member").select(
+    months = pairs.where("_row < _column OR a.member < b.member").select(
         *group,
-        F.col("a.member").alias("member_a"),
-        F.col("b.member").alias("member_b"),
+        F.least("a.member", "b.member").alias("member_a"),
+        F.greatest("a.member", "b.member").alias("member_b"),
         F.inline(F.arrays_zip(from_common_start("a"), from_common_start("b"))).alias("x", "y"),
     )
     return (

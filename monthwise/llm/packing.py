@@ -15,12 +15,11 @@ from dataclasses import astuple, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from monthwise.llm.batches import byte_lengths, cut_bytes, flat_bytes, slices
+from monthwise.llm.batches import byte_lengths, cut_bytes, flat_bytes, readable, slices
 from monthwise.llm.tokens import ENCODE_BYTES, TOKEN, TextEncoder
-from monthwise.operators.skew import spread
 
 PIECE = {"start": "bigint", "length": "bigint", "loss_tokens": "bigint", "doc_tokens": "bigint", "token_ids": "binary"}
 
@@ -60,8 +59,7 @@ def pack_examples(
     and rows without an id. Equally good examples are taken in the order of a hash of their id and content.
     """
     encoder = TextEncoder(examples.sparkSession, tokenizer_file)
-    prompt = F.coalesce(prompt_col, F.lit("")) if prompt_col else F.lit("")
-    text = F.coalesce(text_col, F.lit(""))
+    prompt, text = readable(prompt_col or F.lit("")), readable(text_col)
     rows = examples.select(F.col(id_col).alias("id"), prompt.alias("prompt"), text.alias("text"))
     n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("prompt") + F.octet_length("text"))).first()
     n_pools = max(1, math.ceil(n_rows / pool_rows), math.ceil((n_bytes or 0) / pool_bytes))
@@ -76,8 +74,7 @@ def pack_examples(
 
     piece = ", ".join([f"id {rows.schema['id'].dataType.simpleString()}", *map(" ".join, PIECE.items())])
     pieces = rows.withColumn("draw", F.xxhash64("id", "prompt", "text")).mapInArrow(cut, f"{piece}, draw bigint")
-    pooled = spread(pieces.withColumn("pool", F.pmod(F.xxhash64("draw", "start"), F.lit(n_pools))), ["pool"])
-    placed = pooled.groupBy("pool").applyInArrow(pack, f"{piece}, sequence_id bigint, offset bigint")
+    placed = _pooled(pieces, n_pools).applyInArrow(pack, f"{piece}, sequence_id bigint, offset bigint")
     return placed.withColumnRenamed("id", id_col)
 
 
@@ -141,6 +138,13 @@ def _pieces(examples: pa.RecordBatch, encoder: TextEncoder, end_id: int, limits:
     )
 
 
+def _pooled(pieces: DataFrame, n_pools: int) -> GroupedData:
+    """Pools are dealt to the tasks in turn. Hashing would give some tasks several times the work of others."""
+    pools_per_task = max(1, n_pools // int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("draw", "start"), F.lit(n_pools)).cast("int"))
+    return pooled.repartitionById(math.ceil(n_pools / pools_per_task), "pool").groupBy("pool")
+
+
 def _pack_pool(pool: pa.Table, limits: Limits) -> pa.Table:
     order = np.lexsort((pool["start"].to_numpy(), pool["draw"].to_numpy()))
     length, loss_tokens = pool["length"].to_numpy()[order], pool["loss_tokens"].to_numpy()[order]

@@ -44,8 +44,11 @@ def group_near_duplicates(
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Repeated rows get the same
     result. A null id names a group only if it has no other, and a shared id links nothing.
     """
-    grouped = _with_leaders(docs, shingle_words, max_distance, shard_size, id_col, text_col)
-    return grouped.select(F.col("doc.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))
+    rows, nodes = _fingerprinted(docs, shingle_words, id_col, text_col)
+    roots = connected_components(link_fingerprints(nodes, max_distance, shard_size))
+    component = F.coalesce("root", "node")["id"].alias("component_id")
+    groups = materialize(nodes.join(roots, "node", "left").select("fingerprint", "count", component))
+    return join_groups(rows, groups, "fingerprint").select(F.col("doc.id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -60,9 +63,12 @@ def drop_near_duplicates(
 
     It is the row with the smallest id. Ties go by a hash of the text, and any one of repeated rows stays.
     """
-    leaders = _with_leaders(docs, shingle_words, max_distance, shard_size, id_col, text_col).where("doc = leader")
-    kept = keyed_rows(docs, id_col, text_col).join(leaders, "doc", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
+    _, nodes = _fingerprinted(docs, shingle_words, id_col, text_col)
+    roots = connected_components(link_fingerprints(nodes, max_distance, shard_size))
+    leaders = nodes.select("node").join(roots, "node", "left_anti")
+    kept = keyed_rows(docs, id_col, text_col).join(leaders, F.col("doc") == F.col("node"))
+    # The join has already brought repeated rows together, so the texts are shuffled only once.
+    copy = F.row_number().over(Window.partitionBy("node").orderBy("node"))
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
@@ -101,17 +107,11 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, shard_size: int) -> D
     return spread(shards, SHARD).groupBy(*SHARD).applyInArrow(link_shard, links)
 
 
-def _with_leaders(
-    docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int, id_col: str, text_col: str
-) -> DataFrame:
-    """Each row's key (``doc``), its fingerprint and the smallest key of its group (``leader``)."""
+def _fingerprinted(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Each row's key (``doc``) and fingerprint, and per fingerprint its smallest key (``node``) and ``count``."""
     hashed = map_texts(text_col, partial(_fingerprints, shingle_words=shingle_words), pa.int64())
     rows = materialize(docs.select(document_key(id_col, text_col).alias("doc"), hashed.alias("fingerprint")))
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("doc").alias("node"), F.count("*").alias("count")))
-    roots = connected_components(link_fingerprints(nodes, max_distance, shard_size))
-    leader = F.coalesce("root", "node").alias("leader")
-    leaders = materialize(nodes.join(roots, "node", "left").select("fingerprint", "count", leader))
-    return join_groups(rows, leaders, "fingerprint")
+    return rows, materialize(rows.groupBy("fingerprint").agg(F.min("doc").alias("node"), F.count("*").alias("count")))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -28,6 +28,8 @@ KINDS: dict[str, tuple[parsers.Parser, tuple[str, ...]]] = {
     "ipv6": (parsers.ipv6, tuple(f"{digit}:" for digit in digits + "abcdef")),
     "local_phone": (parsers.local_phone, ("tel:", "sms:", "fax:", "phone:", "telephone:", "mobile:")),
     "url_login": (parsers.url_login, ("://",)),
+    "profile_url": (parsers.profile_url, ("http://", "https://")),
+    "street_address": (parsers.street_address, (" street", " avenue", " road", " boulevard", " lane")),
     "iban": (parsers.iban, ("iban",)),
     "ssn": (parsers.social_security, ("ssn", "social security number")),
     "account": (parsers.account, ("account number", "account no", "acct", "routing number")),
@@ -46,7 +48,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Spans are sorted by start, ties in the order of ``KINDS``. Those of one kind are leftmost and never overlap,
     and a candidate that fails its check is not tried again in part. Spans of different kinds may overlap. Null
-    and empty texts have no spans. Every row is kept, repeated ones too, and no other column is read.
+    and empty texts have no spans. Long ones are scanned to their end. Every row is kept, repeated ones too, and an
+    empty table stays empty. Other columns pass through, nulls and all, but one named ``pii_spans`` is replaced.
     """
 
     def spans_of(texts: pa.Array) -> pa.Array:

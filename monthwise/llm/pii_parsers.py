@@ -16,8 +16,13 @@ HOST_LABEL = ALPHANUMERIC | frozenset("-")
 PHONE = DIGITS | frozenset(" ().-")
 IPV6 = DIGITS | frozenset("abcdef:")
 USER_INFO = ALPHANUMERIC | frozenset("-._~%!$&'()*+,;=:")
+URL = USER_INFO | frozenset("/?#@")
 AFTER_CUE = frozenset(" \t:=#.")
 MASKED_DOTS = (" [dot] ", " (dot) ", "[dot]", "(dot)", ".")
+# How the path of a person's own page commonly begins.
+PROFILE_PATHS = ("/~", "/@", "/in/", "/u/", "/user/", "/users/", "/people/", "/profile/")
+# Words that show a number before "street" or "road" to be no house number.
+NOT_IN_STREET_NAMES = frozenset("a an and at by down for in is of on per that the this to up was".split())
 
 
 class Candidate(NamedTuple):
@@ -84,6 +89,30 @@ def url_login(text: str, at: int, after: int, floor: int) -> Candidate | None:
     return Candidate(after, end, True) if text.startswith("@", end) and ":" in text[after:end] else None
 
 
+def profile_url(text: str, at: int, after: int, floor: int) -> Candidate | None:
+    """A web address whose path names a person, without the punctuation of the sentence around it."""
+    labels = _group_ends(text, after, HOST_LABEL, ".")
+    prefix = next((path for path in PROFILE_PATHS if len(labels) > 1 and text.startswith(path, labels[-1])), None)
+    if prefix is None:
+        return None
+    name = labels[-1] + len(prefix)
+    end = _skip_back(text, _skip(text, name, URL), URL - ALPHANUMERIC - {"/"}, name)
+    return Candidate(at, end, end > name)
+
+
+def street_address(text: str, at: int, after: int, floor: int) -> Candidate | None:
+    """A house number of up to five digits, and a name of one to three words, before the word for a street."""
+    *earlier, last = text[max(at - 80, floor) : at].split(" ")
+    name = [last]
+    while earlier and len(name) <= 3 and name[0].isalnum() and name[0] not in NOT_IN_STREET_NAMES:
+        end = at - len(" ".join(name)) - 1
+        start = _skip_back(text, end, DIGITS | {".", ","}, floor)
+        if text[start:end].isdigit():
+            return Candidate(start, after, end - start <= 5 and _stands_alone(text, start, after))
+        name.insert(0, earlier.pop())
+    return None
+
+
 def iban(text: str, at: int, after: int, floor: int) -> Candidate | None:
     """The longest run of 15 to 34 characters after the cue that passes the mod-97 check."""
     start = _skip(text, after, AFTER_CUE)

@@ -64,10 +64,13 @@ def test_base_kinds_equal_their_patterns(text):
         ("Telephone: (555) 010-0199, thanks", [("local_phone", "(555) 010-0199")]),
         ("ftp://kim:not-a-secret@localhost/", [("url_login", "kim:not-a-secret")]),
         ("IBAN: GB82 WEST 1234 5698 7654 32 is mine", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("(see HTTPS://example.org/~kim/cv.html).", [("profile_url", "HTTPS://example.org/~kim/cv.html")]),
+        ("Kim\n12 Old Mill Road, flat 3", [("street_address", "12 Old Mill Road")]),
+        ("2 miles down the road, 1.5 big lanes, 7 old streetcars, https://example.org/users/", []),
         ("SSN 123-45-6789", [("ssn", "123-45-6789")]),
         ("Account no. 1234-5678.", [("account", "1234-5678")]),
         ("IBAN GB83 WEST 1234 5698 7654 32, SSN 666-45-6789, ISSN 123-45-6789", []),
-        ("At 10:30:15 std::vector v2.0.1 cost 1,234.50; see https://example.org/@kim", []),
+        ("At 10:30:15 std::vector v2.0.1 cost 1,234.50; see https://example.org/docs", []),
     ],
 )
 def test_boundaries_and_checks(text, expected):

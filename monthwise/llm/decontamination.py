@@ -53,7 +53,8 @@ def find_contamination(
     the number of fingerprints against that of false starts, and never changes the result.
 
     Null and empty texts have no words, on either side. Repeated documents get the same result, repeated items
-    count once, and an item without an id hits words but isn't listed. A document's id may be null.
+    count once, and an item without an id hits words but isn't listed. A document's id may be null. Long texts are
+    searched whole, and other columns are ignored. No documents give no rows, and no items give no hits.
     """
     overlaps = _overlaps(docs, benchmark, window, gram, min_percent, id_col, text_col)
     return overlaps.select(F.col("doc.id").alias(id_col), *overlaps.columns[1:])

@@ -13,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.batches import byte_lengths, cut_bytes, flat_bytes, map_texts, slices
@@ -79,7 +79,7 @@ def fit_language_model(
     without a label or without a letter are ignored. If none is left, the model knows no language.
     """
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.isnotnull("lang") & has_letter("text"))
     sizes = dict(sorted(rows.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"column '{lang_col}' has more than {MAX_LANGUAGES} labels")
@@ -102,7 +102,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     An unknown language competes for the posterior too, so a text that suits none of the model's languages scores
     near 0. Case, digits and ASCII punctuation are ignored, and ties go to the label that sorts first. A text that
     is null or has no letter gets 'und' and score 0, as does every text if the model knows no language. Every row
-    is kept, repeated ones too, and no other column is read.
+    is kept, repeated ones too, and an empty table stays empty. Other columns pass through unread, but those named
+    like the two new ones are replaced.
     """
     with_unknown = np.hstack([model.log_probabilities, _uniform(model.vocabulary, 1)])
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary.trie, with_unknown))
@@ -122,6 +123,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return guessed.withColumns({name: F.col("lang_pred")[name] for name in GUESS.names})
 
 
+def has_letter(text_col: str) -> Column:
+    """Whether a text can have a language at all."""
+    return F.col(text_col).rlike(r"\pL")
+
+
 def _uniform(vocabulary: Vocabulary, n_languages: int) -> np.ndarray:
     return np.full((len(vocabulary.pieces), n_languages), -np.log(len(vocabulary.pieces)), np.float32)
 

@@ -46,7 +46,8 @@ def remove_repeated_runs(
 
     Every row is returned, even if no line is left of it. Null and empty texts come back as they are. A null id
     ranks last, and different texts with one id rank by their hashes. Rows that agree in id and text are one
-    document: they don't delete each other, and all get the same result.
+    document: they don't delete each other, and all get the same result. Long texts are compared whole, and an
+    empty table stays empty. Other columns pass through, but one named ``removed_lines`` is replaced.
     """
     outlines = materialize(_outlines(docs, shortest, id_col, text_col))
     fingerprints = outlines.select("doc", F.inline("fingerprints"))

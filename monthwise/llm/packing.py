@@ -57,6 +57,7 @@ def pack_examples(
 
     A null or empty text is just the end id, and a null prompt is empty. Every row is packed, also repeated rows
     and rows without an id. Equally good examples are taken in the order of a hash of their id and content.
+    Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = TextEncoder(examples.sparkSession, tokenizer_file)
     prompt, text = readable(prompt_col or F.lit("")), readable(text_col)

@@ -42,7 +42,8 @@ def assign_shards(
 
     Records with one key, null included, share a shard. Slots follow a hash of the whole row, which spreads a
     frequent key over many tasks. With ``unique_keys`` they follow the key alone, which is cheaper. Every row is
-    kept, whatever its other columns hold, and repeated rows take consecutive slots.
+    kept, whatever its other columns hold, and repeated rows take consecutive slots. Columns named like the two new
+    ones are replaced, and an empty table stays empty.
 
     A shard is never sorted by one task. It is cut into blocks by the leading bits of a hash, blocks are numbered
     side by side, and their sizes give their first slots. Only these, at most ``MAX_BLOCKS``, are broadcast.

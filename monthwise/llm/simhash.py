@@ -42,7 +42,8 @@ def group_near_duplicates(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a group is named by the smallest id
     that its links reach. The search is exact; ``shard_size`` only bounds the fingerprints that one task holds.
     Null, empty and blank texts have fingerprint 0 and are linked like any other. Repeated rows get the same
-    result. A null id names a group only if it has no other, and a shared id links nothing.
+    result. A null id names a group only if it has no other, and a shared id links nothing. Long texts count
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     rows, nodes = _fingerprinted(docs, shingle_words, id_col, text_col)
     roots = connected_components(link_fingerprints(nodes, max_distance, shard_size))

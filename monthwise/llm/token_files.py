@@ -78,7 +78,7 @@ def write_token_files(
 
     A null or empty text is just the end id, and a long one runs on over as many sequences as it needs. Every row
     is written, repeated ones too. Null ids come last, and texts that share an id are ordered by their hashes. An
-    empty table gives a dataset without files.
+    empty table gives a dataset without files, and other columns are ignored.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.names(SEQUENCES):

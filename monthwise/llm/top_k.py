@@ -41,7 +41,8 @@ def search_top_k(
     ``block_components``, which bounds a task's share of either side, they change the cost and never the result.
 
     Rows take no part if their id or vector is null or a component is null or not finite. Short and empty vectors
-    count as padded with zeros. Of several rows with one id, only the smallest vector counts.
+    count as padded with zeros. Of several rows with one id, only the smallest vector counts. Other columns are
+    ignored, and if either side is empty so is the result.
     """
     if k < 1 or metric not in ("inner_product", "squared_distance"):
         raise ValueError("k must be positive, and the metric 'inner_product' or 'squared_distance'")

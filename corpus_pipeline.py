@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage is a function of ``(spark, docs, data_dir)``. All but the last return the columns that they were
-given, extra ones included, and every stage accepts null values, repeated rows and an empty table.
+given, extra ones of any name included. Every stage reads texts whole, however long, takes nulls in any column and
+repeated rows as its operator describes, and turns an empty table into an empty one.
 """
 
 from functools import partial
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.corpus import read_corpus_table
 from monthwise.llm.decontamination import drop_contaminated
-from monthwise.llm.language_id import identify_language
+from monthwise.llm.language_id import has_letter, identify_language
 from monthwise.llm.line_dedup import remove_repeated_runs
 from monthwise.llm.queries import learn_languages, pack_documents
 from monthwise.llm.simhash import drop_near_duplicates
@@ -25,9 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the documents that are in one of the corpus's languages with a probability of at least 80%.
 
     The languages are learned from the documents' own labels, and a missing label is filled in. Null texts,
-    texts without a letter and texts in other languages go. So does everything if no label can be learned from.
+    texts without a letter and texts in other languages go. If no label can be learned from, all other texts stay.
     """
-    guessed = identify_language(docs.select("text", F.struct("*").alias("row")), learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter("text"))
+    guessed = identify_language(docs.select("text", F.struct("*").alias("row")), model)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return guessed.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(labelled.alias("row")).select("row.*")
 

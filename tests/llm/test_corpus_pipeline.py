@@ -74,3 +74,8 @@ def test_stage_takes_odd_rows_and_empty_tables(spark, data_dir, name, expected):
         assert result.dtypes == docs.dtypes and result.where("score != 'extra' OR row != 'extra'").isEmpty()
     assert [row.doc_id for row in result.orderBy("doc_id").collect()] == expected
     assert of_nothing.collect() == [] and of_nothing.dtypes == result.dtypes
+
+
+def test_without_labels_only_texts_without_letters_go(spark, data_dir):
+    unlabelled = documents(spark, [(8, "kalo"), (8, "123"), (8, None)])
+    assert [row.text for row in corpus_pipeline.keep_known_languages(spark, unlabelled, data_dir).collect()] == ["kalo"]

@@ -97,7 +97,10 @@ class KeyedTable:
         return rows.where("NOT _deleted").drop("_age", *BOOKKEEPING)
 
     def _slot(self) -> Column:
-        return F.unix_date(self.period) if self.period else F.pmod(F.hash(self.keys[0]), F.lit(KEY_BUCKETS))
+        """A key is hashed as text, so that a scope finds its rows whichever integer type it has."""
+        if self.period:
+            return F.unix_date(self.period)
+        return F.pmod(F.hash(F.col(self.keys[0]).cast("string")), F.lit(KEY_BUCKETS))
 
     def _versions(self) -> list[str]:
         """The complete folders from the newest snapshot on, oldest first."""

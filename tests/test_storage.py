@@ -81,7 +81,7 @@ def test_a_scope_of_any_size_reaches_the_scan_and_loses_no_key(spark, folder, ca
     table = KeyedTable(folder, ["id"])
     table.replace(spark.range(500))
     table.upsert(spark.range(5))
-    found = table.matching(spark.range(n_keys))
+    found = table.matching(spark.range(n_keys).selectExpr("int(id) AS id"))
     found.explain("formatted")
     assert "In(_slot" in capsys.readouterr().out
     assert found.count() == n_keys

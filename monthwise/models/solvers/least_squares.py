@@ -4,6 +4,9 @@ Features come unscaled, from fractions to hundreds of thousands, and some are co
 of others. All three solvers are direct, so none of that slows them down or calls for a tolerance.
 """
 
+from collections.abc import Callable
+from functools import cache
+
 import numpy as np
 
 # A feature counts as constant if it moves by less than this share of its level, like the steps of a crawling peg.
@@ -59,29 +62,36 @@ def lasso(x: np.ndarray, y: np.ndarray, alpha: float) -> tuple[np.ndarray, float
 def lasso_path(x: np.ndarray, y: np.ndarray, alphas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The lasso's weights (a row per alpha) and intercepts for descending ``alphas``."""
     (x, x_mean), (y, y_mean) = centered(x), centered(y)
-    weights = lasso_from_moments(x.T @ x / len(y), y @ x / len(y), alphas)
+    weights = _follow_path(np.square(x).mean(axis=0), lambda one: x[:, one] @ x / len(y), y @ x / len(y), alphas)
     return weights, y_mean - weights @ x_mean
 
 
 def lasso_from_moments(covariance: np.ndarray, with_label: np.ndarray, alphas: np.ndarray) -> np.ndarray:
-    """The lasso's weights for descending ``alphas``, from the features' covariances.
+    """The lasso's weights for descending ``alphas``, from the features' covariances."""
+    return _follow_path(np.diag(covariance), lambda one: covariance[one], with_label, alphas)
+
+
+def _follow_path(
+    variances: np.ndarray, covariances_of: Callable[[int], np.ndarray], with_label: np.ndarray, alphas: np.ndarray
+) -> np.ndarray:
+    """Only features that enter the model are asked for their covariances, so no square matrix is needed.
 
     The weights are linear in alpha between the points where a feature enters or leaves the model, so the
     exact path follows from one small solve per such point (Osborne, Presnell and Turlach, 2000).
     """
-    spread = np.sqrt(np.diag(covariance).clip(0))
+    spread = np.sqrt(variances.clip(0))
     price = 1 / np.where(spread > 0, spread, 1.0)
-    correlation, pull = covariance * np.outer(price, price), with_label * price
+    correlations_of, pull = cache(lambda one: covariances_of(one) * (price[one] * price)), with_label * price
     residue = RESIDUE * np.abs(pull).max(initial=0.0)
     signs = np.zeros(len(pull))
     path = np.zeros((len(alphas), len(pull)))
     level, n_done = np.inf, 0
     for _ in range(200 * (len(pull) + 1)):
         active = np.flatnonzero(signs)
-        links = correlation[active]
+        links = np.array([correlations_of(one) for one in active.tolist()]).reshape(len(active), len(pull))
         solved = np.linalg.solve(links[:, active], np.column_stack([pull[active], (signs * price)[active], links]))
         base, slope = solved[:, 0], solved[:, 1]
-        unexplained = np.diag(correlation) - np.einsum("ij,ij->j", links, solved[:, 2:])
+        unexplained = (spread > 0) - np.einsum("ij,ij->j", links, solved[:, 2:])
 
         # An active weight is base - alpha * slope. Another feature enters when its pull reaches its price.
         free_pull = pull - base @ links
@@ -98,6 +108,7 @@ def lasso_from_moments(covariance: np.ndarray, with_label: np.ndarray, alphas: n
         # At the penalty where a feature enters or leaves, the two terms cancel but for residue.
         path[n_done:n_reached, active] = np.where(np.abs(weights) > RESIDUE * np.abs(base), weights, 0.0)
         if n_reached == len(alphas):
+            path[alphas >= np.abs(with_label).max(initial=0.0)] = 0.0
             return path * price
         n_done, mover = n_reached, events.argmax()
         signs[mover] = 0.0 if signs[mover] else np.sign(free_pull[mover])

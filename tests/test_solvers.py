@@ -53,6 +53,13 @@ def test_lasso_is_empty_from_the_largest_useful_alpha_on(problem):
     assert not lasso_path(x, y, np.array([largest_useful_alpha(x, y)]))[0].any()
 
 
+def test_lasso_takes_far_more_features_than_their_square_would_allow():
+    x = np.random.default_rng(0).normal(size=(30, 200_000))
+    y = 3 * x[:, 7]
+    (weights,), (intercept,) = lasso_path(x, y, np.array([0.1]))
+    assert brute_force.lasso_gap(x, y, weights, intercept, 0.1) <= 1e-9 and weights.argmax() == 7
+
+
 @repeatable
 @given(degenerate_problems())
 def test_least_squares_takes_the_shortest_weights(problem):

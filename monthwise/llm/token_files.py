@@ -133,6 +133,10 @@ class TokenDataset:
         self._length = sum(manifest["n_sequences"].to_pylist())
         self._reader = lru_cache(max_open_files)(self._map_file)
 
+    def __reduce__(self) -> tuple:
+        """A copy for another process, such as a data loader's worker, maps the files anew."""
+        return type(self), (str(self._root), self._reader.cache_info().maxsize)
+
     def __len__(self) -> int:
         return self._length
 

@@ -1,5 +1,6 @@
 """Token ids equal the tokenizer's own, and come back from the files unchanged."""
 
+import pickle
 import zlib
 from itertools import accumulate, chain
 
@@ -79,7 +80,7 @@ def test_odd_rows_come_back_from_many_files_and_by_random_access(spark, tokenize
     assert [row.start for row in read] == list(accumulate(map(len, expected[:-1]), initial=0))
     assert [np.frombuffer(row.token_ids, "<u4").tolist() for row in read] == expected
 
-    dataset = TokenDataset(path)
+    dataset = pickle.loads(pickle.dumps(TokenDataset(path)))
     allocated = pa.total_allocated_bytes()
     sequences = list(dataset)
     assert pa.total_allocated_bytes() <= allocated and manifest.count() > 1

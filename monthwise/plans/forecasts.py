@@ -21,7 +21,7 @@ from monthwise.models.linear import (
     predict_linear,
     tune_lasso,
 )
-from monthwise.models.stacking import MEMBER_COLUMNS, fit_stacks
+from monthwise.models.stacking import fit_stacks
 from monthwise.models.validation import best_models
 from monthwise.operators.metrics import error_metrics
 from monthwise.operators.splits import expand_folds, held_out_rows

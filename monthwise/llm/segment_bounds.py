@@ -51,28 +51,35 @@ class BlockSearch:
     candidates: Summarised
     by_distance: bool
 
-    def best(self, k: int, excluded: np.ndarray) -> Hits:
-        """Each query's ``k`` best candidates other than its ``excluded`` one, ties to the earlier candidate."""
+    def best(self, k: int, excluded: np.ndarray, known: np.ndarray) -> Hits:
+        """Each query's ``k`` best candidates other than its ``excluded`` one, ties to the earlier candidate.
+
+        Candidates below a query's ``known`` score are left out. NaN, like a clamped score, rules out nothing.
+        """
+        to_beat = np.where(abs(known) < LARGEST_SCORE, known, -np.inf)
         groups = np.array_split(np.arange(len(excluded)), math.ceil(len(excluded) / QUERIES_AT_ONCE))
-        return _concatenate([self._best_for(group, k, excluded) for group in groups])
+        return _concatenate([self._best_for(group, k, excluded, to_beat) for group in groups])
 
     def survivors(self, rows: np.ndarray, columns: np.ndarray, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that no resolution, from coarse to fine, can show to fall short of their query's score."""
-        alive = np.ones((len(rows), len(columns)), bool)
+        """The pairs that no resolution, from coarse to fine, can show to fall short of their query's score.
+
+        Multiplied out, a bound is the product of the two sides' statistics plus a share of their squared lengths.
+        """
+        share = (ROUNDING_MARGIN - self.by_distance) / 2
+        needed = to_beat[rows] / (2 if self.by_distance else 1) - share * self.queries.squares[rows]
+        alive = np.ones((len(columns), len(rows)), bool)
         for of_queries, of_candidates in zip(self.queries.statistics, self.candidates.statistics, strict=True):
-            squares = self.queries.squares[rows, None] + self.candidates.squares[columns]
-            at_least = (1 - ROUNDING_MARGIN) * squares - 2 * of_queries[rows] @ of_candidates[columns].T
-            at_most = -to_beat[rows, None] if self.by_distance else squares - 2 * to_beat[rows, None]
-            alive &= at_least <= at_most
-            live_rows, live_columns = alive.any(axis=1), alive.any(axis=0)
-            rows, columns, alive = rows[live_rows], columns[live_columns], alive[live_rows][:, live_columns]
-        row, column = np.nonzero(alive)
+            bounds = of_candidates[columns] @ of_queries[rows].T
+            bounds += share * self.candidates.squares[columns, None]
+            alive &= bounds >= needed
+            wanted = alive.any(axis=1)
+            columns, alive = columns[wanted], alive[wanted]
+        column, row = np.divmod(np.flatnonzero(alive), len(rows))
         return rows[row], columns[column]
 
-    def _best_for(self, rows: np.ndarray, k: int, excluded: np.ndarray) -> Hits:
+    def _best_for(self, rows: np.ndarray, k: int, excluded: np.ndarray, to_beat: np.ndarray) -> Hits:
         """Steps start small, so that there is a score to beat before most candidates are looked at."""
         best = Hits(rows[:0], rows[:0], np.empty(0, self.queries.vectors.dtype))
-        to_beat = np.full(len(excluded), -np.inf)
         start, n_candidates = 0, len(self.candidates.vectors)
         while start < n_candidates:
             stop = min(start + min(start + k, CANDIDATES_AT_ONCE), n_candidates)

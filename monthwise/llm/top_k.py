@@ -2,10 +2,13 @@
 
 Both sides are dealt into blocks of bounded size, each pair of blocks is searched by one task (see
 ``segment_bounds``), and the tasks' short lists are merged. Neither side is broadcast or collected.
+
+The candidates' blocks are searched in growing waves, and each wave starts from every query's k-th best score so far.
+So the more candidates there are, the larger the share that the bounds rule out, and most tasks report next to nothing.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
 import numpy as np
@@ -17,9 +20,11 @@ from pyspark.sql.types import IntegralType
 
 from monthwise.llm.segment_bounds import BlockSearch, Summarised
 from monthwise.operators.skew import spread
+from monthwise.session import small_table
 from monthwise.storage.folder import materialize
 
 TILE = ["query_block", "candidate_block"]
+WAVE_GROWTH = 4
 
 
 def search_top_k(
@@ -53,19 +58,26 @@ def search_top_k(
         materialize(_usable(side, F.col(id_col).cast(id_type), F.col(vector_col).cast(f"array<{number}>")))
         for side in sides
     )
-    n_blocks = {name: _n_blocks(side, block_components) for name, side in zip(TILE, (queries, candidates), strict=True)}
+    queries, n_query_blocks = _in_blocks(queries, "query_block", block_components)
+    candidates, n_candidate_blocks = _in_blocks(candidates, "candidate_block", block_components)
+    spark, hit = queries.sparkSession, f"query_id {id_type}, vec_id {id_type}, score {number}"
+    best_first = Window.partitionBy("query_id").orderBy(F.asc("score") if by_distance else F.desc("score"), "vec_id")
 
     def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         return _search_tile(asked, offered.sort_by("id"), k, by_distance, exclude_self, segment_lengths)
 
-    short_lists = (
-        _tiles(queries, "query_block", n_blocks)
-        .cogroup(_tiles(candidates, "candidate_block", n_blocks))
-        .applyInArrow(search_tile, f"query_id {id_type}, vec_id {id_type}, score {number}")
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.asc("score") if by_distance else F.desc("score"), "vec_id")
-    ranked = short_lists.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    best = small_table(spark, [], f"{hit}, rank int")
+    for wave in _waves(n_candidate_blocks, math.ceil(spark.sparkContext.defaultParallelism / n_query_blocks)):
+        known = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS known")
+        offered = candidates.where(F.col("candidate_block").between(wave[0], wave[-1]))
+        short_lists = (
+            _tiles(queries.join(known, "id", "left"), "candidate_block", wave)
+            .cogroup(_tiles(offered, "query_block", range(n_query_blocks)))
+            .applyInArrow(search_tile, hit)
+        )
+        ranked = best.drop("rank").unionByName(short_lists).withColumn("rank", F.row_number().over(best_first))
+        best = materialize(ranked.where(F.col("rank") <= k))
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def all_finite(vector: Column | str) -> Column:
@@ -78,17 +90,25 @@ def _usable(rows: DataFrame, row_id: Column, vector: Column) -> DataFrame:
     return named.where(F.isnotnull("id") & all_finite("vector")).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _n_blocks(rows: DataFrame, block_components: int) -> int:
+def _in_blocks(rows: DataFrame, name: str, block_components: int) -> tuple[DataFrame, int]:
+    """The rows with the number of their block as ``name``, and how many blocks there are."""
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return max(1, min(n_rows, math.ceil(n_rows * (width or 1) / block_components)))
+    n_blocks = max(1, min(n_rows, math.ceil(n_rows * (width or 1) / block_components)))
+    return rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")), n_blocks
+
+
+def _waves(n_blocks: int, first_size: int) -> Iterator[range]:
+    """All blocks, in runs that multiply the number searched so far by ``WAVE_GROWTH``."""
+    start, stop = 0, first_size
+    while start < n_blocks:
+        yield range(start, min(stop, n_blocks))
+        start, stop = stop, stop * WAVE_GROWTH
 
 
-def _tiles(rows: DataFrame, own: str, n_blocks: dict[str, int]) -> GroupedData:
-    """Put each row in one block of its own side, and send that block to every block of the other side."""
-    (other,) = set(TILE) - {own}
-    rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_blocks[own])).cast("int"))
-    rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_blocks[other] - 1))))
-    return spread(rows, TILE).groupBy(*TILE)
+def _tiles(rows: DataFrame, other_side: str, blocks: range) -> GroupedData:
+    """Send each block of rows to the given blocks of the other side."""
+    copies = rows.withColumn(other_side, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+    return spread(copies, TILE).groupBy(*TILE)
 
 
 def _search_tile(
@@ -100,7 +120,8 @@ def _search_tile(
     width = max(1, *[pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, offered)])
     sides = [Summarised.of(_matrix(side["vector"], width), segment_lengths) for side in (asked, offered)]
     own_rows = pc.index_in(asked["id"], offered["id"]).fill_null(-1).to_numpy()
-    hits = BlockSearch(*sides, by_distance).best(k, own_rows if exclude_self else np.full(len(asked), -1))
+    excluded, known = own_rows if exclude_self else np.full(len(asked), -1), asked["known"].to_numpy()
+    hits = BlockSearch(*sides, by_distance).best(k, excluded, -known if by_distance else known)
     return pa.table(
         {
             "query_id": asked["id"].take(hits.query),

@@ -40,6 +40,32 @@ def test_bounds_prune_nearly_all_smooth_vectors_but_no_winner():
     assert len(survivors) < 0.01 * distances.size
 
 
+def test_known_scores_spare_most_exact_scores_even_of_random_vectors(monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(200_020, 64))
+    queries, candidates = vectors[:20], vectors[20:]
+    scores = queries @ candidates.T
+    known = np.sort(scores, axis=1)[:, -6:-4].mean(axis=1)
+    scored, exact_scores = [], BlockSearch._exact_scores
+
+    def counting(search, query, candidate):
+        scored.append(len(query))
+        return exact_scores(search, query, candidate)
+
+    monkeypatch.setattr(BlockSearch, "_exact_scores", counting)
+    sides = [Summarised.of(side, (32, 8, 2)) for side in (queries, candidates[:10_000])]
+    hits = BlockSearch(*sides, by_distance=False).best(5, np.full(20, -1), known)
+    winners = np.nonzero(scores[:, :10_000] >= known[:, None])
+    assert set(zip(hits.query, hits.candidate, strict=True)) == set(zip(*winners, strict=True))
+    assert sum(scored) < 0.05 * 20 * 10_000
+
+
+@pytest.mark.parametrize("component", [1, -(2**40)])
+def test_a_tie_goes_to_the_smaller_id_whichever_wave_finds_it(spark, component):
+    vectors = vectors_of(spark, [(0, [2**40]), *[(number, [component]) for number in range(1, 200)]])
+    found = search_top_k(vectors.where("vec_id = 0"), vectors, 6, block_components=5)
+    assert rows_of(found.select("rank", "vec_id")) == [(rank, rank) for rank in range(1, 7)]
+
+
 def test_odd_rows(spark):
     unusable = [(None, [9.0]), (5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [math.inf])]
     rows = [(0, [1.0, 2.0]), (1, [0.5]), (1, [0.5]), (1, [3.0]), (2, []), (3, [1.0, 1.0, *[5.0] * 5000]), *unusable]

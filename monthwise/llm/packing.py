@@ -5,7 +5,8 @@ filled one at a time, always with the example that fits and whose demand has the
 room that is left. That pairs long prompts with long answers and long examples with short ones.
 
 Examples are dealt by hash into pools of bounded size that are packed independently. A pool is a random mix of
-the corpus and wastes about half a sequence, and the result doesn't depend on how the input is partitioned.
+the corpus and wastes about half a sequence, and the result doesn't depend on how the input is partitioned. Copies
+of one row are numbered before they are hashed, so that they don't all land in one pool.
 """
 
 import math
@@ -20,7 +21,10 @@ from pyspark.sql import functions as F
 
 from monthwise.llm.batches import byte_lengths, cut_bytes, flat_bytes, readable, slices
 from monthwise.llm.tokens import ENCODE_BYTES, TOKEN, TextEncoder
+from monthwise.operators.skew import spread
+from monthwise.storage.folder import materialize
 
+COPIES_AT_ONCE = 256
 PIECE = {"start": "bigint", "length": "bigint", "loss_tokens": "bigint", "doc_tokens": "bigint", "token_ids": "binary"}
 
 
@@ -56,14 +60,19 @@ def pack_examples(
     its ``token_ids`` (little-endian unsigned 32-bit), and its ``sequence_id`` and gapless ``offset`` there.
 
     A null or empty text is just the end id, and a null prompt is empty. Every row is packed, also repeated rows
-    and rows without an id. Equally good examples are taken in the order of a hash of their id and content.
-    Other columns are ignored, and an empty table gives no pieces.
+    in any number and rows without an id. Equally good examples are taken in the order of a hash of their id and
+    content. Other columns are ignored, and an empty table gives no pieces.
     """
     encoder = TextEncoder(examples.sparkSession, tokenizer_file)
     prompt, text = readable(prompt_col or F.lit("")), readable(text_col)
     rows = examples.select(F.col(id_col).alias("id"), prompt.alias("prompt"), text.alias("text"))
-    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("prompt") + F.octet_length("text"))).first()
-    n_pools = max(1, math.ceil(n_rows / pool_rows), math.ceil((n_bytes or 0) / pool_bytes))
+    rows = rows.withColumn("draw", F.xxhash64("id", "prompt", "text"))
+    size = F.octet_length("prompt") + F.octet_length("text")
+    draws = materialize(rows.groupBy("draw").agg(F.count("*").alias("n_rows"), F.sum(size).alias("n_bytes")))
+    n_rows, n_bytes, n_draws = draws.agg(F.sum("n_rows"), F.sum("n_bytes"), F.count("*")).fillna(0).first()
+    n_pools = max(1, math.ceil(n_rows / pool_rows), math.ceil(n_bytes / pool_bytes))
+    if n_draws < n_rows:
+        rows = _redraw_copies(rows, materialize(draws.where("n_rows > 1").select("draw")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +83,7 @@ def pack_examples(
         return _pack_pool(pool, limits)
 
     piece = ", ".join([f"id {rows.schema['id'].dataType.simpleString()}", *map(" ".join, PIECE.items())])
-    pieces = rows.withColumn("draw", F.xxhash64("id", "prompt", "text")).mapInArrow(cut, f"{piece}, draw bigint")
+    pieces = rows.mapInArrow(cut, f"{piece}, draw bigint")
     placed = _pooled(pieces, n_pools).applyInArrow(pack, f"{piece}, sequence_id bigint, offset bigint")
     return placed.withColumnRenamed("id", id_col)
 
@@ -116,6 +125,16 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
         yield items
 
 
+def _redraw_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give every copy of a row a draw of its own. Copies are shuffled as a count, and made again by many tasks."""
+    counted = rows.join(repeated, "draw", "left_semi").groupBy(*rows.columns).count()
+    shares = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(COPIES_AT_ONCE))))
+    numbers = F.sequence("first", F.least(F.col("first") + COPIES_AT_ONCE - 1, "count"))
+    copies = spread(shares, ["draw", "first"]).withColumn("copy", F.explode(numbers))
+    redrawn = copies.withColumn("draw", F.xxhash64("draw", "copy")).select(*rows.columns)
+    return rows.join(repeated, "draw", "left_anti").unionByName(redrawn)
+
+
 def _pieces(examples: pa.RecordBatch, encoder: TextEncoder, end_id: int, limits: Limits) -> pa.RecordBatch:
     prompts, texts = encoder.encode(examples["prompt"]), encoder.encode(examples["text"], end_id)
     nothing = pa.scalar(b"", pa.large_binary())

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -75,6 +75,18 @@ def test_instructions_keep_all_limits_and_lose_no_label(spark, tokenizer_file, e
         assert ids[bears_loss].tolist() == [*encode(rows[number][2]), 2]
 
 
+def test_copies_of_one_row_are_dealt_over_all_pools(spark, tokenizer_file):
+    rows = [(None, "say that again")] * 700 + [(7, "twice")] * 2 + [(number, "once") for number in range(10, 1308)]
+    packed, reshuffled = (
+        pack_examples(table(spark, rows).repartition(n_partitions), tokenizer_file, 2, pool_rows=100).collect()
+        for n_partitions in (1, 5)
+    )
+    assert Counter(packed) == Counter(reshuffled)
+    assert Counter(piece.doc_id for piece in packed) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(piece.sequence_id >> 32 for piece in packed).values()) < 150
+    gapless_groups(packed, "sequence_id", "offset")
+
+
 def test_odd_rows_and_assembled_sequences(spark, tokenizer_file, encode):
     rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(100_000, 1))]
     docs = with_clashing_columns(table(spark, rows), "length", "offset", "prompt")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 10_000
+FILTER_SLOTS = 1 << 22
 
 
 def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> DataFrame:
@@ -18,6 +19,17 @@ def spread(rows: DataFrame, keys: Sequence[str], tasks_per_core: int = 1) -> Dat
     return rows.repartition(max(shuffle_partitions, tasks_per_core * spark.sparkContext.defaultParallelism), *keys)
 
 
+def prefiltered(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``key`` occurs in ``wanted``, and the few others that share its hash, without a shuffle.
+
+    Only the keys' slots are broadcast, at most ``FILTER_SLOTS`` integers however many keys there are. It thins out
+    raw rows ahead of an aggregate, and an exact join must follow. The key needs the same type on both sides.
+    """
+    slot = F.pmod(F.hash(key), F.lit(FILTER_SLOTS))
+    slots = F.broadcast(wanted.select(slot.alias("_slot")).distinct())
+    return rows.join(slots, slot == F.col("_slot"), "left_semi")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

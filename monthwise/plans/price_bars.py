@@ -7,7 +7,7 @@ from monthwise.functions.aggregates import mean
 from monthwise.functions.numeric import clipped, fences, is_finite
 from monthwise.operators.long_series import LongSeries, exact_quantiles
 from monthwise.operators.metrics import describe
-from monthwise.operators.skew import salted_join
+from monthwise.operators.skew import prefiltered, salted_join
 from monthwise.operators.splits import contiguous_fold, split_name, train_size
 from monthwise.operators.windows import mean_and_deviation, without_noise
 from monthwise.sources.catalog import join_by_code
@@ -66,16 +66,19 @@ def bar_time_split(spark: SparkSession, data_dir: str, output_dir: str | None =
 def daily_oil_in_local_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price oil in each market's own currency, for every day on which both were quoted.
 
-    All markets share the oil ticker, so its closes are joined by ticker and day, never by ticker alone.
+    All markets share the oil ticker, so its closes are joined by ticker and day, never by ticker alone. Bars of
+    other tickers, such as the long intraday ones, are dropped as they are read.
     """
     catalog = read_table(spark, data_dir, "source_catalog").where("source_kind = 'price'")
-    closes = daily_closes(read_table(spark, data_dir, "price_bars")).select("ticker", "trade_date", "close_price")
 
     def first_source(series: str) -> Column:
         source = F.struct("source_id", "source_code", "start_date")
         return F.min(F.when(F.col("series_name") == series, source)).alias(series)
 
     markets = catalog.groupBy("market_id").agg(first_source("oil"), first_source("fx_rate")).dropna()
+    tickers = markets.select(F.explode(F.array("oil.source_code", "fx_rate.source_code")).alias("ticker"))
+    bars = prefiltered(read_table(spark, data_dir, "price_bars"), "ticker", tickers)
+    closes = daily_closes(bars).select("ticker", "trade_date", "close_price")
     currencies = markets.select(
         "market_id",
         "fx_rate.source_id",

@@ -64,6 +64,14 @@ def test_exact_quantiles(spark, ticks, block_size):
     np.testing.assert_allclose(result.toPandas().set_index("key").sort_index(), expected)
 
 
+@pytest.mark.parametrize(("n_slots", "most_kept"), [(4, 299), (skew.FILTER_SLOTS, 6)])
+def test_prefilter_keeps_every_wanted_row_once_however_few_slots_it_has(spark, monkeypatch, n_slots, most_kept):
+    monkeypatch.setattr(skew, "FILTER_SLOTS", n_slots)
+    rows = spark.range(300).selectExpr("id", "id % 100 AS key")
+    kept = [row.id for row in skew.prefiltered(rows, "key", spark.range(6).selectExpr("id % 2 AS key")).collect()]
+    assert {0, 1, 100, 101, 200, 201} <= set(kept) and len(kept) == len(set(kept)) <= most_kept
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join_beyond_the_broadcast_keys(spark, monkeypatch, how):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)

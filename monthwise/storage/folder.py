@@ -133,7 +133,9 @@ class Folder:
 
     def _read(self, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(self.path)
-        return rows if rows.columns == schema.names else rows.select(*schema.names)
+        if rows.columns == schema.names:
+            return rows
+        return rows.select(*[f"`{name.replace('`', '``')}`" for name in schema.names])
 
     def _exists(self, name: str) -> bool:
         file_system, path = self._locate(name)

@@ -184,3 +184,9 @@ def test_report_exports_read_back_unchanged(spark, awkward_dir, folder):
     documents = [json.loads(line.value) for line in spark.read.text(f"{folder.path}/model_comparison_json").collect()]
     records = [(one["market_id"], one["target_name"], *model.values()) for one in documents for model in one["models"]]
     assert sorted(records) == rows_of(comparison.drop("n_scored"))
+
+
+def test_a_partitioned_table_keeps_its_column_order_whatever_the_names(spark, folder):
+    rows = spark.range(2).selectExpr("id AS part", "id + 1 AS `a.b`", "id + 2 AS `c``d`")
+    stored = folder.save("table", rows, partition_by=["part"])
+    assert stored.columns == rows.columns and sorted(stored.collect()) == [(0, 1, 2), (1, 2, 3)]

@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import get_args
@@ -20,9 +20,16 @@ OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, local_cores, result_path = JOBS[options.pop("job")], options.pop("local"), options.pop("save_result")
+    """Run one of the jobs on market series."""
+    run_job(JOBS, "Monthly market series and forecasts on Spark.", "monthwise", arguments)
+
+
+def run_job(
+    jobs: Mapping[str, Callable], description: str, program: str, arguments: Sequence[str] | None = None
+) -> None:
+    """Run the job that the arguments name, and save its result or show the first rows."""
+    options = vars(build_parser(jobs, description, program).parse_args(arguments))
+    job, local_cores, result_path = jobs[options.pop("job")], options.pop("local"), options.pop("save_result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("monthwise").setLevel(logging.INFO)
     result = job(get_session(local_cores), **options)
@@ -32,14 +39,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable] = JOBS, description: str | None = None, program: str | None = None
+) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="monthwise", description="Monthly market series and forecasts on Spark.")
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+    for name, job in jobs.items():
+        details = inspect.getdoc(job)
+        summary = details.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=details)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
         command.add_argument("--save-result", metavar="PATH", help="a new folder for the returned rows")

@@ -6,41 +6,24 @@ it can be built beside its replica and compared later or elsewhere. The audit st
 branches that differ: intact replicas cost one comparison.
 """
 
-import io
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from monthwise.llm.warc_records import split_records
+from monthwise.llm.warc_leaves import PART_BYTES, hash_records
 from monthwise.session import small_table
-from monthwise.storage.files import locate
 from monthwise.storage.folder import Folder, materialize
 
 NODE = ["file", "offset"]
-LEAF = pa.schema(
-    {
-        "file": pa.string(),
-        "offset": pa.int64(),
-        "length": pa.int64(),
-        "digest": pa.binary(),
-        "readable": pa.bool_(),
-        "record_id": pa.string(),
-        "target_uri": pa.string(),
-    }
-)
 FINDINGS = (
     "file string, finding string, record_id string, target_uri string, offset bigint, length bigint, "
     "sha256 string, replica_offset bigint, replica_length bigint, replica_sha256 string"
 )
 LAYOUT_NOTE = "_layout.json"
-FILE_GROUPS, READ_BUFFER_BYTES, LEAVES_PER_BATCH = 4096, 4 << 20, 10_000
+FILE_GROUPS = 4096
 
 
 @dataclass(frozen=True)
@@ -52,17 +35,22 @@ class FixityTree:
 
     @classmethod
     def build(
-        cls, spark: SparkSession, archive_dir: str, tree_dir: str, range_bytes: Sequence[int] = (1 << 18, 1 << 24)
+        cls,
+        spark: SparkSession,
+        archive_dir: str,
+        tree_dir: str,
+        range_bytes: Sequence[int] = (1 << 18, 1 << 24),
+        part_bytes: int = PART_BYTES,
     ) -> Self:
         """Hash all ``.warc`` and ``.warc.gz`` files under ``archive_dir``, and store the tree in ``tree_dir``.
 
-        Each file is streamed by one task, so files and records may have any size. ``range_bytes`` are the widths
-        of the offset ranges from the lowest level up. An empty file counts as absent, and a folder without
-        archives has an empty tree.
+        ``range_bytes`` are the widths of the offset ranges from the lowest level up. Files and records may have any
+        size: tasks stream them in parts of ``part_bytes``, which never changes the tree. An empty file counts as
+        absent, and a folder without archives has an empty tree.
         """
         tree = cls(Folder(spark, tree_dir), tuple(range_bytes))
         tree.folder.write_note(LAYOUT_NOTE, None)
-        nodes = tree.folder.save("level-0", _leaves(spark, archive_dir))
+        nodes = tree.folder.save("level-0", hash_records(spark, archive_dir, part_bytes))
         for level, parent in enumerate(tree.parents(), start=1):
             children = F.sort_array(F.collect_list(F.struct(*NODE, "digest")))
             digest = F.unhex(F.sha2(F.to_json(children), 256))
@@ -116,25 +104,6 @@ def audit_replica(original: FixityTree, replica: FixityTree) -> DataFrame:
     return _findings(suspects)
 
 
-def _leaves(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Spark lists the files and deals them out by size, but doesn't load them, as their content isn't selected."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    uri, root = F.col("_metadata.file_path"), Folder(spark, archive_dir).uri_path()
-    inside = F.regexp_replace(uri, f"^[^/]*(//[^/]*)?{re.escape(root)}/", "")
-    name = F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B")))
-    files = reader.load(archive_dir).select(name.alias("file"), uri.alias("uri"))
-    return files.mapInArrow(_hash_files, from_arrow_schema(LEAF))
-
-
-def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archive in (row for batch in batches for row in batch.to_pylist()):
-        file_system, path = locate(archive["uri"])
-        with file_system.open_input_file(path) as raw, io.BufferedReader(raw, READ_BUFFER_BYTES) as file:
-            leaves = ({"file": archive["file"], **record._asdict()} for record in split_records(file, raw.size()))
-            while some := list(islice(leaves, LEAVES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(some, LEAF)
-
-
 def _mismatches(expected: DataFrame, found: DataFrame) -> DataFrame:
     expected = expected.select(*NODE, F.struct("*").alias("expected"))
     found = found.select(*NODE, F.struct("*").alias("found"))

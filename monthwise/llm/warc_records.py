@@ -22,25 +22,32 @@ class Record(NamedTuple):
     target_uri: str | None
 
 
-def split_records(file: BinaryIO, size: int) -> Iterator[Record]:
-    """The file's plain or individually gzipped records, in order.
+def split_records(file: BinaryIO, size: int, start: int = 0, stop: int | None = None) -> Iterator[Record]:
+    """The plain or individually gzipped records that begin from ``start`` up to ``stop``, in order.
 
     Bytes that belong to no intact record come out as one unreadable stretch up to the next record. So every
-    byte is hashed exactly once, and damage to one record never hides those after it.
+    byte is hashed exactly once, and damage to one record never hides those after it. A stretch goes with the
+    record before it, or else with the start of the file, and both may reach beyond ``stop``.
     """
-    done = offset = 0
-    while offset < size:
-        parsed = _parse(file, offset, size)
-        if parsed is None:
-            offset = _next_start(file, offset + 1, size)
-            continue
-        end, fields = parsed
+    stop = size if stop is None else min(stop, size)
+    offset, end, fields = _next_record(file, start, stop if start else size, size)
+    if start == 0 < offset:
+        yield _stretch(file, 0, offset, {})
+    while offset < stop:
+        yield _stretch(file, offset, end, fields)
+        done = end
+        offset, end, fields = _next_record(file, done, size, size)
         if done < offset:
             yield _stretch(file, done, offset, {})
-        yield _stretch(file, offset, end, fields)
-        done = offset = end
-    if done < size:
-        yield _stretch(file, done, size, {})
+
+
+def _next_record(file: BinaryIO, offset: int, stop: int, size: int) -> tuple[int, int, dict[str, str]]:
+    """The offset, end and header fields of the next intact record; an empty one at ``stop`` if none begins before."""
+    while offset < stop:
+        if parsed := _parse(file, offset, size):
+            return offset, *parsed
+        offset = _next_start(file, offset + 1, stop)
+    return stop, stop, {}
 
 
 def _parse(file: BinaryIO, offset: int, size: int) -> tuple[int, dict[str, str]] | None:
@@ -80,11 +87,11 @@ def _header_fields(head: bytes) -> dict[str, str]:
     return fields if re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")) else {}
 
 
-def _next_start(file: BinaryIO, offset: int, size: int) -> int:
-    for start in range(offset, size, CHUNK_BYTES):
+def _next_start(file: BinaryIO, offset: int, stop: int) -> int:
+    for start in range(offset, stop, CHUNK_BYTES):
         if found := RECORD_START.search(_read(file, start, CHUNK_BYTES + len(WARC_MAGIC))):
             return start + found.start()
-    return size
+    return stop
 
 
 def _stretch(file: BinaryIO, start: int, end: int, fields: dict[str, str]) -> Record:

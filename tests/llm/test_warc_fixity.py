@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from monthwise.llm.warc_fixity import FixityTree, audit_replica
+from monthwise.llm.warc_leaves import hash_records
 from monthwise.llm.warc_records import split_records
 from tests.llm.support import prose, repeatable
 from tests.support import rows_of
@@ -60,6 +61,22 @@ def test_one_flipped_bit_changes_one_leaf(packed, victim, place):
     assert [number for number in range(5) if before[number].digest != after[number].digest] == [victim]
 
 
+@pytest.mark.parametrize("part_bytes", [97, 1500])
+def test_parts_give_the_leaves_of_one_pass_even_inside_nested_archives(spark, tmp_path, part_bytes):
+    inner = b"".join(record(f"inner{number}", packed=number % 2) for number in range(12))
+    after = [record(f"after{number}", packed=False) for number in range(8)]
+    # Read from inside its host, this header claims the following records as its body.
+    greedy = f"WARC/1.0\r\nContent-Length: {sum(map(len, after))}\r\n\r\n".encode()
+    hosts = [record("host", inner, packed=False), record("trap", b" " * 1500 + greedy, packed=False)]
+    data = b"".join([b"junk" * 500, record("a"), *hosts, *after, flipped(record("b"), 50), record("c"), bytes(3000)])
+    (tmp_path / "large.warc").write_bytes(data)
+    expected = [("large.warc", *leaf) for leaf in split_records(io.BytesIO(data), len(data))]
+    leaves = hash_records(spark, str(tmp_path), part_bytes).orderBy("offset").collect()
+    assert list(map(tuple, leaves)) == expected
+    names = [None, "a", "host", "trap", *[f"after{number}" for number in range(8)], None, "c", None]
+    assert [leaf.record_id for leaf in leaves] == names
+
+
 def test_every_kind_of_damage_is_located(spark, files, original, tmp_path):
     a, b = list(files["a.warc.gz"]), list(files["day=1/b + é.warc"])
     a[7], a[59] = flipped(a[7], 50), a[59][:30]

@@ -5,6 +5,8 @@ Both sides are dealt into blocks of bounded size, each pair of blocks is searche
 
 The candidates' blocks are searched in growing waves, and each wave starts from every query's k-th best score so far.
 So the more candidates there are, the larger the share that the bounds rule out, and most tasks report next to nothing.
+Waves stop growing at a fixed number of tiles per core, and each is stored. That bounds the copies of blocks that one
+shuffle holds, and the work that is done again after an executor is lost.
 """
 
 import math
@@ -24,7 +26,7 @@ from monthwise.session import small_table
 from monthwise.storage.folder import materialize
 
 TILE = ["query_block", "candidate_block"]
-WAVE_GROWTH = 4
+WAVE_GROWTH, MAX_WAVE_FACTOR = 4, 32
 
 
 def search_top_k(
@@ -98,11 +100,11 @@ def _in_blocks(rows: DataFrame, name: str, block_components: int) -> tuple[DataF
 
 
 def _waves(n_blocks: int, first_size: int) -> Iterator[range]:
-    """All blocks, in runs that multiply the number searched so far by ``WAVE_GROWTH``."""
+    """All blocks, in runs that multiply the number searched so far, up to ``MAX_WAVE_FACTOR`` times the first."""
     start, stop = 0, first_size
     while start < n_blocks:
         yield range(start, min(stop, n_blocks))
-        start, stop = stop, stop * WAVE_GROWTH
+        start, stop = stop, min(stop * WAVE_GROWTH, stop + first_size * MAX_WAVE_FACTOR)
 
 
 def _tiles(rows: DataFrame, other_side: str, blocks: range) -> GroupedData:

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from monthwise.llm import top_k
 from monthwise.llm.segment_bounds import LARGEST_SCORE, BlockSearch, Summarised
 from monthwise.llm.top_k import search_top_k
 from tests.llm.support import table, with_clashing_columns
@@ -66,6 +67,13 @@ def test_a_tie_goes_to_the_smaller_id_whichever_wave_finds_it(spark, component):
     assert rows_of(found.select("rank", "vec_id")) == [(rank, rank) for rank in range(1, 7)]
 
 
+def test_waves_cover_every_block_once_and_stop_growing():
+    waves = list(top_k._waves(100_000, first_size=3))
+    assert [block for wave in waves for block in wave] == list(range(100_000))
+    assert [len(wave) for wave in waves[:3]] == [3, 9, 36]
+    assert max(map(len, waves)) == 3 * top_k.MAX_WAVE_FACTOR
+
+
 def test_odd_rows(spark):
     unusable = [(None, [9.0]), (5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [math.inf])]
     rows = [(0, [1.0, 2.0]), (1, [0.5]), (1, [0.5]), (1, [3.0]), (2, []), (3, [1.0, 1.0, *[5.0] * 5000]), *unusable]

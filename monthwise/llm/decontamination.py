@@ -1,8 +1,9 @@
 """Find passages of benchmark items in training documents, by winnowing.
 
 Within every window of words, the k-gram with the smallest hash is a fingerprint. Equal windows choose the same
-one, so no shared window is missed. Fingerprints of documents and items are joined, and each hit is extended word
-by word in both directions. As that compares the words themselves, hash collisions can't cause a false hit.
+one, so no shared window is missed. Fingerprints of documents and items are joined, and each hit is extended in both
+directions into the windows around it. These are matched by their words, so hash collisions can't cause a false hit.
+A hit is extended once, not once per item: a stock phrase of many documents and many items never pairs them all.
 
 Before the join, a bit filter of bounded size drops most document fingerprints that no item has. So the corpus is
 read once and hardly any of it is shuffled, while the benchmark may have any size.
@@ -30,8 +31,7 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS_PER_FINGERPRINT, MAX_FILTER_BITS = 4096, 1 << 28
 HITS_PER_LANE = 50_000
 
-WORDS = pa.list_(pa.binary())
-SEED = pa.struct({"fingerprint": pa.int64(), "position": pa.int32(), "before": WORDS, "onward": WORDS})
+SEED = pa.struct({"fingerprint": pa.int64(), "position": pa.int32(), "context": pa.list_(pa.string())})
 WINNOWED = pa.struct({"n_words": pa.int64(), "seeds": pa.list_(SEED)})
 
 
@@ -70,7 +70,9 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """All rows, unchanged, but those that :func:`find_contamination` marks as contaminated."""
-    overlaps = _overlaps(docs, benchmark, window, gram, min_percent, id_col, text_col)
+    # Without their ids, all items that share a window are one match.
+    anonymous = benchmark.select(F.lit(0).alias("item_id"), "text")
+    overlaps = _overlaps(docs, anonymous, window, gram, min_percent, id_col, text_col)
     # With its size known, Spark broadcasts the list if it is small, and then no text is shuffled.
     contaminated = materialize(overlaps.where("contaminated").select("doc"))
     return keyed_rows(docs, id_col, text_col).join(contaminated, "doc", "left_anti").select("row.*")
@@ -101,7 +103,7 @@ def _overlaps(
 
     winnowed = map_texts(text_col, of_document, WINNOWED).alias("text")
     scanned = materialize(docs.select(document_key(id_col, text_col).alias("doc"), winnowed).select("doc", "text.*"))
-    hits = _extend(scanned.select("doc", F.inline("seeds")), items)
+    hits = _matches(scanned.select("doc", F.inline("seeds")), items)
     words = F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))))
     per_doc = hits.groupBy("doc").agg(words.alias("words"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     hit = F.coalesce("words", F.array())
@@ -115,22 +117,22 @@ def _overlaps(
     )
 
 
-def _extend(seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Join fingerprints, and keep the hits that grow to a whole window, with their first and last word."""
-    items = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    hits = salted_join(seeds, items, "fingerprint", F.xxhash64("doc", "position"), HITS_PER_LANE, multiplies=False)
-    return hits.select(
-        "doc",
-        "item_id",
-        "window",
-        (F.col("position") - _common_prefix("before", "item_before")).alias("first"),
-        (F.col("position") + _common_prefix("onward", "item_onward") - 1).alias("last"),
-    ).where(F.col("last") - F.col("first") + 1 >= F.col("window"))
+def _matches(seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Join fingerprints, extend the hits, and keep the windows that an item has, with their first and last word."""
+    salt = F.xxhash64("doc", "position")
+    fingerprints = items.select("fingerprint", "window").distinct()
+    hits = salted_join(seeds, fingerprints, "fingerprint", salt, HITS_PER_LANE, multiplies=False)
+    wanted = _extend(items).select("passage", "item_id").distinct()
+    matches = salted_join(_extend(hits), wanted, "passage", salt, HITS_PER_LANE, multiplies=False)
+    first = F.col("position") + F.col("shift")
+    return matches.select("doc", "item_id", first.alias("first"), (first + F.col("window") - 1).alias("last"))
 
 
-def _common_prefix(left: str, right: str) -> Column:
-    equal = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
-    return F.array_position(F.array_append(equal, False), False).cast("int") - 1
+def _extend(seeds: DataFrame) -> DataFrame:
+    """Every window that holds a seed's k-gram, as a ``passage`` that begins ``shift`` words into the context."""
+    spare = F.size("context") - F.col("window")
+    shifted = seeds.where(spare >= 0).withColumn("shift", F.explode(F.sequence(F.lit(0), spare)))
+    return shifted.withColumn("passage", F.array_join(F.slice("context", F.col("shift") + 1, F.col("window")), " "))
 
 
 def _spans(positions: Column) -> Column:
@@ -164,7 +166,10 @@ def _winnow_texts(
     has_windows: Callable[[np.ndarray, int], np.ndarray],
     bit_filter: np.ndarray,
 ) -> pa.Array:
-    """Each text's word count, and its fingerprints that pass the filter, with the words that can share a window."""
+    """Each text's word count, and its fingerprints that pass the filter.
+
+    A fingerprint's context is all the words that can share a window with it, and its position that of the first.
+    """
     split = [text.translate(WORD_BYTES).split() for text in texts.cast(pa.large_binary()).to_pylist()]
     n_words = np.array([len(words) for words in split])
     hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(split)), np.uint64, n_words.sum())
@@ -181,6 +186,6 @@ def _winnow_texts(
         for fingerprint, position in zip(fingerprints[passed].tolist(), positions[passed].tolist(), strict=True):
             words = split[text_of[position]]
             at = len(words) - int(words_left[position])
-            before = words[max(at - reach, 0) : at]
-            seeds[text_of[position]].append((fingerprint, at, before[::-1], words[at : at + window]))
+            first = max(at - reach, 0)
+            seeds[text_of[position]].append((fingerprint, first, words[first : at + window]))
     return pa.array(list(zip(n_words.tolist(), seeds, strict=True)), WINNOWED)

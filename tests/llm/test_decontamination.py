@@ -56,6 +56,14 @@ def test_five_percent_is_the_first_contaminated_share(spark):
     assert rows_of(found.select("doc_id", "n_hit", "contaminated")) == [(0, 13, True), (1, 13, False), (2, 0, False)]
 
 
+def test_a_stock_phrase_of_all_items_and_documents_hits_only_where_it_goes_on_alike(spark):
+    phrase = prose(12, "stock")
+    items = table(spark, [(number, f"{phrase} item{number} end") for number in range(3000)], ITEMS)
+    docs = numbered(spark, [f"{phrase} item17", *[f"{phrase} text{number}" for number in range(3000)]])
+    found = find_contamination(docs, items).where("n_hit > 0")
+    assert rows_of(found.select("doc_id", "n_hit", "item_ids")) == [(0, 13, [17])]
+
+
 def test_odd_rows(spark):
     rows = [(None, "Word"), (1, None), (2, ""), (3, "no id"), (3, "no id"), (4, prose(300_000, 1) + " word")]
     docs = with_clashing_columns(table(spark, rows), "n_hit", "item_id", "contaminated")

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthwise.storage.folder import Folder
+
 MAX_BLOCKS = 1 << 20
 
 
@@ -66,3 +68,26 @@ def assign_shards(
     numbered = placed.join(F.broadcast(blocks), ["shard", "block"], "left").withColumn("slot", slot)
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
     return numbered.select(row.alias("row")).select("row.*")
+
+
+def write_shards(records: DataFrame, path: str, weights: Mapping[int, float], key_col: str = "doc_id") -> DataFrame:
+    """Store the result of :func:`assign_shards` as Parquet under ``shards/shard=N``, and return the stored rows.
+
+    The records are shuffled once. Many tasks write a shard, and each of its files is in the order of the slots.
+    Existing shards are refused.
+    """
+    folder = Folder(records.sparkSession, path)
+    if folder.names("shards"):
+        raise FileExistsError(f"{path} already holds shards")
+    placed = assign_shards(records, weights, key_col).sortWithinPartitions("shard", "slot")
+    return folder.save("shards", placed, partition_by=["shard"], large_rows=True)
+
+
+def records_to_move(placed: DataFrame, weights: Mapping[int, float], key_col: str = "doc_id") -> DataFrame:
+    """The records that new weights take out of their ``shard``, each with its ``new_shard``. Nothing is shuffled.
+
+    A record whose shard is null always moves, and repeated ones move together. Other columns pass through, but one
+    named ``new_shard`` is replaced.
+    """
+    redrawn = placed.withColumn("new_shard", rendezvous_shard(key_col, weights))
+    return redrawn.where("shard IS DISTINCT FROM new_shard")

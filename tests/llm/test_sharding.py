@@ -4,11 +4,12 @@ import math
 import struct
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from xxhash import xxh64_intdigest
 
 from monthwise.llm.queries import shard_assignment
-from monthwise.llm.sharding import assign_shards, equal_weights, rendezvous_shard
+from monthwise.llm.sharding import assign_shards, equal_weights, records_to_move, rendezvous_shard, write_shards
 from tests.llm.support import physical_plan, table, with_clashing_columns
 
 WEIGHTS, N_KEYS = {0: 1.0, 1: 2.0, 5: 0.5, 9: 4.5}, 20_000
@@ -59,6 +60,21 @@ def test_slots_do_not_depend_on_the_number_of_blocks(spark):
     assert sorted(narrow) == sorted(wide)
 
 
+def test_stored_shards_are_in_slot_order_and_give_up_records_only_to_a_new_shard(spark, tmp_path):
+    rows = [(None, None), (1, ""), (1, ""), *[(number, str(number)) for number in range(2, 2000)]]
+    docs = with_clashing_columns(table(spark, rows), "shard", "new_shard")
+    stored = write_shards(docs, str(tmp_path), WEIGHTS)
+    assert Counter(stored.collect()) == Counter(assign_shards(docs, WEIGHTS).collect())
+    files = [pq.ParquetFile(path).read()["slot"].to_pylist() for path in tmp_path.glob("shards/shard=*/*.parquet")]
+    assert sum(map(len, files)) == len(rows) and all(slots == sorted(slots) for slots in files)
+    moving = records_to_move(stored, WEIGHTS | {3: 2.0}).collect()
+    assert {row.new_shard for row in moving} == {3} and len(moving) / len(rows) == pytest.approx(0.2, abs=0.03)
+    assert records_to_move(stored, WEIGHTS).isEmpty()
+    assert write_shards(docs.limit(0), str(tmp_path / "empty"), WEIGHTS).collect() == []
+    with pytest.raises(FileExistsError):
+        write_shards(docs, str(tmp_path), WEIGHTS)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a"), (None, None), (1, ""), (1, ""), (2, "x" * 3_000_000), *[(7, str(n)) for n in range(500)]]
     docs = with_clashing_columns(table(spark, rows), "shard", "slot").selectExpr("*", "map(1, 2) AS unhashable")

@@ -3,6 +3,8 @@
 Texts, spans and token ids are reported by their counts and checksums. Call the operators for the things themselves.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from monthwise.llm.simhash import group_near_duplicates
 from monthwise.llm.token_files import read_token_files, write_token_files
 from monthwise.llm.tokens import TOKEN
 from monthwise.llm.top_k import all_finite, search_top_k
+from monthwise.llm.warc_fixity import FixityTree, audit_replica
 from monthwise.storage.folder import output_folder
+from monthwise.storage.stages import run_together
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -61,6 +65,19 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def damaged_records(
+    spark: SparkSession, data_dir: str, replica_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """The records in which a replica differs from the WARC archives in the data folder's ``original``.
+
+    The replica is by default the ``replica`` beside them. Both Merkle trees are kept under ``output_dir``.
+    """
+    folder = output_folder(spark, output_dir)
+    archives = {"original_tree": f"{data_dir}/original", "replica_tree": replica_dir or f"{data_dir}/replica"}
+    builds = [partial(FixityTree.build, spark, path, (folder / tree).path) for tree, path in archives.items()]
+    return audit_replica(*run_together(spark, *builds))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over 3-word shingles, and its group under links of at most 2 differing bits."""
     groups = group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.cli import run_job
 from monthwise.llm.corpus import read_corpus_table
 from monthwise.llm.decontamination import drop_contaminated
 from monthwise.llm.language_id import has_letter, identify_language
@@ -88,3 +89,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str | None = None, resum
 
     run_stages(folder, {name: partial(apply, number) for number, name in enumerate(names)}, resume)
     return folder.load(names[-1])
+
+
+if __name__ == "__main__":
+    run_job({"run": run}, "From raw documents to packed training sequences.", "corpus_pipeline.py")

@@ -55,6 +55,8 @@ def map_texts(
         for texts in batches:
             for part in slices(byte_lengths(texts), slice_bytes):
                 yield function(texts[part])
+        # The worker outlives the task, and would keep Arrow's freed memory through all later stages.
+        pa.default_memory_pool().release_unused()
 
     # The function is pure. The mark only keeps the optimizer from running it once more inside a later filter.
     return F.arrow_udf(apply, from_arrow_type(result_type)).asNondeterministic()(readable(text))

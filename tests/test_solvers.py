@@ -1,5 +1,7 @@
 """The numerical steps, against brute force and optimality certificates."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
@@ -127,6 +129,28 @@ def test_a_cut_back_forest_equals_one_grown_with_those_limits(limits, n_rows, wi
     np.testing.assert_array_equal(tree_values(cut_back(large, limits), new_x)[:50], tree_values(small, new_x))
 
 
+def test_a_whole_forest_is_searched_in_the_growers_own_memory_and_equals_its_single_trees():
+    random = np.random.default_rng(4)
+    x, targets = random.normal(size=(100, 200)).round(1), np.tile(random.normal(size=100), (100, 1))
+    copies, preference = random.multinomial(100, np.full(100, 0.01), 100), 1 + random.random((100, 200))
+    grower = TreeGrower(x, Limits())
+    tracemalloc.start()
+    forest = grower.grow(targets, copies, preference)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * np.count_nonzero(copies) * x.shape[1]
+    for tree in ([0], [41], [99]):
+        alone = grower.grow(targets[tree], copies[tree], preference[tree])
+        np.testing.assert_array_equal(tree_values(forest, x)[tree], tree_values(alone, x))
+
+
+def test_a_tree_with_too_many_nodes_for_narrow_sort_keys_still_separates_all_rows():
+    random = np.random.default_rng(5)
+    x, y = random.normal(size=(5000, 2)), random.normal(size=5000)
+    trees = TreeGrower(x, Limits()).grow(y[None], np.ones((1, 5000), int), np.ones((1, 2)))
+    np.testing.assert_array_equal(tree_values(trees, x)[0], y)
+
+
 def test_boosting_matches_tree_by_tree_fitting_and_ignores_other_rows():
     random = np.random.default_rng(2)
     x, y = random.integers(0, 4, (30, 3)).astype(float), random.normal(size=30)

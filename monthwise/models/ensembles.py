@@ -153,9 +153,9 @@ def grow_boosted(x: np.ndarray, y: np.ndarray, subsets: np.ndarray, min_leaf: in
     grower, copies = TreeGrower(x, Limits(BOOSTED_DEPTH, min_leaf=min_leaf)), subsets.astype(int)
     bases = np.array([centered(y[subset])[1] for subset in subsets])
     predicted = bases[:, None].repeat(len(y), axis=1)
-    stages = []
+    stages, roots = [], {}
     for preference in preferences.repeat(len(subsets), axis=1):
-        stages.append(grower.grow(y - predicted, copies, preference))
+        stages.append(grower.grow(y - predicted, copies, preference, roots))
         predicted += LEARNING_RATE * tree_values(stages[-1], x)
     return first_tree(joined(stages)) | {"base": bases[0], "scale": LEARNING_RATE}, predicted
 

@@ -59,11 +59,12 @@ class TreeGrower:
         # All batches work in these arrays, because getting fresh memory takes longer than the arithmetic.
         self._space = np.empty((4, (self.batch_entries + len(x)) * self.varying.size), np.int64)
 
-    def grow(self, targets: np.ndarray, copies: np.ndarray, preference: np.ndarray) -> Trees:
+    def grow(self, targets: np.ndarray, copies: np.ndarray, preference: np.ndarray, roots: dict | None = None) -> Trees:
         """Grow a tree for each row of the arguments.
 
         ``copies`` says how often each row of ``x`` is in the tree's sample, at most ``len(x)`` in all. Of
         features that split equally well, a tree takes the one with its highest positive ``preference``.
+        Calls with the same ``copies`` may share a dictionary of ``roots``, so that only the first sorts their rows.
         """
         node, row = np.nonzero(copies)
         weight, target = copies[node, row], targets[node, row]
@@ -78,12 +79,15 @@ class TreeGrower:
             if self.varying.size and tried.any():
                 inside = np.flatnonzero(tried[node])
                 place, share = (tried.cumsum() - 1)[node[inside]], residual[inside] / impurity[node[inside]]
-                best = self._best_splits(place, row[inside], weight[inside], share, tree[tried], preference)
+                known = None if levels else roots
+                best = self._best_splits(place, row[inside], weight[inside], share, tree[tried], preference, known)
                 splits[tried], feature[tried], threshold[tried] = best
             first_child = 2 * splits.cumsum() - 2
             jump = splits * (n_nodes - np.arange(n_nodes) + first_child)
             levels.append((tree, depth, size, value, feature, threshold, jump))
 
+            if not splits.any():
+                break
             if not splits.all():
                 going_on = np.flatnonzero(splits[node])
                 node, row, weight, target = node[going_on], row[going_on], weight[going_on], target[going_on]
@@ -99,6 +103,7 @@ class TreeGrower:
         share: np.ndarray,
         tree: np.ndarray,
         preference: np.ndarray,
+        known: dict[bytes, Cuts] | None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each node: whether it can be split, and the feature and threshold that remove the most error.
 
@@ -109,7 +114,12 @@ class TreeGrower:
         packed = (np.rint(share * unit).astype(np.int64) << self.count_bits) + weight
         can_split, chosen, sides = np.empty(len(tree), bool), np.empty(len(tree), int), np.empty((2, len(tree)), int)
         for entries, nodes in self._batches(node, tree):
-            cuts, running = self._cuts(node[entries] - nodes.start, row[entries], weight[entries], packed[entries])
+            if known and (cuts := known.get(tree[nodes].tobytes())):
+                running = self._running_sums(cuts.order, cuts.start, packed[entries])
+            else:
+                cuts, running = self._cuts(node[entries] - nodes.start, row[entries], weight[entries], packed[entries])
+                if known is not None:
+                    known[tree[nodes].tobytes()] = Cuts(*map(np.copy, cuts))
             gain = self._gains(running, cuts.balance)
             best_at_cut = gain.max(axis=0)
             best = np.maximum.reduceat(best_at_cut, cuts.start)

@@ -1,6 +1,7 @@
 """The numerical steps, against brute force and optimality certificates."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -163,6 +164,13 @@ def test_boosting_matches_tree_by_tree_fitting_and_ignores_other_rows():
     np.testing.assert_allclose(predictions[0, :24], expected, atol=1e-9)
 
 
+def test_boosting_sorts_the_rows_of_its_roots_only_once():
+    random, sort = np.random.default_rng(6), TreeGrower._sort_by_each_feature
+    with patch.object(TreeGrower, "_sort_by_each_feature", autospec=True, side_effect=sort) as sorts:
+        grow_boosted(random.normal(size=(60, 4)), random.normal(size=60), np.ones((1, 60), bool))
+    assert sorts.call_count == 1 + 100 * 2
+
+
 def test_lstm_gradient_matches_finite_differences():
     random = np.random.default_rng(3)
     sequences, labels = random.normal(size=(5, 4, 3)), random.normal(size=5)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from monthwise.jobs import JOBS
+from monthwise.plans.data_folders import prepare_series, read_folder_months
 
 
 def plan_of(result, capsys) -> str:
@@ -12,6 +13,12 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def n_shuffles_of(column: str, result, capsys) -> int:
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(result, capsys), re.MULTILINE)
+    assert shuffled
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in shuffled)
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [
@@ -50,3 +57,7 @@ def test_filters_reach_the_scan(spark, awkward_dir, capsys, name, pushed):
 
 def test_unused_price_columns_are_not_read(spark, awkward_dir, capsys):
     assert "open_price" not in plan_of(JOBS["daily_oil_in_local_currency"](spark, awkward_dir), capsys)
+
+
+def test_series_get_their_history_after_the_last_shuffle(spark, awkward_dir, capsys):
+    assert n_shuffles_of("lag_1", prepare_series(read_folder_months(spark, awkward_dir), "inner"), capsys) == 0

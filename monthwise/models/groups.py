@@ -48,11 +48,13 @@ def per_group(
     columns: Sequence[str] = (),
     order: Sequence[str] = ("month_start",),
     slow: bool = False,
+    partitioned: bool = False,
 ) -> DataFrame:
     """The keys and the records, shaped as in ``schema``, that ``step`` gives for each key's examples.
 
     A key has one example per month, so the calendar bounds a group. Only the label, the features and the
-    named ``columns`` are shuffled. Steps are deterministic, so a retried task gives the same records.
+    named ``columns`` are shuffled, and nothing is if the examples come ``partitioned`` by some of the keys. Steps
+    are deterministic, so a retried task gives the same records.
 
     One key never stops the others. If its arithmetic breaks down or gives a number that isn't finite, it gets a
     single row with the reason in the column ``failure``, which is null in all other rows.
@@ -66,7 +68,8 @@ def per_group(
         return pa.Table.from_pylist([key | record for record in _attempt(step, group)], arrow_schema)
 
     needed = examples.select(*keys, *order, "label", "features", *columns)
-    return spread(needed, keys, SLOW_TASKS_PER_CORE if slow else 1).groupBy(*keys).applyInArrow(run, result)
+    placed = needed if partitioned else spread(needed, keys, SLOW_TASKS_PER_CORE if slow else 1)
+    return placed.groupBy(*keys).applyInArrow(run, result)
 
 
 def succeeded(models: DataFrame) -> DataFrame:

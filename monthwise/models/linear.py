@@ -1,7 +1,7 @@
 """Linear models per key: least squares, ridge, lasso and support-vector regression.
 
 A fitted model is a row with an ``intercept`` and an array of ``weights``. Scoring is a join and a column
-expression, and needs no Python.
+expression, and needs no Python. Examples that come ``partitioned`` by their keys are fitted where they are.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -35,14 +35,18 @@ def fit_least_squares(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _fit(examples, keys, ordinary)
 
 
-def fit_ridge(examples: DataFrame, keys: Sequence[str], penalty: float = RIDGE_PENALTY) -> DataFrame:
+def fit_ridge(
+    examples: DataFrame, keys: Sequence[str], penalty: float = RIDGE_PENALTY, partitioned: bool = False
+) -> DataFrame:
     """Minimise the summed squared errors plus ``penalty`` times the summed squared weights."""
-    return _fit(examples, keys, ridge, penalty)
+    return _fit(examples, keys, ridge, penalty, partitioned=partitioned)
 
 
-def fit_lasso(examples: DataFrame, keys: Sequence[str], alpha: float = LASSO_ALPHA) -> DataFrame:
+def fit_lasso(
+    examples: DataFrame, keys: Sequence[str], alpha: float = LASSO_ALPHA, partitioned: bool = False
+) -> DataFrame:
     """Minimise half the mean squared error plus ``alpha`` times the summed absolute weights."""
-    return _fit(examples, keys, lasso, alpha)
+    return _fit(examples, keys, lasso, alpha, partitioned=partitioned)
 
 
 def fit_svr(
@@ -53,7 +57,11 @@ def fit_svr(
 
 
 def tune_lasso(
-    examples: DataFrame, keys: Sequence[str], folds: Folds = LASSO_FOLDS, alphas: Sequence[float] | None = None
+    examples: DataFrame,
+    keys: Sequence[str],
+    folds: Folds = LASSO_FOLDS,
+    alphas: Sequence[float] | None = None,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Score every ``alpha``, numbered by ``step_no`` from the largest down, and refit each key's best.
 
@@ -70,7 +78,8 @@ def tune_lasso(
     def refit(group: Group, best: Record) -> Record:
         return linear_record(*lasso(group.x, group.y, best["alpha"]))
 
-    return tune(examples, keys, folds, grid, refit, f"step_no int, alpha double, {LINEAR_SCHEMA}")
+    schema = f"step_no int, alpha double, {LINEAR_SCHEMA}"
+    return tune(examples, keys, folds, grid, refit, schema, partitioned=partitioned)
 
 
 def tune_svr(examples: DataFrame, keys: Sequence[str], folds: Folds = SVR_FOLDS) -> DataFrame:
@@ -122,12 +131,16 @@ def model_terms(models: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _fit(
-    examples: DataFrame, keys: Sequence[str], solve: Callable[..., tuple[np.ndarray, float]], *settings: float
+    examples: DataFrame,
+    keys: Sequence[str],
+    solve: Callable[..., tuple[np.ndarray, float]],
+    *settings: float,
+    partitioned: bool = False,
 ) -> DataFrame:
     def fit(group: Group) -> Iterator[Record]:
         yield linear_record(*solve(group.x, group.y, *settings))
 
-    return per_group(train_rows(examples), keys, fit, LINEAR_SCHEMA)
+    return per_group(train_rows(examples), keys, fit, LINEAR_SCHEMA, partitioned=partitioned)
 
 
 def _svr_or_mean(x: np.ndarray, y: np.ndarray, cost: float, epsilon: float) -> tuple[np.ndarray, float]:

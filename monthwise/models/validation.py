@@ -35,6 +35,7 @@ def tune(
     refit: Callable[[Group, Record], Record] | None,
     schema: str,
     slow: bool = False,
+    partitioned: bool = False,
 ) -> DataFrame:
     """One row per key and setting, with ``cv_mse``, the plain average of the folds' mean squared errors.
 
@@ -57,7 +58,8 @@ def tune(
             model = refit(group, setting) if refit and wins else {}
             yield setting | model | {"n_held": len(predictions[0]), "cv_mse": score, "is_best": wins}
 
-    return per_group(folds.assign(examples), keys, validate, f"{schema}, {SCORE_SCHEMA}", ["fold"], slow=slow)
+    scored = f"{schema}, {SCORE_SCHEMA}"
+    return per_group(folds.assign(examples), keys, validate, scored, ["fold"], slow=slow, partitioned=partitioned)
 
 
 def best_models(tuned: DataFrame) -> DataFrame:

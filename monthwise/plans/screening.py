@@ -9,13 +9,15 @@ from monthwise.models.linear import predict_linear, tune_lasso
 from monthwise.models.selection import rank_features
 from monthwise.models.validation import best_models
 from monthwise.operators.metrics import error_metrics
+from monthwise.operators.skew import spread
 from monthwise.operators.splits import held_out_rows
 from monthwise.plans.data_folders import TARGET_KEYS, folder_examples, folder_feature_names, transform_folders
 from monthwise.plans.modelling import save_fitted
+from monthwise.plans.panel import MARKET
 from monthwise.plans.studies import HOLDOUT_SHARE, INFLATION_SERIES, TUNED_DESIGN
 from monthwise.sources.series_folder import OUTPUT_PREFIX, read_series_files
 from monthwise.storage.exports import export_csv
-from monthwise.storage.folder import Folder, materialize, output_folder
+from monthwise.storage.folder import Folder, output_folder
 
 BROAD_SHARE, BROAD_ALPHAS = 0.25, (0.001, 0.01, 0.1, 1.0, 10.0)
 
@@ -36,8 +38,9 @@ def screen_targets(
     """
     folder = output_folder(spark, output_dir) / "target_screening"
     table = transform_folders(data_dir, folder, OUTPUT_PREFIX, "inner")
-    examples = materialize(folder_examples(table, targets, holdout_share))
-    tuned = best_models(tune_lasso(examples, TARGET_KEYS, TUNED_DESIGN.folds, alphas))
+    # Every target repeats its market's whole table, so the copies are made after the shuffle and never stored.
+    examples = folder_examples(spread(table, MARKET, n_rows=table.count()), targets, holdout_share)
+    tuned = best_models(tune_lasso(examples, TARGET_KEYS, TUNED_DESIGN.folds, alphas, partitioned=True))
     models = save_fitted(folder, "models", tuned.join(folder_feature_names(table, targets), TARGET_KEYS), TARGET_KEYS)
 
     selected = rank_features(models, TARGET_KEYS).where("selected")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,13 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def rows_passed_to(step: str, position: int, job: str, spark, data_dir: str):
+    """Run a job until it first calls ``step``, and give one of that call's arguments."""
+    with patch(f"monthwise.{step}", side_effect=InterruptedError) as stopped, pytest.raises(InterruptedError):
+        JOBS[job](spark, data_dir)
+    return stopped.call_args.args[position]
+
+
 def n_shuffles_of(column: str, result, capsys) -> int:
     shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(result, capsys), re.MULTILINE)
     assert shuffled
@@ -61,3 +69,8 @@ def test_unused_price_columns_are_not_read(spark, awkward_dir, capsys):
 
 def test_series_get_their_history_after_the_last_shuffle(spark, awkward_dir, capsys):
     assert n_shuffles_of("lag_1", prepare_series(read_folder_months(spark, awkward_dir), "inner"), capsys) == 0
+
+
+def test_screening_does_not_shuffle_a_folder_once_per_target(spark, awkward_dir, capsys):
+    models = rows_passed_to("plans.screening.save_fitted", 2, "screen_folder_targets", spark, awkward_dir)
+    assert n_shuffles_of("features", models, capsys) == 0

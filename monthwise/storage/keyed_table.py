@@ -46,8 +46,9 @@ class KeyedTable:
         """
         slots = scope.select(self._slot()).distinct().toArrow()[0].to_pylist()
         partitions = {slot // SLOTS_PER_PARTITION for slot in slots}
-        touched = self._newest(_among("_partition", partitions) & _among("_slot", slots))
-        return touched.join(scope.distinct(), scope.columns, "left_semi")
+        if set(scope.columns) != set(self.keys):
+            scope = scope.distinct()
+        return self._newest(_among("_partition", partitions) & _among("_slot", slots), scope)
 
     def replace(self, rows: DataFrame) -> None:
         """Start over with the given rows."""
@@ -86,11 +87,14 @@ class KeyedTable:
             self.replace(self.read())
         return stored.drop(*BOOKKEEPING)
 
-    def _newest(self, wanted: Column) -> DataFrame:
+    def _newest(self, wanted: Column, scope: DataFrame | None = None) -> DataFrame:
+        """Versions are compared after the join with ``scope``, so both share one shuffle."""
         versions = self._versions()
         if not versions:
             raise FileNotFoundError(f"nothing was written to {self.folder.path} yet")
         rows = reduce(DataFrame.unionByName, map(self.folder.load, versions)).where(wanted)
+        if scope is not None:
+            rows = rows.join(scope, scope.columns, "left_semi")
         if len(versions) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

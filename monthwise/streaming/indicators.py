@@ -1,19 +1,23 @@
 """Merge readiness and features from the stream of supplied series."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.dates import month_of
 from monthwise.functions.numeric import is_finite
+from monthwise.operators.clean import carried_forward
 from monthwise.operators.resample import INDICATOR, fill_calendar, keep_last, last_per_month, stamp_month_end
 from monthwise.operators.skew import spread
-from monthwise.operators.windows import with_history
+from monthwise.operators.windows import LAGS, ROLLING_SIZES, with_history
 from monthwise.plans.panel import INDICATORS
 from monthwise.plans.series import MONTH_KEYS, SERIES_KEYS
 from monthwise.storage.folder import Folder, materialized, output_folder
 from monthwise.storage.keyed_table import KeyedTable
 from monthwise.streaming.runner import BATCH_BYTES, backfill_stream, work_off
 
+# For so many months after its own, a value is part of the features.
+REACH = max(*LAGS, max(ROLLING_SIZES) - 1)
+
 
 def stream_complete_months(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
@@ -59,20 +63,30 @@ def maintain_readiness(observations: DataFrame, folder: Folder) -> DataFrame:
 
 
 def maintain_features(observations: DataFrame, folder: Folder) -> DataFrame:
-    """Recompute the series that a batch touches from their stored months, and upsert the rows that differ.
+    """Recompute the series that a batch touches from their stored months, and upsert the affected rows.
 
-    Each row keeps the date and load time of its value, so values and features change in a single write.
+    Each row keeps the date and load time of its value, so values and features change in a single write. The
+    values alone tell which rows are affected, so no feature is read back or shuffled.
     """
     table = KeyedTable(folder / "features", MONTH_KEYS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         with materialized(last_per_month(batch, SERIES_KEYS, INDICATOR)) as readings:
-            touched, months = readings.select(*SERIES_KEYS), readings
-            if table.exists():
-                stored = table.matching(touched).select(*readings.columns)
-                months = keep_last(readings.unionByName(stored), MONTH_KEYS, INDICATOR)
-            calendars = fill_calendar(spread(months, SERIES_KEYS), SERIES_KEYS)
-            table.sync(with_history(calendars, SERIES_KEYS), scope=touched)
+            stored = table.matching(readings.select(*SERIES_KEYS)) if table.exists() else readings.limit(0)
+            stored = stored.select(*readings.columns, F.struct(*INDICATOR).alias("stored"))
+            both = spread(readings.unionByName(stored, allowMissingColumns=True), SERIES_KEYS, n_rows=readings.count())
+            months = keep_last(both, MONTH_KEYS, INDICATOR, F.max("stored").alias("stored"))
+            calendars = _with_affected(fill_calendar(months, SERIES_KEYS))
+            table.upsert(with_history(calendars, SERIES_KEYS).where("affected").drop("affected"))
 
     work_off(observations, folder, apply_batch)
     return stamp_month_end(table.read().drop("obs_date", "loaded_at"))
+
+
+def _with_affected(calendars: DataFrame) -> DataFrame:
+    """Mark the months whose reading isn't the ``stored`` one, and those that look back on a changed value."""
+    timeline = Window.partitionBy(*SERIES_KEYS).orderBy("month_start")
+    changed = F.when(~F.col("stored.obs_value").eqNullSafe(F.col("obs_value")), F.col("month_start"))
+    looks_back = F.col("month_start") <= F.add_months(carried_forward(changed, timeline), REACH)
+    is_new = ~F.col("stored").eqNullSafe(F.struct(*INDICATOR))
+    return calendars.withColumn("affected", is_new | looks_back).drop("stored")

@@ -8,8 +8,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from monthwise.storage.exports import read_csv
+from monthwise.storage.folder import SCHEMA_NOTE
 from monthwise.storage.keyed_table import KeyedTable
 from monthwise.streaming import accuracy, indicators, prices, responses
 from monthwise.streaming.runner import file_stream
@@ -57,6 +59,24 @@ def test_a_revision_rewrites_only_its_month_and_those_that_look_back_on_it(spark
     assert rows_of(written) == [(2, "gold", month(number)) for number in range(30, 43)]
 
 
+def test_a_refresh_does_not_read_stored_features_back(spark, folder, tmp_path):
+    def deliver(number):
+        rows = [(1, "gold", month(number), 5.0 + number, LATE)]
+        write_rows(tmp_path / "landing" / f"{number}.parquet", "indicator_values", rows)
+        indicators.maintain_features(file_stream(spark, str(tmp_path / "landing"), "indicator_values"), folder)
+
+    deliver(0)
+    # Made up for the test: a stored feature is turned into text, so that reading it would fail.
+    table = folder / "features"
+    schema = table.schema_of("000000001-changes")
+    damaged = table.load("000000001-changes").withColumn("lag_3", F.lit("text")).localCheckpoint()
+    table.save("000000001-changes", damaged, ["_partition"])
+    (table / "000000001-changes").write_note(SCHEMA_NOTE, schema.jsonValue())
+    deliver(2)
+    written = table.load("000000002-changes").select("month_start", "obs_value", "lag_1")
+    assert rows_of(written) == [(month(1), None, 5.0), (month(2), 7.0, None)]
+
+
 def late_counts(folder):
     notes = folder / "daily_last_close" / "late_rows"
     return [notes.read_note(name)["n_late"] for name in notes.names()]

@@ -74,3 +74,8 @@ def test_series_get_their_history_after_the_last_shuffle(spark, awkward_dir, cap
 def test_screening_does_not_shuffle_a_folder_once_per_target(spark, awkward_dir, capsys):
     models = rows_passed_to("plans.screening.save_fitted", 2, "screen_folder_targets", spark, awkward_dir)
     assert n_shuffles_of("features", models, capsys) == 0
+
+
+def test_arimax_is_fitted_where_its_lags_were_made(spark, awkward_dir, capsys):
+    models = rows_passed_to("plans.outlook.save_fitted", 2, "arimax_forecast", spark, awkward_dir)
+    assert n_shuffles_of("features", models, capsys) == 1

@@ -1,11 +1,12 @@
 """Properties of the physical plans that the jobs depend on at scale."""
 
 import re
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
 from monthwise.jobs import JOBS
+from monthwise.plans import outlook
 from monthwise.plans.data_folders import prepare_series, read_folder_months
 
 
@@ -79,3 +80,9 @@ def test_screening_does_not_shuffle_a_folder_once_per_target(spark, awkward_dir,
 def test_arimax_is_fitted_where_its_lags_were_made(spark, awkward_dir, capsys):
     models = rows_passed_to("plans.outlook.save_fitted", 2, "arimax_forecast", spark, awkward_dir)
     assert n_shuffles_of("features", models, capsys) == 1
+
+
+def test_the_outlook_lasso_copies_rows_per_fit_after_the_shuffle(spark, awkward_dir, capsys):
+    with patch.multiple(outlook, _arimax=DEFAULT, _lstm=DEFAULT, _boosted=DEFAULT):
+        models = rows_passed_to("plans.outlook.save_fitted", 2, "four_model_outlook_run", spark, awkward_dir)
+    assert n_shuffles_of("left_out", models, capsys) == 0

@@ -56,6 +56,15 @@ def test_lasso_is_empty_from_the_largest_useful_alpha_on(problem):
     assert not lasso_path(x, y, np.array([largest_useful_alpha(x, y)]))[0].any()
 
 
+def test_a_lasso_step_does_not_solve_for_every_feature():
+    random = np.random.default_rng(7)
+    x, y = random.normal(size=(40, 60)), random.normal(size=40)
+    with patch.object(np.linalg, "solve", side_effect=np.linalg.solve) as solve:
+        (weights,), (intercept,) = lasso_path(x, y, np.array([0.01]))
+    assert max(call.args[1].shape[1] for call in solve.call_args_list) <= 3
+    assert brute_force.lasso_gap(x, y, weights, intercept, 0.01) <= 1e-9
+
+
 def test_lasso_takes_far_more_features_than_their_square_would_allow():
     x = np.random.default_rng(0).normal(size=(30, 200_000))
     y = 3 * x[:, 7]

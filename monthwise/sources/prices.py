@@ -13,7 +13,11 @@ def distinct_bars(downloads: DataFrame) -> DataFrame:
 
 
 def daily_closes(downloads: DataFrame, *extras: Column) -> DataFrame:
-    """One row per ticker and ``trade_date`` that has a finite close, with the day's last one."""
+    """One row per ticker and ``trade_date`` that has a finite close, with the day's last one.
+
+    Downloads that already have their ``trade_date`` keep it, and with it their partitioning.
+    """
     priced = downloads.where(F.isnotnull("bar_ts") & is_finite("close_price"))
-    dated = priced.withColumn("trade_date", F.col("bar_ts").cast("date"))
-    return keep_last(dated, ["ticker", "trade_date"], CLOSE, *extras)
+    if "trade_date" not in priced.columns:
+        priced = priced.withColumn("trade_date", F.col("bar_ts").cast("date"))
+    return keep_last(priced, ["ticker", "trade_date"], CLOSE, *extras)

@@ -63,21 +63,17 @@ def maintain_daily_closes(bars: DataFrame, folder: Folder, max_delay_days: int =
 
     Lateness compares a row's own two timestamps. A watermark would compare it with other rows, drop punctual
     bars that are read out of order, and hold back the newest days. Counting a day's distinct bars needs the
-    times of the earlier ones, which are stored by date and read for the touched days alone.
+    earlier ones, which are stored by date and read for the touched days alone. That one pass also gives the close.
     """
     table = KeyedTable(folder / "closes", ["ticker", "trade_date"], period="trade_date")
-    times = KeyedTable(folder / "bar_times", [*table.keys, "bar_ts"], period="trade_date")
+    times = KeyedTable(folder / "bar_times", [*table.keys, *CLOSE], period="trade_date")
     is_late = F.col("fetched_at") > F.col("bar_ts") + F.make_dt_interval(F.lit(max_delay_days))
 
-    def combine(days: DataFrame) -> DataFrame:
-        return keep_last(days, table.keys, CLOSE, F.max("n_bars").alias("n_bars"))
-
     def apply_batch(batch: DataFrame, number: int) -> None:
         folder.write_note(f"late_rows/batch={number}.json", {"n_late": batch.where(is_late).count()})
         punctual = batch.where(~is_late & is_finite("close_price"))
         touched = times.upsert(punctual.select(*times.keys).distinct()).select(*table.keys)
-        counts = times.matching(touched).groupBy(*table.keys).agg(F.count("*").alias("n_bars"))
-        table.merge(daily_closes(punctual).join(counts, table.keys), combine)
+        table.upsert(daily_closes(times.matching(touched), F.count_distinct("bar_ts").alias("n_bars")))
 
     work_off(bars.select("ticker", *CLOSE, F.col("bar_ts").cast("date").alias("trade_date")), folder, apply_batch)
     return table.read().selectExpr(*table.keys, "bar_ts AS close_ts", "close_price", "n_bars")

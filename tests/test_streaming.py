@@ -151,6 +151,19 @@ def test_an_old_correction_does_not_read_the_years_in_between(spark, folder, tmp
     ]
 
 
+def test_a_day_is_closed_from_its_bars_without_reading_the_stored_closes(spark, folder, tmp_path):
+    def deliver(hour):
+        bars = [("X", datetime(2020, 6, 1, hour), None, None, None, float(hour), 0, datetime(2020, 6, 2))]
+        write_rows(tmp_path / "landing" / f"{hour}.parquet", "price_bars", bars)
+        prices.maintain_daily_closes(file_stream(spark, str(tmp_path / "landing"), "price_bars"), folder)
+
+    deliver(10)
+    (stored,) = Path(folder.path).glob("closes/*/_partition=*/*.parquet")
+    stored.write_text("damage made up for the test, so that reading the file would fail")
+    deliver(9)
+    assert rows_of((folder / "closes").load("000000002-changes").select("close_price", "n_bars")) == [(10.0, 2)]
+
+
 def test_refused_responses_are_reported(spark, awkward_dir, folder):
     responses.stream_statistical_series(spark, awkward_dir, folder.path)
     assert refused_responses(folder) == bad_responses(awkward_dir)

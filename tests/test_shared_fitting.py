@@ -6,7 +6,14 @@ import numpy as np
 import pytest
 
 from monthwise.models import stacking
-from monthwise.models.ensembles import ForestSetting, ensemble_prediction, grow_forest
+from monthwise.models.ensembles import (
+    ForestGrid,
+    ForestSetting,
+    ensemble_prediction,
+    forest_grid_predictions,
+    grow_forest,
+    grow_forests,
+)
 from monthwise.models.solvers import split_search
 from monthwise.models.solvers.split_search import SideBySide
 from monthwise.models.solvers.trees import Limits, TreeGrower, tree_values
@@ -75,3 +82,27 @@ def test_a_sample_without_repeats_grows_the_same_tree_alone_and_in_a_forest(min_
     alone, together = (grower.grow(targets[:count], copies[:count], preference[:count]) for count in (1, 2))
     new_x = tied_problem(200, 9)[0]
     np.testing.assert_array_equal(tree_values(alone, new_x)[0], tree_values(together, new_x)[0])
+
+
+@pytest.mark.parametrize("width", [2, 20])
+def test_every_setting_of_a_forest_grid_predicts_what_it_does_on_its_own(width):
+    (x, y), folds, numbers = tied_problem(90, width), np.arange(90) // 30, np.array([[1], [2]])
+    fitted, held, choices = folds < numbers, folds == numbers, ForestGrid((9, 4), (0, 3), (2, 7, 300), (4, 1, 2))
+    by_fold = forest_grid_predictions(x, y, fitted, held, choices)
+    for known, unseen, predictions in zip(fitted, held, map(list, by_fold), strict=True):
+        assert len(predictions) == 36
+        for setting, predicted in predictions:
+            alone = grow_forest(x[known], y[known], ForestSetting(**setting))
+            np.testing.assert_allclose(predicted, ensemble_prediction(alone, x[unseen]), atol=1e-13)
+
+
+def test_a_forest_grid_does_not_search_again_for_splits_that_suit_larger_leaves():
+    (x, noise), fitted = tied_problem(150, 6), np.arange(150)[None] < 120
+    y = x.sum(axis=1) + 0.1 * noise
+    with watched(SideBySide, "best_splits") as shared:
+        forest_grid_predictions(x, y, fitted, ~fitted, ForestGrid(n_trees=[20]))
+    with watched(SideBySide, "best_splits") as apart:
+        for min_leaf in ForestGrid().min_leaf:
+            grow_forests(x, y, fitted, ForestSetting(20, min_leaf=min_leaf))
+    n_shared, n_apart = (sum(len(call.args[2]) for call in calls.call_args_list) for calls in (shared, apart))
+    assert n_shared < 0.7 * n_apart

@@ -1,5 +1,6 @@
 """Fits that share work between folds or settings give the models that fitting each on its own gives."""
 
+from itertools import product
 from unittest.mock import patch
 
 import numpy as np
@@ -14,8 +15,10 @@ from monthwise.models.ensembles import (
     grow_forest,
     grow_forests,
 )
+from monthwise.models.linear import SVR_COSTS, SVR_EPSILONS
 from monthwise.models.solvers import split_search
 from monthwise.models.solvers.split_search import SideBySide
+from monthwise.models.solvers.support_vector import support_vector, support_vectors
 from monthwise.models.solvers.trees import Limits, TreeGrower, tree_values
 from tests import brute_force
 
@@ -106,3 +109,13 @@ def test_a_forest_grid_does_not_search_again_for_splits_that_suit_larger_leaves(
             grow_forests(x, y, fitted, ForestSetting(20, min_leaf=min_leaf))
     n_shared, n_apart = (sum(len(call.args[2]) for call in calls.call_args_list) for calls in (shared, apart))
     assert n_shared < 0.7 * n_apart
+
+
+def test_support_vector_settings_step_together_and_reach_their_own_fits():
+    (x, y), settings = tied_problem(60, 7), list(product(SVR_COSTS, [*SVR_EPSILONS, 50.0]))
+    with patch.object(np.linalg, "solve", side_effect=np.linalg.solve) as solve:
+        together = support_vectors(x, y, settings)
+        n_shared = solve.call_count
+        alone = [support_vector(x, y, *setting) for setting in settings]
+    assert 6 * n_shared < solve.call_count - n_shared
+    np.testing.assert_allclose([np.append(*fit) for fit in together], [np.append(*fit) for fit in alone], atol=1e-10)

@@ -119,3 +119,12 @@ def test_support_vector_settings_step_together_and_reach_their_own_fits():
         alone = [support_vector(x, y, *setting) for setting in settings]
     assert 6 * n_shared < solve.call_count - n_shared
     np.testing.assert_allclose([np.append(*fit) for fit in together], [np.append(*fit) for fit in alone], atol=1e-10)
+
+
+def test_the_number_of_held_out_rows_does_not_settle_cuts_that_gain_nothing():
+    random, setting = np.random.default_rng(0), ForestSetting(1000)
+    x, y = random.integers(0, 2, (130, 6)).astype(float), random.integers(0, 2, 130).astype(float)
+    (among_others,) = grow_forests(x, y, np.arange(130)[None] < 120, setting)
+    alone = grow_forest(x[:120], y[:120], setting)
+    np.testing.assert_array_equal(tree_values(among_others, x), tree_values(alone, x))
+    np.testing.assert_array_equal(among_others["size"], alone["size"])
